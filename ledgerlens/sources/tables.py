@@ -35,3 +35,29 @@ def accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def signups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "signups")
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """(folder, file-name filter) for a streaming file source.
+
+    A table stored as a folder streams that folder; a table stored as one
+    file streams its parent folder restricted to that file name.
+    """
+    listed = spark.read.format("binaryFile").load(path).select("path").limit(2).collect()
+    clean = path.rstrip("/")
+    if len(listed) == 1 and listed[0]["path"].rstrip("/").endswith(clean.split("/")[-1]):
+        parent, name = clean.rsplit("/", 1)
+        return parent, name
+    return clean, None
+
+
+def read_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """A streaming reader of the parquet table at ``path``."""
+    schema = spark.read.parquet(path).schema
+    folder, name = stream_location(spark, path)
+    reader = spark.readStream.schema(schema)
+    if name:
+        reader = reader.option("pathGlobFilter", name)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder)
