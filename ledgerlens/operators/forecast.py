@@ -20,17 +20,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.values import round_half_up
-from ledgerlens.operators.metrics import _by, product_sums, ranked, total
+from ledgerlens.operators.metrics import ranked, total
 
 HORIZON = 3
 RECENT = 3
 MONEY2 = "decimal(30,2)"
 
 
+def month_sums(clean: DataFrame, key: str | None = None) -> DataFrame:
+    """Exact sales per (key, month), the null key included as its own
+    series.  Every forecast branches from this one aggregate, so its shuffle
+    is computed once and reused by the month axis, the fits and the panels."""
+    keys = [key, "month"] if key else ["month"]
+    return clean.groupBy(*keys).agg(total("sales").alias("sales"))
+
+
 def month_axis(clean: DataFrame) -> DataFrame:
     """(month, month_num, n): the distinct months numbered 0..n-1 in order,
     with the month count n on every row.  The unpartitioned window runs over
-    the distinct months only."""
+    the distinct months only.  ``clean`` may be any table with a month
+    column covering every clean row (such as :func:`month_sums`)."""
     months = clean.select("month").distinct()
     return months.select(
         "month",
@@ -99,34 +108,35 @@ def forecast_steps(fits: DataFrame, keys: list[str], horizon: int = HORIZON) ->
     )
 
 
-def _overall(clean: DataFrame, axis: DataFrame) -> DataFrame:
-    sums = _by(clean, ["month"], ["sales"]).withColumn("series", F.lit("all"))
-    return fit_series(sums, axis, ["series"])
+def _overall(monthly: DataFrame, axis: DataFrame) -> DataFrame:
+    return fit_series(monthly.withColumn("series", F.lit("all")), axis, ["series"])
 
 
 def sales_trend_fit(clean: DataFrame) -> DataFrame:
     """n, slope and intercept of total monthly sales; nulls when n < 2."""
-    axis = month_axis(clean)
-    return _overall(clean, axis).select(
+    monthly = month_sums(clean)
+    axis = month_axis(monthly)
+    return _overall(monthly, axis).select(
         F.col("n").cast("int").alias("n"), F.col("slope").alias("slope"), F.col("intercept").alias("intercept")
     )
 
 
 def sales_forecast(clean: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Forecast of total sales for the next ``horizon`` months."""
-    axis = month_axis(clean)
-    return forecast_steps(_overall(clean, axis), ["series"], horizon).select("step", "month_num", "forecast")
+    monthly = month_sums(clean)
+    axis = month_axis(monthly)
+    return forecast_steps(_overall(monthly, axis), ["series"], horizon).select("step", "month_num", "forecast")
 
 
 def actual_and_forecast(clean: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Actual monthly sales on the axis, then the forecast months; empty
     when n < 2."""
-    axis = month_axis(clean)
-    monthly = _by(clean, ["month"], ["sales"])
+    monthly = month_sums(clean)
+    axis = month_axis(monthly)
     actual = on_axis(monthly, axis).where(F.col("n") >= 2).select(
         "month_num", F.lit("actual").alias("kind"), F.col("sales").cast("double").alias("sales")
     )
-    fc = forecast_steps(_overall(clean, axis), ["series"], horizon).select(
+    fc = forecast_steps(_overall(monthly, axis), ["series"], horizon).select(
         "month_num", F.lit("forecast").alias("kind"), F.col("forecast").alias("sales")
     )
     return actual.unionByName(fc)
@@ -134,14 +144,22 @@ def actual_and_forecast(clean: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 def group_forecast(clean: DataFrame, key: str, horizon: int = HORIZON) -> DataFrame:
     """Per non-null ``key`` value: the forecast steps on the common axis."""
-    axis = month_axis(clean)
-    fits = fit_series(_by(clean, [key, "month"], ["sales"]), axis, [key])
+    sums = month_sums(clean, key)
+    axis = month_axis(sums)
+    fits = fit_series(sums.where(F.col(key).isNotNull()), axis, [key])
     return forecast_steps(fits, [key], horizon).select(key, "step", "month_num", "forecast")
 
 
+def _products(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(sparse product-month sums without the null product, month axis),
+    both from one shared aggregate of the clean rows."""
+    sums = month_sums(clean, "product")
+    return sums.where(F.col("product").isNotNull()), month_axis(sums)
+
+
 def product_trend_fit(clean: DataFrame) -> DataFrame:
-    axis = month_axis(clean)
-    fits = fit_series(_by(clean, ["product", "month"], ["sales"]), axis, ["product"])
+    sparse, axis = _products(clean)
+    fits = fit_series(sparse, axis, ["product"])
     return fits.select("product", F.col("n").cast("int").alias("n"), "slope", "intercept")
 
 
@@ -150,7 +168,12 @@ def product_trend_fit(clean: DataFrame) -> DataFrame:
 
 def chosen_products(clean: DataFrame, top_k: int = 10, forecast_k: int = 5) -> DataFrame:
     """(rank, product): the first min(top_k, forecast_k) best sellers."""
-    return ranked(product_sums(clean), top_k).where(F.col("rank") <= forecast_k).select("rank", "product")
+    return _chosen(_products(clean)[0], top_k, forecast_k)
+
+
+def _chosen(sparse: DataFrame, top_k: int, forecast_k: int) -> DataFrame:
+    totals = sparse.groupBy("product").agg(total("sales").alias("sales"))
+    return ranked(totals, top_k).where(F.col("rank") <= forecast_k).select("rank", "product")
 
 
 def dense_panel(sparse: DataFrame, axis: DataFrame, series: DataFrame, keys: list[str]) -> DataFrame:
@@ -170,8 +193,7 @@ def dense_panel(sparse: DataFrame, axis: DataFrame, series: DataFrame, keys: lis
 
 
 def dense_product_panel(clean: DataFrame) -> DataFrame:
-    axis = month_axis(clean)
-    sparse = _by(clean, ["product", "month"], ["sales"])
+    sparse, axis = _products(clean)
     products = sparse.select("product").distinct()
     return dense_panel(sparse, axis, products, ["product"]).select(
         "product", "month", "month_num", F.col("sales").cast("double").alias("sales")
@@ -179,10 +201,13 @@ def dense_product_panel(clean: DataFrame) -> DataFrame:
 
 
 def _top_panel(clean: DataFrame, top_k: int, forecast_k: int) -> DataFrame:
-    axis = month_axis(clean)
-    chosen = chosen_products(clean, top_k, forecast_k)
-    sparse = _by(clean, ["product", "month"], ["sales"]).join(F.broadcast(chosen.select("product")), "product", "left_semi")
-    return dense_panel(sparse, axis, chosen, ["product"])
+    sparse, axis = _products(clean)
+    return _panel_of(sparse, axis, _chosen(sparse, top_k, forecast_k))
+
+
+def _panel_of(sparse: DataFrame, axis: DataFrame, chosen: DataFrame) -> DataFrame:
+    picked = sparse.join(F.broadcast(chosen.select("product")), "product", "left_semi")
+    return dense_panel(picked, axis, chosen, ["product"])
 
 
 def top_product_panel(clean: DataFrame, top_k: int = 10, forecast_k: int = 5) -> DataFrame:
@@ -195,8 +220,8 @@ def product_month_pivot(clean: DataFrame, top_k: int = 10, forecast_k: int = 5,
     """Month rows by rank columns sales_1..sales_<width>, zero-filled; a rank
     without a product is null throughout.  Pivoting on rank fixes the output
     columns without reading the product names first."""
-    axis = month_axis(clean)
-    panel = _top_panel(clean, top_k, forecast_k)
+    sparse, axis = _products(clean)
+    panel = _panel_of(sparse, axis, _chosen(sparse, top_k, forecast_k))
     ranks = list(range(1, width + 1))
     wide = panel.groupBy("month_num").pivot("rank", ranks).agg(F.first("sales"))
     out = axis.select("month", "month_num").join(wide, "month_num", "left")
@@ -230,8 +255,8 @@ def recent_stats(sparse: DataFrame, axis: DataFrame, keys: list[str], last: int
 
 
 def product_recent_mean(clean: DataFrame, last: int = RECENT) -> DataFrame:
-    axis = month_axis(clean)
-    stats = recent_stats(_by(clean, ["product", "month"], ["sales"]), axis, ["product"], last)
+    sparse, axis = _products(clean)
+    stats = recent_stats(sparse, axis, ["product"], last)
     return stats.select("product", F.round(F.col("recent_sum") / F.col("recent_len"), 2).cast("double").alias("recent_mean"))
 
 
@@ -289,9 +314,7 @@ def classify(series: DataFrame, up: float = 10.0, down: float = -5.0) -> DataFra
     )
 
 
-def _product_series(clean: DataFrame, products: DataFrame | None, horizon: int) -> DataFrame:
-    axis = month_axis(clean)
-    sparse = _by(clean, ["product", "month"], ["sales"])
+def _product_series(sparse: DataFrame, axis: DataFrame, products: DataFrame | None, horizon: int) -> DataFrame:
     if products is not None:
         sparse = sparse.join(F.broadcast(products.select("product")), "product", "left_semi")
     fits = fit_series(sparse, axis, ["product"])
@@ -300,9 +323,10 @@ def _product_series(clean: DataFrame, products: DataFrame | None, horizon: int)
 
 
 def product_forecasts(clean: DataFrame, top_k: int = 10, forecast_k: int = 5, horizon: int = HORIZON) -> DataFrame:
-    chosen = chosen_products(clean, top_k, forecast_k)
-    series = _product_series(clean, chosen, horizon)
-    hist = _history(_top_panel(clean, top_k, forecast_k)).select("product", "history_dec")
+    sparse, axis = _products(clean)
+    chosen = _chosen(sparse, top_k, forecast_k)
+    series = _product_series(sparse, axis, chosen, horizon)
+    hist = _history(_panel_of(sparse, axis, chosen)).select("product", "history_dec")
     return (
         chosen.join(series, "product")
         .join(hist, "product")
@@ -329,8 +353,9 @@ def product_trends(clean: DataFrame, top_k: int = 10, forecast_k: int = 5, horiz
 
 
 def _labelled_top(clean: DataFrame, top_k: int, forecast_k: int, horizon: int) -> DataFrame:
-    chosen = chosen_products(clean, top_k, forecast_k)
-    series = chosen.join(_product_series(clean, chosen, horizon), "product")
+    sparse, axis = _products(clean)
+    chosen = _chosen(sparse, top_k, forecast_k)
+    series = chosen.join(_product_series(sparse, axis, chosen, horizon), "product")
     out = classify(series)
     return out.select(
         "rank",
@@ -347,8 +372,10 @@ def _labelled_top(clean: DataFrame, top_k: int, forecast_k: int, horizon: int) -
 def product_trends_all(clean: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Trend labels for every product, ranked by sales over the aggregated
     product table."""
-    ranks = ranked(product_sums(clean), None).select("product", "rank")
-    series = ranks.join(_product_series(clean, None, horizon), "product")
+    sparse, axis = _products(clean)
+    totals = sparse.groupBy("product").agg(total("sales").alias("sales"))
+    ranks = ranked(totals, None).select("product", "rank")
+    series = ranks.join(_product_series(sparse, axis, None, horizon), "product")
     return classify(series).select(
         "rank", "product", "trend", "recent_mean", "forecast_mean", "pct_change", "reason"
     )
@@ -358,8 +385,9 @@ def forecast_backtest(clean: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """For every cut c in 2..n-1: the line fitted to months 0..c-1, judged
     on the following months up to the last one.  Prefix sums run over the
     month series (one row per month), never over the fact table."""
-    axis = month_axis(clean)
-    series = on_axis(_by(clean, ["month"], ["sales"]), axis).select("month_num", "n", F.col("sales").alias("y"))
+    monthly = month_sums(clean)
+    axis = month_axis(monthly)
+    series = on_axis(monthly, axis).select("month_num", "n", F.col("sales").alias("y"))
     upto = Window.orderBy("month_num").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = series.select(
         (F.col("month_num") + 1).alias("cut"),

@@ -38,13 +38,18 @@ def with_layout(uploads: DataFrame) -> DataFrame:
     ``extras`` (the other headers as sorted ``(name, pos)`` structs),
     ``missing`` (unresolved required columns in canonical order),
     ``collision`` (two headers normalise alike), ``bad_extension`` and
-    ``header_status`` (the first failing file-level check, else 'ok').
+    ``header_status`` (the first failing check of the header, else 'ok').
+    Built in two projections: normalise once, then derive everything else.
     """
-    df = uploads.withColumn("normalized", _normalized())
+    df = uploads.select("*", _normalized().alias("normalized"))
     norm = F.col("normalized")
-    for req in REQUIRED:
-        df = df.withColumn(f"pos_{column_name(req)}", _resolved_position(norm, req))
-    df = df.withColumn("pos_product", _first_position(norm, lambda x: x.contains(PRODUCT_MARK)))
+    pos = {r: _resolved_position(norm, r) for r in REQUIRED}
+    product = _first_position(norm, lambda x: x.contains(PRODUCT_MARK))
+    df = df.select(
+        "*",
+        *[pos[r].alias(f"pos_{column_name(r)}") for r in REQUIRED],
+        product.alias("pos_product"),
+    )
     used = F.filter(
         F.array(*[F.col(f"pos_{column_name(r)}") for r in REQUIRED], F.col("pos_product")),
         lambda p: p.isNotNull(),
@@ -60,18 +65,19 @@ def with_layout(uploads: DataFrame) -> DataFrame:
     ext = F.lower(F.substring_index(F.col("file_name"), ".", -1))
     bad_ext = (F.instr(F.col("file_name"), ".") == 0) | ~ext.isin(ALLOWED_EXTENSIONS)
     collision = F.size(F.array_distinct(norm)) < F.size(norm)
-    return (
-        df.withColumn("extras", F.array_sort(extras))
-        .withColumn("missing", missing)
-        .withColumn("collision", collision)
-        .withColumn("bad_extension", bad_ext)
-        .withColumn(
-            "header_status",
-            F.when(F.col("bad_extension"), "bad_extension")
-            .when(F.col("collision"), "header_collision")
-            .when(F.size("missing") > 0, "missing_columns")
-            .otherwise("ok"),
-        )
+    status = (
+        F.when(bad_ext, "bad_extension")
+        .when(collision, "header_collision")
+        .when(F.size(missing) > 0, "missing_columns")
+        .otherwise("ok")
+    )
+    return df.select(
+        "*",
+        F.array_sort(extras).alias("extras"),
+        missing.alias("missing"),
+        collision.alias("collision"),
+        bad_ext.alias("bad_extension"),
+        status.alias("header_status"),
     )
 
 
