@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.values import money_round
 from ledgerlens.operators.clean import clean_sales
+from ledgerlens.operators.headers import with_layout
 from ledgerlens.operators.metrics import top_per_group, total
 from ledgerlens.operators.validation import upload_validation
 
@@ -50,10 +51,18 @@ def scope_summary(clean: DataFrame, scope: str) -> DataFrame:
 def upload_reports(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Per upload: status, and for accepted files the report of that file
     alone (rows, totals, best year, months, top product)."""
-    status = upload_validation(uploads, lines).select("upload_id", "status")
     clean = clean_sales(lines, uploads, scope=["upload_id"])
     summary = scope_summary(clean, "upload_id")
-    j = uploads.select("upload_id", "account_id").join(status, "upload_id").join(summary, "upload_id", "left")
+    # An upload whose header passes is accepted exactly when it yields a
+    # clean row (a dated line), so the status comes from the same pass.
+    lay = with_layout(uploads).select("upload_id", "account_id", "header_status")
+    j = lay.join(summary, "upload_id", "left")
+    status = (
+        F.when(F.col("header_status") != "ok", F.col("header_status"))
+        .when(F.col("clean_rows") > 0, F.lit("accepted"))
+        .otherwise(F.lit("no_dated_rows"))
+    )
+    j = j.withColumn("status", status)
     acc = F.col("status") == "accepted"
     return j.select(
         "upload_id",

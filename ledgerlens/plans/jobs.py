@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.config import run_folder
+
 from ledgerlens.operators import accounts as A
 from ledgerlens.operators import clean as C
 from ledgerlens.operators import forecast as FC
@@ -25,6 +27,18 @@ def clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.clean_sales(T.upload_lines(spark, tables_dir), T.uploads(spark, tables_dir))
 
 
+def stored_clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean rows written once to a new run folder and read back.
+
+    Jobs whose plan uses the clean rows in several branches (axis, fits,
+    rankings, panels) read this stored copy instead of recomputing the load
+    in every branch; it also cuts the lineage a lost executor would replay.
+    """
+    path = f"{run_folder(spark, 'clean')}/rows"
+    clean_table(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- header layout and validation ----------------------------------------------------
 
 
@@ -86,8 +100,9 @@ def undated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    up, li = T.uploads(spark, tables_dir), T.upload_lines(spark, tables_dir)
-    return Q.duplicate_lines(V.accepted_uploads(up, li), li)
+    """Repeats among dated lines.  Only accepted uploads have dated lines,
+    so no separate validation pass is needed."""
+    return Q.duplicate_lines(T.uploads(spark, tables_dir), T.upload_lines(spark, tables_dir))
 
 
 def line_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,67 +196,67 @@ def month_axis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_trend_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FC.sales_trend_fit(clean_table(spark, tables_dir))
+    return FC.sales_trend_fit(stored_clean_table(spark, tables_dir))
 
 
 def sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FC.sales_forecast(clean_table(spark, tables_dir))
+    return FC.sales_forecast(stored_clean_table(spark, tables_dir))
 
 
 def actual_and_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FC.actual_and_forecast(clean_table(spark, tables_dir))
+    return FC.actual_and_forecast(stored_clean_table(spark, tables_dir))
 
 
 def product_trend_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FC.product_trend_fit(clean_table(spark, tables_dir))
+    return FC.product_trend_fit(stored_clean_table(spark, tables_dir))
 
 
 def product_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FC.product_forecasts(clean_table(spark, tables_dir))
+    return FC.product_forecasts(stored_clean_table(spark, tables_dir))
 
 
 def trend_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FC.trend_metrics(clean_table(spark, tables_dir))
+    return FC.trend_metrics(stored_clean_table(spark, tables_dir))
 
 
 def product_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FC.product_trends(clean_table(spark, tables_dir))
+    return FC.product_trends(stored_clean_table(spark, tables_dir))
 
 
 def product_trends_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FC.product_trends_all(clean_table(spark, tables_dir))
+    return FC.product_trends_all(stored_clean_table(spark, tables_dir))
 
 
 def region_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FC.group_forecast(clean_table(spark, tables_dir), "region")
+    return FC.group_forecast(stored_clean_table(spark, tables_dir), "region")
 
 
 def category_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FC.group_forecast(clean_table(spark, tables_dir), "category")
+    return FC.group_forecast(stored_clean_table(spark, tables_dir), "category")
 
 
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FC.forecast_backtest(clean_table(spark, tables_dir))
+    return FC.forecast_backtest(stored_clean_table(spark, tables_dir))
 
 
 def dense_product_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FC.dense_product_panel(clean_table(spark, tables_dir))
+    return FC.dense_product_panel(stored_clean_table(spark, tables_dir))
 
 
 def top_product_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FC.top_product_panel(clean_table(spark, tables_dir))
+    return FC.top_product_panel(stored_clean_table(spark, tables_dir))
 
 
 def product_month_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FC.product_month_pivot(clean_table(spark, tables_dir))
+    return FC.product_month_pivot(stored_clean_table(spark, tables_dir))
 
 
 def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FC.product_history(clean_table(spark, tables_dir))
+    return FC.product_history(stored_clean_table(spark, tables_dir))
 
 
 def product_recent_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FC.product_recent_mean(clean_table(spark, tables_dir))
+    return FC.product_recent_mean(stored_clean_table(spark, tables_dir))
 
 
 # --- per-upload and per-account reports ----------------------------------------------
