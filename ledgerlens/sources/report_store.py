@@ -1,7 +1,8 @@
 """Store report tables as folders of parquet, JSON or CSV and read them back.
 
 CSV has no array type, so array columns are written as JSON text and parsed
-back on reading.  Reading back uses the written table's schema, so a stored
+back on reading.  Surrounding spaces of text values are kept (the CSV writer
+trims them unless told not to).  Reading back uses the written table's schema, so a stored
 table returns with the types it was written with.
 """
 
@@ -27,7 +28,13 @@ def write_table(df: DataFrame, path: str, fmt: str) -> None:
         flat = df.select(
             *[F.to_json(F.col(f.name)).alias(f.name) if _nested(f.dataType) else F.col(f.name) for f in df.schema.fields]
         )
-        flat.write.option("header", "true").option("escape", '"').csv(path)
+        (
+            flat.write.option("header", "true")
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .csv(path)
+        )
     else:
         raise ValueError(f"unknown format {fmt}")
 

@@ -22,6 +22,11 @@ from ledgerlens.plans.load import keyed_clean, merge_new_rows
 from ledgerlens.sources import tables as T
 
 
+# Running totals keep one type across versions, wide enough for any sum of
+# the clean table's money values.
+TOTAL_TYPE = "decimal(38,6)"
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -52,7 +57,8 @@ def clean_batch(batch: DataFrame, batch_id: int, uploads: DataFrame, state: str,
         if prev_id is not None:
             prev = totals.where(F.col("batch_id") == prev_id).select("month", "sales")
             delta = prev.unionByName(delta).groupBy("month").agg(total("sales").alias("sales"))
-    _write_partition(delta.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{state}/totals")
+    fixed = delta.select("month", F.col("sales").cast(TOTAL_TYPE).alias("sales"))
+    _write_partition(fixed.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{state}/totals")
 
 
 def run_clean_stream(
