@@ -115,3 +115,53 @@ def account_count(accounts: DataFrame) -> DataFrame:
 def account_listing(accounts: DataFrame) -> DataFrame:
     """Public fields of every account; no secret column is listed."""
     return accounts.select(*PUBLIC_COLUMNS).withColumn("created_at", F.col("created_at").cast("timestamp_ntz"))
+
+
+# SQL twins of the account jobs, over tables named accounts and signups.
+ACCOUNT_COUNT_SQL = "SELECT count(*) AS total_users FROM accounts"
+
+ACCOUNT_LISTING_SQL = "SELECT id, email, company, mobile, owner, CAST(created_at AS TIMESTAMP) AS created_at FROM accounts"
+
+VALIDATE_CONTACTS_SQL = r"""
+SELECT request_id,
+       CASE WHEN NOT coalesce(regexp_full_match(email, '[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}'), false) THEN 'invalid_email'
+            WHEN NOT coalesce(regexp_full_match(mobile, '[0-9]{10}'), false) THEN 'invalid_mobile'
+       END AS reason
+FROM signups
+"""
+
+LOOKUP_BY_MOBILE_SQL = """
+SELECT s.request_id, a.id AS account_id FROM signups s JOIN accounts a ON a.mobile = s.mobile
+"""
+
+LOOKUP_BY_EMAIL_SQL = r"""
+SELECT s.request_id, a.id AS account_id
+FROM signups s JOIN accounts a
+  ON lower(a.email) = lower(regexp_replace(s.email, '^\s+|\s+$', '', 'g'))
+"""
+
+ADMIT_UNIQUE_SQL = VALIDATE_CONTACTS_SQL.join(["WITH v AS (", """),
+staged AS (
+  SELECT s.request_id, s.submitted_at, lower(s.email) AS ekey, s.mobile,
+         CASE WHEN v.reason IS NOT NULL THEN v.reason
+              WHEN lower(s.email) IN (SELECT lower(email) FROM accounts) THEN 'email_taken'
+              WHEN s.mobile IN (SELECT mobile FROM accounts) THEN 'mobile_taken'
+         END AS reason
+  FROM signups s JOIN v USING (request_id)
+),
+cands AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY ekey ORDER BY submitted_at, request_id) AS re,
+         row_number() OVER (PARTITION BY mobile ORDER BY submitted_at, request_id) AS rm
+  FROM staged WHERE reason IS NULL
+)
+SELECT request_id, reason FROM staged WHERE reason IS NOT NULL
+UNION ALL
+SELECT request_id, CASE WHEN re = 1 AND rm = 1 THEN NULL ELSE 'duplicate_in_batch' END FROM cands
+"""])
+
+SIGNUP_REJECT_SUMMARY_SQL = (
+    "SELECT coalesce(reason, 'admitted') AS decision, count(*) AS signups FROM ("
+    + ADMIT_UNIQUE_SQL
+    + ") GROUP BY 1"
+)

@@ -192,3 +192,27 @@ def header_collisions(uploads: DataFrame) -> DataFrame:
             F.transform(F.col("g.positions"), lambda p: F.get(F.col("header"), p - 1)).alias("raw"),
         )
     )
+
+
+# SQL twins of the header jobs, over a table named uploads.
+_NORMALIZE_SQL = "trim(regexp_replace(replace(lower({x}), '%', ' percent '), '[^a-z0-9]+', ' ', 'g'))"
+
+NORMALIZE_HEADERS_SQL = f"""
+SELECT upload_id, CAST(position AS INTEGER) AS position, raw, {_NORMALIZE_SQL.format(x='raw')} AS normalized
+FROM (SELECT upload_id, unnest(header) AS raw, unnest(generate_series(1, len(header))) AS position FROM uploads)
+"""
+
+PRODUCT_COLUMN_PICK_SQL = f"""
+WITH h AS ({NORMALIZE_HEADERS_SQL}),
+pick AS (SELECT upload_id, min(position) AS position FROM h WHERE contains(normalized, 'product') GROUP BY upload_id)
+SELECT u.upload_id, CAST(p.position AS INTEGER) AS position, u.header[p.position] AS raw
+FROM uploads u LEFT JOIN pick p USING (upload_id)
+"""
+
+HEADER_COLLISIONS_SQL = f"""
+WITH h AS ({NORMALIZE_HEADERS_SQL})
+SELECT upload_id, normalized,
+       list(position ORDER BY position) AS positions,
+       list(raw ORDER BY position) AS raw
+FROM h GROUP BY upload_id, normalized HAVING count(*) > 1
+"""

@@ -1,0 +1,50 @@
+"""Jobs against their SQL twins run by DuckDB on the same stored tables."""
+
+import duckdb
+import pytest
+
+from ledgerlens.operators import accounts as A
+from ledgerlens.operators import headers as H
+from ledgerlens.plans import jobs
+
+CASES = [
+    ("account_count", A.ACCOUNT_COUNT_SQL),
+    ("account_listing", A.ACCOUNT_LISTING_SQL),
+    ("validate_contacts", A.VALIDATE_CONTACTS_SQL),
+    ("lookup_accounts_by_mobile", A.LOOKUP_BY_MOBILE_SQL),
+    ("lookup_accounts_by_email", A.LOOKUP_BY_EMAIL_SQL),
+    ("admit_unique", A.ADMIT_UNIQUE_SQL),
+    ("signup_reject_summary", A.SIGNUP_REJECT_SUMMARY_SQL),
+    ("normalize_headers", H.NORMALIZE_HEADERS_SQL),
+    ("product_column_pick", H.PRODUCT_COLUMN_PICK_SQL),
+    ("header_collisions", H.HEADER_COLLISIONS_SQL),
+]
+
+
+def _duck(tables_dir, sql):
+    con = duckdb.connect()
+    for t in ("accounts", "signups", "uploads", "upload_lines"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "tzinfo") and v.tzinfo is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_sql(spark, data_root, folder, name, sql):
+    d = f"{data_root}/{folder}"
+    df = getattr(jobs, name)(spark, d)
+    cols, rows = _duck(d, sql)
+    assert cols == df.columns
+    got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    exp = sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    assert got == exp
