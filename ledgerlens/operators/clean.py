@@ -130,3 +130,95 @@ def clean_sales(lines: DataFrame, uploads: DataFrame, scope: list[str] | tuple[s
     the scope columns are kept."""
     rows = drop_repeats(typed_lines(lines, uploads), scope)
     return with_calendar(rows).select(*scope, *CLEAN_COLUMNS)
+
+
+# SQL twin of the clean load, over tables named uploads and upload_lines.
+_TOKENS_SQL = "'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'"
+_SPACE_SQL = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+
+
+def _pos_sql(required: str) -> str:
+    from ledgerlens.functions.headers import ALIASES
+
+    aliases = ", ".join(f"'{a}'" for a in ALIASES[required])
+    return (
+        f"coalesce(list_position(norm, '{required}'), "
+        f"list_min(list_filter(generate_series(1, len(norm)), lambda i: list_contains([{aliases}], norm[i]))))"
+    )
+
+
+def _cell_sql(pos: str) -> str:
+    return f"CASE WHEN {pos} IS NULL OR {pos} > len(cells) OR cells[{pos}] IN ({_TOKENS_SQL}) THEN NULL ELSE cells[{pos}] END"
+
+
+def _money_sql(text: str) -> str:
+    s = f"trim({text}, {_SPACE_SQL})"
+    return (
+        f"CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST({s} AS DECIMAL(24,6)) END"
+    )
+
+
+def _date_sql(text: str) -> str:
+    s = f"trim({text}, {_SPACE_SQL})"
+    return (
+        f"CASE WHEN regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime({s}, '%Y-%m-%d') "
+        f"WHEN regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+        f"THEN try_strptime(replace({s}, 'T', ' '), '%Y-%m-%d %H:%M:%S') "
+        f"WHEN regexp_full_match({s}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime({s}, '%m/%d/%Y') "
+        f"WHEN regexp_full_match({s}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+        f"THEN try_strptime({s}, '%m/%d/%Y %H:%M:%S') END"
+    )
+
+
+def _clean_sql() -> str:
+    from ledgerlens.functions.headers import REQUIRED
+
+    norm = "list_transform(header, lambda h: trim(regexp_replace(replace(lower(h), '%', ' percent '), '[^a-z0-9]+', ' ', 'g')))"
+    pos_cols = ",\n    ".join(f"{_pos_sql(r)} AS pos_{column_name(r)}" for r in REQUIRED)
+    used = ", ".join([f"pos_{column_name(r)}" for r in REQUIRED] + ["pos_product"])
+    text_cols = ",\n    ".join(f"{_cell_sql('pos_' + c)} AS {c}" for c in ["region", "category", "product", "order_id", "customer_name"])
+    money_cols = ",\n    ".join(f"{_money_sql(_cell_sql('pos_' + m))} AS {m}" for m in MEASURES)
+    missing = " OR ".join(f"pos_{column_name(r)} IS NULL" for r in REQUIRED)
+    return f"""
+WITH normed AS (
+  SELECT upload_id, account_id, file_name, header, {norm} AS norm FROM uploads
+),
+positioned AS (
+  SELECT *,
+    {pos_cols},
+    list_min(list_filter(generate_series(1, len(norm)), lambda i: contains(norm[i], 'product'))) AS pos_product
+  FROM normed
+),
+layout AS (
+  SELECT *,
+    list_sort(list_filter(
+      list_transform(generate_series(1, len(norm)), lambda i: {{'name': norm[i], 'pos': i}}),
+      lambda e: NOT list_contains(list_filter([{used}], lambda p: p IS NOT NULL), e.pos))) AS extra_pos
+  FROM positioned
+  WHERE file_name LIKE '%.%'
+    AND lower(regexp_extract(file_name, '\\.([^.]*)$', 1)) IN ('csv', 'xls', 'xlsx')
+    AND len(list_distinct(norm)) = len(norm)
+    AND NOT ({missing})
+),
+lines AS (SELECT DISTINCT upload_id, line_no, cells FROM upload_lines),
+typed AS (
+  SELECT l.upload_id, l.line_no, u.account_id,
+    {_date_sql(_cell_sql('pos_order_date'))} AS order_date,
+    {text_cols},
+    {money_cols},
+    list_filter(list_transform(extra_pos, lambda e: {{'name': e.name, 'value': {_cell_sql('e.pos')}}}),
+                lambda e: e.value IS NOT NULL) AS extras
+  FROM lines l JOIN layout u USING (upload_id)
+),
+deduped AS (
+  SELECT DISTINCT order_date, region, category, product, sales, profit, discount, order_id, customer_name, extras
+  FROM typed WHERE order_date IS NOT NULL
+)
+SELECT order_date, region, category, product, sales, profit, discount, order_id, customer_name,
+       CAST(year(order_date) AS INTEGER) AS year, strftime(order_date, '%Y-%m') AS month
+FROM deduped
+"""
+
+
+CLEAN_SALES_SQL = _clean_sql()

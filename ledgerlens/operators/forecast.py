@@ -408,3 +408,86 @@ def forecast_backtest(clean: DataFrame, horizon: int = HORIZON) -> DataFrame:
         fc.alias("forecast"),
         F.abs(fc - F.col("y").cast("double")).alias("abs_error"),
     )
+
+
+# SQL twins of the forecast jobs, each over the SQL twin of the clean load.
+def _over_clean(body: str) -> str:
+    from ledgerlens.operators.clean import CLEAN_SALES_SQL
+
+    return f"WITH clean AS ({CLEAN_SALES_SQL}),\n{body}"
+
+
+_AXIS_SQL = """axis AS (
+  SELECT month, CAST(row_number() OVER (ORDER BY month) - 1 AS INTEGER) AS month_num, CAST(count(*) OVER () AS INTEGER) AS n
+  FROM (SELECT DISTINCT month FROM clean)
+)"""
+
+
+def _fits_sql(key: str | None) -> str:
+    k = f"{key}, " if key else ""
+    where = f"WHERE {key} IS NOT NULL" if key else ""
+    return f"""sums AS (SELECT {k}month, coalesce(sum(sales), 0) AS sales FROM clean {where} GROUP BY {k}month),
+fits AS (
+  SELECT {k}max(n) AS n, sum(s.sales) AS sy, sum(s.sales * a.month_num) AS sxy
+  FROM sums s JOIN axis a USING (month) GROUP BY {k.rstrip(', ') if key else 'ALL'}
+),
+lines AS (
+  SELECT *, CASE WHEN n >= 2 THEN CAST(12 * sxy - 6 * (n - 1) * sy AS DOUBLE) / (CAST(n AS DOUBLE) * (CAST(n AS DOUBLE) * CAST(n AS DOUBLE) - 1.0)) END AS slope
+  FROM fits
+)"""
+
+
+def _line_sql(x: str) -> str:
+    return f"(CAST(sy AS DOUBLE) / n + slope * ({x} - (n - 1) / 2.0))"
+
+
+def _round_sql(v: str) -> str:
+    return f"(sign({v}) * floor(abs({v}) * 100.0 + 0.5) / 100.0)"
+
+
+MONTH_AXIS_SQL = _over_clean(_AXIS_SQL + "\nSELECT month, month_num FROM axis")
+SALES_TREND_FIT_SQL = _over_clean(
+    f"{_AXIS_SQL},\n{_fits_sql(None)}\nSELECT CAST(n AS INTEGER) AS n, slope, CASE WHEN n >= 2 THEN {_line_sql('0')} END AS intercept FROM lines"
+)
+
+
+def _forecast_sql(key: str | None) -> str:
+    k = f"{key}, " if key else ""
+    return _over_clean(
+        f"""{_AXIS_SQL},
+{_fits_sql(key)}
+SELECT {k}CAST(step AS INTEGER) AS step, CAST(n + step - 1 AS INTEGER) AS month_num,
+       {_round_sql(_line_sql('(n + step - 1)'))} AS forecast
+FROM lines, range(1, 4) t(step) WHERE n >= 2"""
+    )
+
+
+SALES_FORECAST_SQL = _forecast_sql(None)
+REGION_FORECAST_SQL = _forecast_sql("region")
+CATEGORY_FORECAST_SQL = _forecast_sql("category")
+PRODUCT_TREND_FIT_SQL = _over_clean(
+    f"""{_AXIS_SQL},
+{_fits_sql('product')}
+SELECT product, CAST(n AS INTEGER) AS n, slope, CASE WHEN n >= 2 THEN {_line_sql('0')} END AS intercept FROM lines"""
+)
+ACTUAL_AND_FORECAST_SQL = _over_clean(
+    f"""{_AXIS_SQL},
+{_fits_sql(None)}
+SELECT a.month_num, 'actual' AS kind, CAST(s.sales AS DOUBLE) AS sales FROM sums s JOIN axis a USING (month) WHERE a.n >= 2
+UNION ALL
+SELECT CAST(n + step - 1 AS INTEGER), 'forecast', {_round_sql(_line_sql('(n + step - 1)'))}
+FROM lines, range(1, 4) t(step) WHERE n >= 2"""
+)
+DENSE_PRODUCT_PANEL_SQL = _over_clean(
+    f"""{_AXIS_SQL},
+sums AS (SELECT product, month, coalesce(sum(sales), 0) AS sales FROM clean WHERE product IS NOT NULL GROUP BY product, month)
+SELECT p.product, a.month, a.month_num, CAST(coalesce(s.sales, 0) AS DOUBLE) AS sales
+FROM (SELECT DISTINCT product FROM sums) p CROSS JOIN axis a
+LEFT JOIN sums s ON s.product = p.product AND s.month = a.month"""
+)
+PRODUCT_RECENT_MEAN_SQL = _over_clean(
+    f"""{_AXIS_SQL},
+sums AS (SELECT product, month, coalesce(sum(sales), 0) AS sales FROM clean WHERE product IS NOT NULL GROUP BY product, month)
+SELECT product, CAST(round(coalesce(sum(CASE WHEN a.month_num >= a.n - 3 THEN round(s.sales, 2) END), 0) / least(max(a.n), 3), 2) AS DOUBLE) AS recent_mean
+FROM sums s JOIN axis a USING (month) GROUP BY product"""
+)

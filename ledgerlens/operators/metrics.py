@@ -214,3 +214,79 @@ def approx_product_sales_quantiles(clean: DataFrame, accuracy: int = 10000) -> D
         .agg(q.alias("q"))
         .select("product", F.col("q")[0].cast("double").alias("p50"), F.col("q")[1].cast("double").alias("p90"))
     )
+
+
+# SQL twins of the aggregate jobs, each over the SQL twin of the clean load.
+def _over_clean(body: str) -> str:
+    from ledgerlens.operators.clean import CLEAN_SALES_SQL
+
+    return f"WITH clean AS ({CLEAN_SALES_SQL})\n{body}"
+
+
+def _sum_sql(c: str) -> str:
+    return f"CAST(coalesce(sum({c}), 0) AS DOUBLE)"
+
+
+SALES_TOTALS_SQL = _over_clean(
+    "SELECT CAST(round(coalesce(sum(sales), 0), 2) AS DOUBLE) AS total_sales, "
+    "CAST(round(coalesce(sum(profit), 0), 2) AS DOUBLE) AS total_profit, count(*) AS clean_rows FROM clean"
+)
+YEARLY_SUMMARY_SQL = _over_clean(f"SELECT year, {_sum_sql('sales')} AS sales, {_sum_sql('profit')} AS profit FROM clean GROUP BY year")
+BEST_YEAR_SQL = _over_clean(
+    "SELECT year AS best_year, CAST(s AS DOUBLE) AS sales FROM "
+    "(SELECT year, coalesce(sum(sales), 0) AS s FROM clean GROUP BY year) ORDER BY s DESC, year LIMIT 1"
+)
+MONTHLY_SALES_SQL = _over_clean(f"SELECT month, {_sum_sql('sales')} AS sales FROM clean GROUP BY month")
+
+
+def _group_sql(*keys: str, measures=("sales",)) -> str:
+    k = ", ".join(keys)
+    where = " AND ".join(f"{x} IS NOT NULL" for x in keys)
+    ms = ", ".join(f"{_sum_sql(m)} AS {m}" for m in measures)
+    return _over_clean(f"SELECT {k}, {ms} FROM clean WHERE {where} GROUP BY {k}")
+
+
+REGION_SALES_SQL = _group_sql("region")
+CATEGORY_SALES_SQL = _group_sql("category")
+PRODUCT_SALES_SQL = _group_sql("product")
+REGION_CATEGORY_SALES_SQL = _group_sql("region", "category", measures=("sales", "profit"))
+MONTHLY_REGION_SALES_SQL = _group_sql("month", "region")
+PRODUCT_MONTHLY_SALES_SQL = _group_sql("month", "product")
+CATEGORY_SHARE_SQL = _over_clean(
+    """SELECT category, CAST(s AS DOUBLE) AS sales,
+       CASE WHEN sum(s) OVER () = 0 OR min(s) OVER () < 0 THEN NULL
+            ELSE CAST(round(100 * s / sum(s) OVER (), 1) AS DOUBLE) END AS share_pct
+FROM (SELECT category, coalesce(sum(sales), 0) AS s FROM clean WHERE category IS NOT NULL GROUP BY category)"""
+)
+
+
+def _ranked_sql(order: str) -> str:
+    return _over_clean(
+        f"""SELECT CAST(row_number() OVER (ORDER BY s {order}, product) AS INTEGER) AS rank, product, CAST(s AS DOUBLE) AS sales
+FROM (SELECT product, coalesce(sum(sales), 0) AS s FROM clean WHERE product IS NOT NULL GROUP BY product)
+QUALIFY rank <= 10"""
+    )
+
+
+TOP_PRODUCTS_SQL = _ranked_sql("DESC")
+BOTTOM_PRODUCTS_SQL = _ranked_sql("ASC")
+TOP_PRODUCTS_BY_REGION_SQL = _over_clean(
+    """SELECT region, CAST(row_number() OVER (PARTITION BY region ORDER BY s DESC, product) AS INTEGER) AS rank,
+       product, CAST(s AS DOUBLE) AS sales
+FROM (SELECT region, product, coalesce(sum(sales), 0) AS s FROM clean
+      WHERE region IS NOT NULL AND product IS NOT NULL GROUP BY region, product)
+QUALIFY rank <= 10"""
+)
+YEARLY_MEASURES_SQL = _over_clean(
+    f"""SELECT year, 'sales' AS measure, {_sum_sql('sales')} AS value FROM clean GROUP BY year
+UNION ALL SELECT year, 'profit' AS measure, {_sum_sql('profit')} AS value FROM clean GROUP BY year"""
+)
+DISCOUNT_PROFIT_POINTS_SQL = _over_clean(
+    "SELECT CAST(discount AS DOUBLE) AS discount, CAST(profit AS DOUBLE) AS profit FROM clean "
+    "WHERE discount IS NOT NULL AND profit IS NOT NULL"
+)
+DISCOUNT_PROFIT_BINS_SQL = _over_clean(
+    """SELECT CAST(floor(discount * 20) / 20 AS DOUBLE) AS discount_bin, CAST(floor(profit * 0.001) * 1000 AS DOUBLE) AS profit_bin,
+       count(*) AS points
+FROM clean WHERE discount IS NOT NULL AND profit IS NOT NULL GROUP BY 1, 2"""
+)

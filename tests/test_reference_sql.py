@@ -48,3 +48,60 @@ def test_job_matches_sql(spark, data_root, folder, name, sql):
     got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
     exp = sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
     assert got == exp
+
+
+from ledgerlens.operators import forecast as FC
+from ledgerlens.operators import metrics as M
+
+CLEAN_CASES = [
+    ("sales_totals", M.SALES_TOTALS_SQL),
+    ("yearly_summary", M.YEARLY_SUMMARY_SQL),
+    ("best_year", M.BEST_YEAR_SQL),
+    ("monthly_sales", M.MONTHLY_SALES_SQL),
+    ("region_sales", M.REGION_SALES_SQL),
+    ("category_sales", M.CATEGORY_SALES_SQL),
+    ("category_share", M.CATEGORY_SHARE_SQL),
+    ("product_sales", M.PRODUCT_SALES_SQL),
+    ("top_products", M.TOP_PRODUCTS_SQL),
+    ("bottom_products", M.BOTTOM_PRODUCTS_SQL),
+    ("region_category_sales", M.REGION_CATEGORY_SALES_SQL),
+    ("monthly_region_sales", M.MONTHLY_REGION_SALES_SQL),
+    ("top_products_by_region", M.TOP_PRODUCTS_BY_REGION_SQL),
+    ("product_monthly_sales", M.PRODUCT_MONTHLY_SALES_SQL),
+    ("yearly_measures", M.YEARLY_MEASURES_SQL),
+    ("discount_profit_points", M.DISCOUNT_PROFIT_POINTS_SQL),
+    ("discount_profit_bins", M.DISCOUNT_PROFIT_BINS_SQL),
+    ("month_axis", FC.MONTH_AXIS_SQL),
+    ("sales_trend_fit", FC.SALES_TREND_FIT_SQL),
+    ("sales_forecast", FC.SALES_FORECAST_SQL),
+    ("region_forecast", FC.REGION_FORECAST_SQL),
+    ("category_forecast", FC.CATEGORY_FORECAST_SQL),
+    ("product_trend_fit", FC.PRODUCT_TREND_FIT_SQL),
+    ("actual_and_forecast", FC.ACTUAL_AND_FORECAST_SQL),
+    ("dense_product_panel", FC.DENSE_PRODUCT_PANEL_SQL),
+    ("product_recent_mean", FC.PRODUCT_RECENT_MEAN_SQL),
+]
+
+
+def _loose(t):
+    return repr(tuple(round(x, 3) if isinstance(x, float) else x for x in t))
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= 1e-6 * max(1.0, abs(a), abs(b))
+    return a == b
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,sql", CLEAN_CASES, ids=[c[0] for c in CLEAN_CASES])
+def test_report_job_matches_sql(spark, data_root, folder, name, sql):
+    d = f"{data_root}/{folder}"
+    df = getattr(jobs, name)(spark, d)
+    cols, rows = _duck(d, sql)
+    assert cols == df.columns
+    got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_loose)
+    exp = sorted((tuple(_norm(x) for x in r) for r in rows), key=_loose)
+    assert len(got) == len(exp)
+    for g, e in zip(got, exp):
+        assert all(_close(x, y) for x, y in zip(g, e)), (g, e)
