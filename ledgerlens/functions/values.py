@@ -71,7 +71,11 @@ def is_missing(c: Column) -> Column:
 def parse_money(c: Column) -> Column:
     """Text to ``decimal(24,6)``, rounded half up; null unless the trimmed
     text is a plain finite decimal number (or too large for the type)."""
-    s = strip_space(c)
+    return parse_trimmed_money(strip_space(c))
+
+
+def parse_trimmed_money(s: Column) -> Column:
+    """:func:`parse_money` of text already stripped of surrounding space."""
     return F.when(s.rlike(_NUMBER), s.try_cast(MONEY))
 
 
@@ -93,7 +97,12 @@ def parse_order_date(c: Column) -> Column:
     The shape is checked by one regular expression per form; the fields are
     then cut at fixed places, which costs far less than a capture per field.
     """
-    s = strip_space(c)
+    return parse_trimmed_order_date(strip_space(c))
+
+
+def parse_trimmed_order_date(s: Column) -> Column:
+    """:func:`parse_order_date` of text already stripped of surrounding
+    space."""
     has_time = F.length(s) > 10
     iso = _make_ts(
         _int(F.substring(s, 1, 4)),

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.headers import REQUIRED, column_name
-from ledgerlens.functions.values import null_if_token, parse_money, parse_order_date
+from ledgerlens.functions.values import null_if_token, parse_trimmed_money, parse_trimmed_order_date, strip_space
 from ledgerlens.operators.headers import with_layout
 from ledgerlens.operators.joins import join_small, spread
 
@@ -82,28 +82,40 @@ def typed_lines(lines: DataFrame, uploads: DataFrame) -> DataFrame:
     (``*_text``) next to the parsed values, the canonical text columns, and
     ``extras``: the non-null cells of the other headers as sorted
     ``(name, value)`` structs, matched across uploads by normalised header.
+
+    Built in three projections (cells, trimmed text, parsed values) so that
+    each cell is picked and token-checked once, however many parsing steps
+    read it.
     """
     joined = join_small(spread(lines), loadable_layouts(uploads), "upload_id")
     extras = F.filter(
         F.transform(F.col("extras"), lambda e: F.struct(e["name"].alias("name"), _cell(e["pos"]).alias("value"))),
         lambda e: e["value"].isNotNull(),
     )
-    date_text = _cell(F.col("pos_order_date"))
-    cols = [
+    cells = joined.select(
         "upload_id",
         "account_id",
         "line_no",
-        date_text.alias("order_date_text"),
-        parse_order_date(date_text).alias("order_date"),
-    ]
-    for c in TEXT_COLUMNS:
-        cols.append(_cell(F.col(f"pos_{c}")).alias(c))
-    for m in MEASURES:
-        text = _cell(F.col(f"pos_{m}"))
-        cols.append(text.alias(f"{m}_text"))
-        cols.append(parse_money(text).alias(m))
-    cols.append(extras.alias("extras"))
-    return joined.select(*cols)
+        _cell(F.col("pos_order_date")).alias("order_date_text"),
+        *[_cell(F.col(f"pos_{c}")).alias(c) for c in TEXT_COLUMNS],
+        *[_cell(F.col(f"pos_{m}")).alias(f"{m}_text") for m in MEASURES],
+        extras.alias("extras"),
+    )
+    trimmed = cells.select(
+        "*",
+        strip_space(F.col("order_date_text")).alias("_date"),
+        *[strip_space(F.col(f"{m}_text")).alias(f"_{m}") for m in MEASURES],
+    )
+    return trimmed.select(
+        "upload_id",
+        "account_id",
+        "line_no",
+        "order_date_text",
+        parse_trimmed_order_date(F.col("_date")).alias("order_date"),
+        *TEXT_COLUMNS,
+        *[x for m in MEASURES for x in (F.col(f"{m}_text"), parse_trimmed_money(F.col(f"_{m}")).alias(m))],
+        "extras",
+    )
 
 
 def dated(typed: DataFrame) -> DataFrame:
