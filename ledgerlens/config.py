@@ -68,6 +68,12 @@ def build_session(app: str = "ledgerlens", master: str | None = None, partitions
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Streaming repeat removal keeps every key seen; RocksDB keeps that
+        # state off the JVM heap.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if partitions:
         b = b.config("spark.sql.shuffle.partitions", str(partitions))

@@ -34,6 +34,8 @@ def spread(df: DataFrame) -> DataFrame:
     small one stored as a single row group would otherwise run every step
     before the first shuffle in one task.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df

@@ -1,12 +1,14 @@
 """Clean upload lines continuously as they land.
 
-Lines are read as a stream; each micro-batch is cleaned like the batch load,
-freed of repeats among itself, and merged into the stored clean table so
-that it adds no row repeating one stored by an earlier micro-batch.  Each
-micro-batch writes its own partition ``batch_id=<id>`` of the table and
-replaces it when Spark re-runs that batch after a restart, so progress
-tracked in the checkpoint neither loses nor doubles rows.  Monthly totals
-are kept as a running table, one version per micro-batch.
+Lines are read as a stream and typed exactly like the batch load (the static
+upload layouts are joined to each micro-batch).  Repeats are removed by a
+stateful ``dropDuplicates`` on the repeat key: the keys seen so far live in
+the state store, so a repeat arriving in any later micro-batch is dropped,
+and nothing is dropped for lateness.  The file sink and the checkpoint make
+the output exactly-once across restarts.
+
+Monthly totals are a streaming aggregation over the de-duplicated rows, kept
+in the state store and emitted in full after every micro-batch.
 """
 
 from __future__ import annotations
@@ -16,49 +18,19 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from ledgerlens.config import run_folder
-from ledgerlens.operators.clean import CLEAN_COLUMNS, typed_lines
+from ledgerlens.operators.clean import CLEAN_COLUMNS, REPEAT_KEY, dated, typed_lines, with_calendar
 from ledgerlens.operators.metrics import total
-from ledgerlens.plans.load import keyed_clean, merge_new_rows
 from ledgerlens.sources import tables as T
 
-
 # Running totals keep one type across versions, wide enough for any sum of
 # the clean table's money values.
 TOTAL_TYPE = "decimal(38,6)"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _write_partition(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
-
-
-def clean_batch(batch: DataFrame, batch_id: int, uploads: DataFrame, state: str, keep_totals: bool) -> None:
-    """Merge one micro-batch of raw lines into the stored clean table and,
-    with ``keep_totals``, roll the monthly totals forward."""
-    spark = batch.sparkSession
-    rows = keyed_clean(typed_lines(batch, uploads))
-    stored = _read_or_none(spark, f"{state}/rows")
-    earlier = None if stored is None else stored.where(F.col("batch_id") < batch_id)
-    new = merge_new_rows(rows, earlier).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    _write_partition(new, f"{state}/rows")
-    if not keep_totals:
-        return
-    added = spark.read.parquet(f"{state}/rows").where(F.col("batch_id") == batch_id)
-    delta = added.groupBy("month").agg(total("sales").alias("sales"))
-    totals = _read_or_none(spark, f"{state}/totals")
-    if totals is not None:
-        prev_id = totals.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-        if prev_id is not None:
-            prev = totals.where(F.col("batch_id") == prev_id).select("month", "sales")
-            delta = prev.unionByName(delta).groupBy("month").agg(total("sales").alias("sales"))
-    fixed = delta.select("month", F.col("sales").cast(TOTAL_TYPE).alias("sales"))
-    _write_partition(fixed.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{state}/totals")
+def clean_rows_stream(lines: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Streaming clean rows: typed, dated, repeats removed with state."""
+    rows = dated(typed_lines(lines, uploads)).dropDuplicates(REPEAT_KEY)
+    return with_calendar(rows).select(*CLEAN_COLUMNS)
 
 
 def run_clean_stream(
@@ -70,33 +42,65 @@ def run_clean_stream(
     files_per_batch: int | None = None,
 ) -> None:
     """Process every line file available under ``lines_source`` and stop.
-    The checkpoint lives in ``<state>/checkpoint``; calling again with the
-    same ``state`` resumes after the last committed micro-batch."""
-    stream = T.read_stream(spark, lines_source, files_per_batch)
-    query = (
-        stream.writeStream.foreachBatch(lambda df, bid: clean_batch(df, bid, uploads, state, keep_totals))
-        .option("checkpointLocation", f"{state}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+
+    Clean rows go to ``<state>/rows`` (parquet file sink, checkpoint in
+    ``<state>/checkpoint``).  With ``keep_totals`` the monthly totals go to
+    ``<state>/totals`` instead (checkpoint ``<state>/totals_checkpoint``),
+    one complete version per micro-batch.  Calling again with the same
+    ``state`` resumes after the last committed micro-batch.
+    """
+    rows = clean_rows_stream(T.read_stream(spark, lines_source, files_per_batch), uploads)
+    if keep_totals:
+        totals = rows.groupBy("month").agg(total("sales").cast(TOTAL_TYPE).alias("sales"))
+        query = (
+            totals.writeStream.outputMode("complete")
+            .foreachBatch(lambda df, bid: _write_version(df, bid, f"{state}/totals"))
+            .option("checkpointLocation", f"{state}/totals_checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+    else:
+        query = (
+            rows.writeStream.format("parquet")
+            .option("path", f"{state}/rows")
+            .option("checkpointLocation", f"{state}/checkpoint")
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
 
 
+def _write_version(df: DataFrame, batch_id: int, path: str) -> None:
+    """Store one complete version of a small result as partition
+    ``batch_id``; a re-run of the same micro-batch replaces it."""
+    (
+        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def stored_clean(spark: SparkSession, state: str) -> DataFrame:
     rows = _read_or_none(spark, f"{state}/rows")
     if rows is None:
-        return _empty_clean(spark)
+        return spark.createDataFrame(
+            [],
+            "order_date timestamp_ntz, region string, category string, product string, sales decimal(24,6), "
+            "profit decimal(24,6), discount decimal(24,6), order_id string, customer_name string, year int, month string",
+        )
     return rows.select(*CLEAN_COLUMNS)
 
 
-def _empty_clean(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [],
-        "order_date timestamp_ntz, region string, category string, product string, sales decimal(24,6), "
-        "profit decimal(24,6), discount decimal(24,6), order_id string, customer_name string, year int, month string",
-    )
-
-
 def latest_totals(spark: SparkSession, state: str) -> DataFrame:
     totals = _read_or_none(spark, f"{state}/totals")
     if totals is None:

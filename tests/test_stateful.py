@@ -50,10 +50,11 @@ def test_streaming_load_over_several_micro_batches(spark, small, batch_clean):
         spark.read.parquet(f"{src}/part{i}").coalesce(1).write.mode("append").parquet(landing)
     state = tempfile.mkdtemp(prefix="ledgerlens-stream-")
     uploads = T.uploads(spark, small)
-    clean_stream.run_clean_stream(spark, landing, uploads, state, keep_totals=True, files_per_batch=1)
+    clean_stream.run_clean_stream(spark, landing, uploads, state, files_per_batch=1)
     assert _same(clean_stream.stored_clean(spark, state), batch_clean)
-    clean_stream.run_clean_stream(spark, landing, uploads, state, keep_totals=True, files_per_batch=1)
+    clean_stream.run_clean_stream(spark, landing, uploads, state, files_per_batch=1)
     assert _same(clean_stream.stored_clean(spark, state), batch_clean)
+    clean_stream.run_clean_stream(spark, landing, uploads, state, keep_totals=True, files_per_batch=1)
     got = {r["month"]: r["sales"] for r in clean_stream.latest_totals(spark, state).collect()}
     exp = {r["month"]: r["sales"] for r in jobs.monthly_sales(spark, small).collect()}
     assert got == pytest.approx(exp)
