@@ -14,7 +14,6 @@ from ledgerlens.functions.values import is_missing
 from ledgerlens.operators.clean import REPEAT_KEY, dated, distinct_lines, typed_lines
 from ledgerlens.operators.headers import with_layout
 from ledgerlens.operators.joins import join_small
-from ledgerlens.operators.validation import upload_validation
 
 
 def null_token_counts(uploads: DataFrame, lines: DataFrame) -> DataFrame:
@@ -78,33 +77,35 @@ def duplicate_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 def line_quality_summary(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Per upload with at least one row: rows, distinct lines, redelivered
     copies; for accepted uploads also undated lines, unreadable sales,
-    repeats within the upload and lines kept."""
+    repeats within the upload and lines kept.
+
+    Everything branches from one de-duplicated line set and one typed
+    projection of it; an upload whose header passes is accepted exactly when
+    it has a dated line, so no separate validation pass is needed.
+    """
     raw = lines.groupBy("upload_id").agg(F.count(F.lit(1)).alias("rows"))
-    typed = typed_lines(distinct_lines(lines), uploads)
+    distinct = distinct_lines(lines)
+    counts = distinct.groupBy("upload_id").agg(F.count(F.lit(1)).alias("lines"))
+    typed = typed_lines(distinct, uploads)
     bad_sales = F.col("order_date").isNotNull() & F.col("sales_text").isNotNull() & F.col("sales").isNull()
     per = typed.groupBy("upload_id").agg(
-        F.count(F.lit(1)).alias("t_lines"),
         F.sum(F.col("order_date").isNull().cast("long")).alias("undated"),
+        F.sum(F.col("order_date").isNotNull().cast("long")).alias("dated"),
         F.sum(bad_sales.cast("long")).alias("bad_sales"),
     )
     uniq = dated(typed).select("upload_id", *REPEAT_KEY).distinct().groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("unique_dated")
     )
-    distinct_n = distinct_lines(lines).groupBy("upload_id").agg(F.count(F.lit(1)).alias("lines"))
-    status = upload_validation(uploads, lines).select("upload_id", "status")
-    j = raw.join(distinct_n, "upload_id").join(status, "upload_id", "left").join(per, "upload_id", "left").join(
-        uniq, "upload_id", "left"
-    )
-    acc = F.col("status") == "accepted"
-    dated_n = F.col("lines") - F.coalesce("undated", F.lit(0))
-    repeats = dated_n - F.coalesce("unique_dated", F.lit(0))
+    j = raw.join(counts, "upload_id").join(per, "upload_id", "left").join(uniq, "upload_id", "left")
+    acc = F.coalesce(F.col("dated"), F.lit(0)) > 0
+    repeats = F.col("dated") - F.coalesce("unique_dated", F.lit(0))
     return j.select(
         "upload_id",
         F.col("rows").cast("long").alias("rows"),
         F.col("lines").cast("long").alias("lines"),
         (F.col("rows") - F.col("lines")).cast("long").alias("redelivered"),
-        F.when(acc, F.coalesce("undated", F.lit(0))).cast("long").alias("undated"),
-        F.when(acc, F.coalesce("bad_sales", F.lit(0))).cast("long").alias("bad_sales"),
+        F.when(acc, F.col("undated")).cast("long").alias("undated"),
+        F.when(acc, F.col("bad_sales")).cast("long").alias("bad_sales"),
         F.when(acc, repeats).cast("long").alias("repeats"),
-        F.when(acc, F.col("lines") - F.coalesce("undated", F.lit(0)) - repeats).cast("long").alias("kept"),
+        F.when(acc, F.col("lines") - F.col("undated") - repeats).cast("long").alias("kept"),
     )

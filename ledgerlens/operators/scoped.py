@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.values import money_round
-from ledgerlens.operators.clean import clean_sales
+from ledgerlens.operators.clean import CLEAN_COLUMNS, REPEAT_KEY, clean_sales, dated, typed_lines, with_calendar
 from ledgerlens.operators.headers import with_layout
 from ledgerlens.operators.metrics import top_per_group, total
 from ledgerlens.operators.validation import upload_validation
@@ -83,11 +83,16 @@ def _accepted_with_account(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def account_reports(uploads: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per account with accepted uploads: the report over all of them."""
-    accepted = _accepted_with_account(uploads, lines)
-    clean = clean_sales(lines, accepted, scope=["account_id"])
+    """Per account with accepted uploads: the report over all of them.
+
+    The clean rows and the count of accepted uploads branch from one typed
+    projection: an upload whose header passes is accepted exactly when it
+    has a dated line, and only such uploads yield clean rows.
+    """
+    typed = dated(typed_lines(lines, uploads))
+    clean = with_calendar(typed.dropDuplicates(["account_id", *REPEAT_KEY])).select("account_id", *CLEAN_COLUMNS)
     summary = scope_summary(clean, "account_id")
-    counts = accepted.groupBy("account_id").agg(F.count(F.lit(1)).alias("uploads"))
+    counts = typed.groupBy("account_id").agg(F.count_distinct("upload_id").alias("uploads"))
     return summary.join(counts, "account_id").select(
         "account_id",
         F.col("uploads").cast("long").alias("uploads"),
