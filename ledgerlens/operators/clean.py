@@ -192,7 +192,20 @@ def _clean_sql() -> str:
     text_cols = ",\n    ".join(f"{_cell_sql('pos_' + c)} AS {c}" for c in ["region", "category", "product", "order_id", "customer_name"])
     money_cols = ",\n    ".join(f"{_money_sql(_cell_sql('pos_' + m))} AS {m}" for m in MEASURES)
     missing = " OR ".join(f"pos_{column_name(r)} IS NULL" for r in REQUIRED)
-    return f"""
+    return _TYPED_CTES.format(norm=norm, pos_cols=pos_cols, used=used, text_cols=text_cols, money_cols=money_cols,
+                              missing=missing, date=_date_sql(_cell_sql('pos_order_date')), extra_cell=_cell_sql('e.pos'),
+                              date_cell=_cell_sql('pos_order_date')) + """
+,deduped AS (
+  SELECT DISTINCT order_date, region, category, product, sales, profit, discount, order_id, customer_name, extras
+  FROM typed WHERE order_date IS NOT NULL
+)
+SELECT order_date, region, category, product, sales, profit, discount, order_id, customer_name,
+       CAST(year(order_date) AS INTEGER) AS year, strftime(order_date, '%Y-%m') AS month
+FROM deduped
+"""
+
+
+_TYPED_CTES = """
 WITH normed AS (
   SELECT upload_id, account_id, file_name, header, {norm} AS norm FROM uploads
 ),
@@ -216,21 +229,47 @@ layout AS (
 lines AS (SELECT DISTINCT upload_id, line_no, cells FROM upload_lines),
 typed AS (
   SELECT l.upload_id, l.line_no, u.account_id,
-    {_date_sql(_cell_sql('pos_order_date'))} AS order_date,
+    {date_cell} AS date_text,
+    {date} AS order_date,
     {text_cols},
     {money_cols},
-    list_filter(list_transform(extra_pos, lambda e: {{'name': e.name, 'value': {_cell_sql('e.pos')}}}),
+    list_filter(list_transform(extra_pos, lambda e: {{'name': e.name, 'value': {extra_cell}}}),
                 lambda e: e.value IS NOT NULL) AS extras
   FROM lines l JOIN layout u USING (upload_id)
-),
-deduped AS (
-  SELECT DISTINCT order_date, region, category, product, sales, profit, discount, order_id, customer_name, extras
-  FROM typed WHERE order_date IS NOT NULL
 )
-SELECT order_date, region, category, product, sales, profit, discount, order_id, customer_name,
-       CAST(year(order_date) AS INTEGER) AS year, strftime(order_date, '%Y-%m') AS month
-FROM deduped
 """
 
 
 CLEAN_SALES_SQL = _clean_sql()
+
+# The typed lines of every upload whose header passes, as the CTE ``typed``
+# followed by a query over it.
+_TYPED_PREFIX = CLEAN_SALES_SQL[: CLEAN_SALES_SQL.index(",deduped AS (")]
+
+COERCE_DATES_SQL = _TYPED_PREFIX + """
+SELECT upload_id, CAST(line_no AS INTEGER) AS line_no, date_text AS text, order_date FROM typed
+"""
+
+COERCE_MEASURES_SQL = _TYPED_PREFIX + """
+SELECT upload_id, CAST(line_no AS INTEGER) AS line_no, sales, profit, discount FROM typed
+WHERE upload_id IN (SELECT upload_id FROM typed WHERE order_date IS NOT NULL)
+"""
+
+UNDATED_LINES_SQL = _TYPED_PREFIX + """
+SELECT u.upload_id, coalesce(c.lines, 0) AS lines, coalesce(c.undated, 0) AS undated,
+       coalesce(c.lines, 0) - coalesce(c.undated, 0) AS dated
+FROM layout u LEFT JOIN (
+  SELECT upload_id, count(*) AS lines, count(*) FILTER (WHERE order_date IS NULL) AS undated FROM typed GROUP BY upload_id
+) c USING (upload_id)
+"""
+
+NULL_TOKEN_COUNTS_SQL = f"""
+WITH lines AS (SELECT DISTINCT upload_id, line_no, cells FROM upload_lines),
+cells AS (
+  SELECT l.upload_id, l.cells, unnest(generate_series(1, len(u.header))) AS position
+  FROM lines l JOIN uploads u USING (upload_id)
+)
+SELECT upload_id, CAST(position AS INTEGER) AS position, count(*) AS lines,
+       count(*) FILTER (WHERE position > len(cells) OR cells[position] IS NULL OR cells[position] IN ({_TOKENS_SQL})) AS missing
+FROM cells GROUP BY upload_id, position
+"""

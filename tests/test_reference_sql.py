@@ -105,3 +105,25 @@ def test_report_job_matches_sql(spark, data_root, folder, name, sql):
     assert len(got) == len(exp)
     for g, e in zip(got, exp):
         assert all(_close(x, y) for x, y in zip(g, e)), (g, e)
+
+
+from ledgerlens.operators import clean as C
+
+LINE_CASES = [
+    ("coerce_dates", C.COERCE_DATES_SQL),
+    ("coerce_measures", C.COERCE_MEASURES_SQL),
+    ("undated_lines", C.UNDATED_LINES_SQL),
+    ("null_token_counts", C.NULL_TOKEN_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,sql", LINE_CASES, ids=[c[0] for c in LINE_CASES])
+def test_line_job_matches_sql(spark, data_root, folder, name, sql):
+    d = f"{data_root}/{folder}"
+    df = getattr(jobs, name)(spark, d)
+    cols, rows = _duck(d, sql)
+    assert cols == df.columns
+    got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    exp = sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    assert got == exp
