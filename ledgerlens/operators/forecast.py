@@ -491,3 +491,59 @@ sums AS (SELECT product, month, coalesce(sum(sales), 0) AS sales FROM clean WHER
 SELECT product, CAST(round(coalesce(sum(CASE WHEN a.month_num >= a.n - 3 THEN round(s.sales, 2) END), 0) / least(max(a.n), 3), 2) AS DOUBLE) AS recent_mean
 FROM sums s JOIN axis a USING (month) GROUP BY product"""
 )
+
+
+def _trends_sql(limit: int | None, metrics_only: bool = False) -> str:
+    where = f"WHERE rank <= {limit}" if limit else ""
+    if metrics_only:
+        cols = """rank, product, recent_mean, forecast_mean,
+       CASE WHEN sr = 0 THEN NULL ELSE pct_change END AS pct_change"""
+    else:
+        cols = "rank, product, trend, recent_mean, forecast_mean, pct_change, reason"
+    return _over_clean(
+        f"""{_AXIS_SQL},
+sums AS (SELECT product, month, coalesce(sum(sales), 0) AS sales FROM clean WHERE product IS NOT NULL GROUP BY product, month),
+fits AS (
+  SELECT product, max(a.n) AS n, sum(s.sales) AS sy, sum(s.sales * a.month_num) AS sxy,
+         CAST(coalesce(sum(CASE WHEN a.month_num >= a.n - 3 THEN round(s.sales, 2) END), 0) AS DECIMAL(30,2)) AS sr,
+         least(max(a.n), 3) AS lr
+  FROM sums s JOIN axis a USING (month) GROUP BY product
+),
+lines AS (
+  SELECT *, CASE WHEN n >= 2 THEN CAST(12 * sxy - 6 * (n - 1) * sy AS DOUBLE) / (CAST(n AS DOUBLE) * (CAST(n AS DOUBLE) * CAST(n AS DOUBLE) - 1.0)) END AS slope
+  FROM fits
+),
+fc AS (
+  SELECT product, sum(CAST({_round_sql(_line_sql('(n + step)'))} AS DECIMAL(30,2))) AS sf, count(*) AS fl
+  FROM lines, range(0, 3) t(step) WHERE n >= 2 GROUP BY product
+),
+ranked AS (
+  SELECT product, CAST(row_number() OVER (ORDER BY sy DESC, product) AS INTEGER) AS rank FROM fits
+),
+parts AS (
+  SELECT r.rank, l.product, l.sr, l.lr, f.sf, coalesce(f.fl, 0) AS fl,
+         (f.sf * l.lr - l.sr * f.fl) * 100 AS num, l.sr * f.fl AS den
+  FROM ranked r JOIN lines l USING (product) LEFT JOIN fc f USING (product)
+),
+labelled AS (
+  SELECT rank, product, sr,
+    CASE WHEN fl = 0 THEN 'flat'
+         WHEN sr = 0 AND sf > 0 THEN 'increasing'
+         WHEN sr = 0 THEN 'flat'
+         WHEN (den > 0 AND num >= 10 * den) OR (den < 0 AND num <= 10 * den) THEN 'increasing'
+         WHEN (den > 0 AND num <= -5 * den) OR (den < 0 AND num >= -5 * den) THEN 'decreasing'
+         ELSE 'flat' END AS trend,
+    CASE WHEN fl > 0 THEN CAST(round(sr / lr, 2) AS DOUBLE) END AS recent_mean,
+    CASE WHEN fl > 0 THEN CAST(round(sf / fl, 2) AS DOUBLE) END AS forecast_mean,
+    CASE WHEN fl = 0 THEN NULL WHEN sr = 0 AND sf > 0 THEN 999.0 WHEN sr = 0 THEN 0.0
+         ELSE CAST(round(num / den, 2) AS DOUBLE) END AS pct_change,
+    CASE WHEN fl = 0 THEN 'insufficient data' END AS reason
+  FROM parts
+)
+SELECT {cols} FROM labelled {where}"""
+    )
+
+
+PRODUCT_TRENDS_SQL = _trends_sql(5)
+PRODUCT_TRENDS_ALL_SQL = _trends_sql(None)
+TREND_METRICS_SQL = _trends_sql(5, metrics_only=True)

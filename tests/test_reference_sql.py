@@ -80,6 +80,9 @@ CLEAN_CASES = [
     ("actual_and_forecast", FC.ACTUAL_AND_FORECAST_SQL),
     ("dense_product_panel", FC.DENSE_PRODUCT_PANEL_SQL),
     ("product_recent_mean", FC.PRODUCT_RECENT_MEAN_SQL),
+    ("product_trends", FC.PRODUCT_TRENDS_SQL),
+    ("product_trends_all", FC.PRODUCT_TRENDS_ALL_SQL),
+    ("trend_metrics", FC.TREND_METRICS_SQL),
 ]
 
 
