@@ -273,3 +273,95 @@ SELECT upload_id, CAST(position AS INTEGER) AS position, count(*) AS lines,
        count(*) FILTER (WHERE position > len(cells) OR cells[position] IS NULL OR cells[position] IN ({_TOKENS_SQL})) AS missing
 FROM cells GROUP BY upload_id, position
 """
+
+# Header positions of every upload (no file-level filter), as CTEs ``normed``
+# and ``positioned`` followed by a query over them.
+_POSITIONED_PREFIX = CLEAN_SALES_SQL[: CLEAN_SALES_SQL.index(",\nlayout AS (")]
+
+
+def _missing_list_sql() -> str:
+    from ledgerlens.functions.headers import REQUIRED
+
+    items = ", ".join(f"CASE WHEN pos_{column_name(r)} IS NULL THEN '{r}' END" for r in REQUIRED)
+    return f"list_filter([{items}], lambda x: x IS NOT NULL)"
+
+
+MISSING_COLUMNS_SQL = _POSITIONED_PREFIX + f"""
+SELECT upload_id, {_missing_list_sql()} AS missing, norm AS normalized_headers
+FROM positioned WHERE len({_missing_list_sql()}) > 0
+"""
+
+
+def _resolve_sql() -> str:
+    from ledgerlens.functions.headers import REQUIRED
+
+    parts = " UNION ALL ".join(
+        f"SELECT upload_id, '{column_name(r)}' AS column, CAST(pos_{column_name(r)} AS INTEGER) AS position, "
+        f"header[pos_{column_name(r)}] AS raw FROM positioned WHERE len(list_distinct(norm)) = len(norm) "
+        f"AND pos_{column_name(r)} IS NOT NULL"
+        for r in REQUIRED
+    )
+    return _POSITIONED_PREFIX + "\n" + parts
+
+
+RESOLVE_HEADERS_SQL = _resolve_sql()
+
+DUPLICATE_LINES_SQL = _TYPED_PREFIX + """
+, firsts AS (
+  SELECT upload_id, line_no,
+         first_value(upload_id) OVER w AS kept_upload_id, first_value(line_no) OVER w AS kept_line_no
+  FROM typed WHERE order_date IS NOT NULL
+  WINDOW w AS (PARTITION BY order_date, region, category, product, sales, profit, discount, order_id, customer_name, extras
+               ORDER BY upload_id, line_no)
+)
+SELECT upload_id, CAST(line_no AS INTEGER) AS line_no, kept_upload_id, CAST(kept_line_no AS INTEGER) AS kept_line_no
+FROM firsts WHERE upload_id <> kept_upload_id OR line_no <> kept_line_no
+"""
+
+
+def _scoped_sql(scope: str) -> str:
+    return f"""
+, scoped AS (
+  SELECT DISTINCT {scope}, order_date, region, category, product, sales, profit, discount, order_id, customer_name, extras
+  FROM typed WHERE order_date IS NOT NULL
+),
+rows AS (SELECT *, CAST(year(order_date) AS INTEGER) AS year, strftime(order_date, '%Y-%m') AS month FROM scoped),
+years AS (
+  SELECT {scope}, arg_min(year, (-s, year)) AS best_year
+  FROM (SELECT {scope}, year, coalesce(sum(sales), 0) AS s FROM rows GROUP BY ALL) GROUP BY {scope}
+),
+prods AS (
+  SELECT {scope}, arg_min(product, (-s, product)) AS top_product
+  FROM (SELECT {scope}, product, coalesce(sum(sales), 0) AS s FROM rows WHERE product IS NOT NULL GROUP BY ALL) GROUP BY {scope}
+),
+summary AS (
+  SELECT {scope}, count(*) AS clean_rows,
+         CAST(round(coalesce(sum(sales), 0), 2) AS DOUBLE) AS total_sales,
+         CAST(round(coalesce(sum(profit), 0), 2) AS DOUBLE) AS total_profit,
+         CAST(count(DISTINCT month) AS INTEGER) AS months, min(month) AS first_month, max(month) AS last_month,
+         max(order_date) AS last_order_date
+  FROM rows GROUP BY {scope}
+)
+"""
+
+
+ACCOUNT_REPORTS_SQL = _TYPED_PREFIX + _scoped_sql("account_id") + """
+SELECT s.account_id, u.uploads, s.clean_rows, s.total_sales, s.total_profit, CAST(y.best_year AS INTEGER) AS best_year,
+       s.first_month, s.last_month
+FROM summary s JOIN years y USING (account_id)
+JOIN (SELECT account_id, count(DISTINCT upload_id) AS uploads FROM typed WHERE order_date IS NOT NULL GROUP BY account_id) u
+  USING (account_id)
+"""
+
+ACCOUNT_TOP_PRODUCTS_SQL = _TYPED_PREFIX + _scoped_sql("account_id") + """
+SELECT account_id, CAST(row_number() OVER (PARTITION BY account_id ORDER BY s DESC, product) AS INTEGER) AS rank,
+       product, CAST(s AS DOUBLE) AS sales
+FROM (SELECT account_id, product, coalesce(sum(sales), 0) AS s FROM rows WHERE product IS NOT NULL GROUP BY ALL)
+QUALIFY rank <= 10
+"""
+
+UPLOAD_MONTH_COVERAGE_SQL = _TYPED_PREFIX + _scoped_sql("upload_id") + """
+SELECT s.upload_id, s.first_month, s.last_month, s.months, s.last_order_date,
+       CAST(date_diff('day', CAST(s.last_order_date AS DATE), CAST(up.uploaded_at AS DATE)) AS INTEGER) AS lag_days
+FROM summary s JOIN uploads up USING (upload_id)
+"""

@@ -117,6 +117,12 @@ LINE_CASES = [
     ("coerce_measures", C.COERCE_MEASURES_SQL),
     ("undated_lines", C.UNDATED_LINES_SQL),
     ("null_token_counts", C.NULL_TOKEN_COUNTS_SQL),
+    ("missing_columns", C.MISSING_COLUMNS_SQL),
+    ("resolve_headers", C.RESOLVE_HEADERS_SQL),
+    ("duplicate_lines", C.DUPLICATE_LINES_SQL),
+    ("account_reports", C.ACCOUNT_REPORTS_SQL),
+    ("account_top_products", C.ACCOUNT_TOP_PRODUCTS_SQL),
+    ("upload_month_coverage", C.UPLOAD_MONTH_COVERAGE_SQL),
 ]
 
 
