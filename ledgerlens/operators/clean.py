@@ -189,7 +189,10 @@ def _clean_sql() -> str:
     norm = "list_transform(header, lambda h: trim(regexp_replace(replace(lower(h), '%', ' percent '), '[^a-z0-9]+', ' ', 'g')))"
     pos_cols = ",\n    ".join(f"{_pos_sql(r)} AS pos_{column_name(r)}" for r in REQUIRED)
     used = ", ".join([f"pos_{column_name(r)}" for r in REQUIRED] + ["pos_product"])
-    text_cols = ",\n    ".join(f"{_cell_sql('pos_' + c)} AS {c}" for c in ["region", "category", "product", "order_id", "customer_name"])
+    text_cols = ",\n    ".join(
+        [f"{_cell_sql('pos_' + c)} AS {c}" for c in ["region", "category", "product", "order_id", "customer_name"]]
+        + [f"{_cell_sql('pos_sales')} AS sales_text"]
+    )
     money_cols = ",\n    ".join(f"{_money_sql(_cell_sql('pos_' + m))} AS {m}" for m in MEASURES)
     missing = " OR ".join(f"pos_{column_name(r)} IS NULL" for r in REQUIRED)
     return _TYPED_CTES.format(norm=norm, pos_cols=pos_cols, used=used, text_cols=text_cols, money_cols=money_cols,
@@ -365,3 +368,48 @@ SELECT s.upload_id, s.first_month, s.last_month, s.months, s.last_order_date,
        CAST(date_diff('day', CAST(s.last_order_date AS DATE), CAST(up.uploaded_at AS DATE)) AS INTEGER) AS lag_days
 FROM summary s JOIN uploads up USING (upload_id)
 """
+
+_STATUS_SQL = f"""
+, statuses AS (
+  SELECT p.upload_id, p.account_id,
+    CASE WHEN NOT (p.file_name LIKE '%.%' AND lower(regexp_extract(p.file_name, '\\.([^.]*)$', 1)) IN ('csv', 'xls', 'xlsx'))
+           THEN 'bad_extension'
+         WHEN len(list_distinct(p.norm)) < len(p.norm) THEN 'header_collision'
+         WHEN len({_missing_list_sql()}) > 0 THEN 'missing_columns'
+         WHEN p.upload_id IN (SELECT upload_id FROM typed WHERE order_date IS NOT NULL) THEN 'accepted'
+         ELSE 'no_dated_rows' END AS status
+  FROM positioned p
+)
+"""
+
+UPLOAD_REPORTS_SQL = _TYPED_PREFIX + _STATUS_SQL + _scoped_sql("upload_id") + """
+SELECT st.upload_id, st.account_id, st.status,
+       CASE WHEN st.status = 'accepted' THEN s.clean_rows END AS clean_rows,
+       CASE WHEN st.status = 'accepted' THEN s.total_sales END AS total_sales,
+       CASE WHEN st.status = 'accepted' THEN s.total_profit END AS total_profit,
+       CASE WHEN st.status = 'accepted' THEN CAST(y.best_year AS INTEGER) END AS best_year,
+       CASE WHEN st.status = 'accepted' THEN s.months END AS months,
+       CASE WHEN st.status = 'accepted' THEN pr.top_product END AS top_product
+FROM statuses st LEFT JOIN summary s USING (upload_id) LEFT JOIN years y USING (upload_id) LEFT JOIN prods pr USING (upload_id)
+"""
+
+LINE_QUALITY_SUMMARY_SQL = _TYPED_PREFIX + _STATUS_SQL + """
+, raw AS (SELECT upload_id, count(*) AS rows, count(DISTINCT line_no) AS lines FROM upload_lines GROUP BY upload_id),
+per AS (
+  SELECT upload_id, count(*) FILTER (WHERE order_date IS NULL) AS undated,
+         count(*) FILTER (WHERE order_date IS NOT NULL AND sales_text IS NOT NULL AND sales IS NULL) AS bad_sales,
+         count(*) FILTER (WHERE order_date IS NOT NULL) AS dated
+  FROM typed GROUP BY upload_id
+),
+uniq AS (
+  SELECT upload_id, count(*) AS unique_dated FROM (
+    SELECT DISTINCT upload_id, order_date, region, category, product, sales, profit, discount, order_id, customer_name, extras
+    FROM typed WHERE order_date IS NOT NULL) GROUP BY upload_id
+)
+SELECT r.upload_id, r.rows, r.lines, r.rows - r.lines AS redelivered,
+       CASE WHEN st.status = 'accepted' THEN p.undated END AS undated,
+       CASE WHEN st.status = 'accepted' THEN p.bad_sales END AS bad_sales,
+       CASE WHEN st.status = 'accepted' THEN p.dated - q.unique_dated END AS repeats,
+       CASE WHEN st.status = 'accepted' THEN r.lines - p.undated - (p.dated - q.unique_dated) END AS kept
+FROM raw r LEFT JOIN statuses st USING (upload_id) LEFT JOIN per p USING (upload_id) LEFT JOIN uniq q USING (upload_id)
+"""

@@ -547,3 +547,51 @@ SELECT {cols} FROM labelled {where}"""
 PRODUCT_TRENDS_SQL = _trends_sql(5)
 PRODUCT_TRENDS_ALL_SQL = _trends_sql(None)
 TREND_METRICS_SQL = _trends_sql(5, metrics_only=True)
+
+
+def _top_panel_sql() -> str:
+    return f"""{_AXIS_SQL},
+sums AS (SELECT product, month, coalesce(sum(sales), 0) AS sales FROM clean WHERE product IS NOT NULL GROUP BY product, month),
+chosen AS (
+  SELECT product, CAST(row_number() OVER (ORDER BY t DESC, product) AS INTEGER) AS rank
+  FROM (SELECT product, sum(sales) AS t FROM sums GROUP BY product) QUALIFY rank <= 5
+),
+panel AS (
+  SELECT c.rank, c.product, a.month, a.month_num, CAST(coalesce(s.sales, 0) AS DOUBLE) AS sales
+  FROM chosen c CROSS JOIN axis a LEFT JOIN sums s ON s.product = c.product AND s.month = a.month
+)"""
+
+
+TOP_PRODUCT_PANEL_SQL = _over_clean(_top_panel_sql() + "\nSELECT rank, product, month, month_num, sales FROM panel")
+PRODUCT_MONTH_PIVOT_SQL = _over_clean(
+    _top_panel_sql()
+    + """
+SELECT a.month, a.month_num,
+       max(p.sales) FILTER (WHERE p.rank = 1) AS sales_1, max(p.sales) FILTER (WHERE p.rank = 2) AS sales_2,
+       max(p.sales) FILTER (WHERE p.rank = 3) AS sales_3, max(p.sales) FILTER (WHERE p.rank = 4) AS sales_4,
+       max(p.sales) FILTER (WHERE p.rank = 5) AS sales_5
+FROM axis a LEFT JOIN panel p USING (month, month_num) GROUP BY a.month, a.month_num"""
+)
+FORECAST_BACKTEST_SQL = _over_clean(
+    f"""{_AXIS_SQL},
+series AS (
+  SELECT a.month_num AS x, a.n, coalesce(sum(c.sales), 0) AS y FROM clean c JOIN axis a USING (month) GROUP BY a.month_num, a.n
+),
+cuts AS (
+  SELECT x + 1 AS cut, n, sum(y) OVER w AS sy, sum(y * x) OVER w AS sxy
+  FROM series WINDOW w AS (ORDER BY x ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+fits AS (
+  SELECT cut, n, sy, sxy,
+         CAST(12 * sxy - 6 * (cut - 1) * sy AS DOUBLE) / (CAST(cut AS DOUBLE) * (CAST(cut AS DOUBLE) * CAST(cut AS DOUBLE) - 1.0)) AS slope
+  FROM cuts WHERE cut >= 2 AND cut <= n - 1
+),
+steps AS (
+  SELECT f.*, step, cut + step - 1 AS x FROM fits f, range(1, 4) t(step) WHERE cut + step - 1 <= n - 1
+)
+SELECT CAST(cut AS INTEGER) AS cut, CAST(step AS INTEGER) AS step, CAST(s.x AS INTEGER) AS month_num,
+       CAST(y AS DOUBLE) AS actual,
+       CAST(sy AS DOUBLE) / cut + slope * (s.x - (cut - 1) / 2.0) AS forecast,
+       abs(CAST(sy AS DOUBLE) / cut + slope * (s.x - (cut - 1) / 2.0) - CAST(y AS DOUBLE)) AS abs_error
+FROM steps s JOIN series USING (x)"""
+)

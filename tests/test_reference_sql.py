@@ -83,6 +83,9 @@ CLEAN_CASES = [
     ("product_trends", FC.PRODUCT_TRENDS_SQL),
     ("product_trends_all", FC.PRODUCT_TRENDS_ALL_SQL),
     ("trend_metrics", FC.TREND_METRICS_SQL),
+    ("top_product_panel", FC.TOP_PRODUCT_PANEL_SQL),
+    ("product_month_pivot", FC.PRODUCT_MONTH_PIVOT_SQL),
+    ("forecast_backtest", FC.FORECAST_BACKTEST_SQL),
 ]
 
 
@@ -123,6 +126,8 @@ LINE_CASES = [
     ("account_reports", C.ACCOUNT_REPORTS_SQL),
     ("account_top_products", C.ACCOUNT_TOP_PRODUCTS_SQL),
     ("upload_month_coverage", C.UPLOAD_MONTH_COVERAGE_SQL),
+    ("upload_reports", C.UPLOAD_REPORTS_SQL),
+    ("line_quality_summary", C.LINE_QUALITY_SUMMARY_SQL),
 ]
 
 
