@@ -382,7 +382,7 @@ def product_trends_all(clean: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 
 def forecast_backtest(clean: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """For every cut c in 2..n-1: the line fitted to months 0..c-1, judged
+    """For every cut c in 2..n-1: the line fitted to months 0..c-1, scored
     on the following months up to the last one.  Prefix sums run over the
     month series (one row per month), never over the fact table."""
     monthly = month_sums(clean)

@@ -107,7 +107,7 @@ def read_csv_uploads(
     groups: list[tuple[list[str], str]] = []
     if detect_encoding:
         validity = utf8_validity(spark, path_list)
-        # One row per file: the file names go to the driver, as any file
+        # One row per file: the file names go to the Spark driver, as any file
         # listing does, and decide which reader handles each file.
         flags = validity.collect()
         utf8 = [r["file"] for r in flags if r["valid_utf8"]]

@@ -26,7 +26,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_upload_folder(spark: SparkSession, folder: str, detect_encoding: bool = True) -> DataFrame:
     files = list_files(spark, folder)
-    # The file listing (names only) goes to the driver to pick the readers.
+    # The file listing (names only) goes to the Spark driver to pick the readers.
     listing = files.collect()
     by_fmt: dict[str, list[str]] = {}
     for r in listing:
