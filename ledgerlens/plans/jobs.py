@@ -74,11 +74,16 @@ def upload_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coerce_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sales, profit and discount of every distinct line of an accepted upload."""
+    """Sales, profit and discount of every distinct line of an accepted upload.
+
+    An upload whose header passes is accepted exactly when it has a dated
+    line, so the accepted uploads come from the same typed lines.
+    """
     up, li = T.uploads(spark, tables_dir), T.upload_lines(spark, tables_dir)
-    accepted = V.accepted_uploads(up, li)
-    typed = C.typed_lines(C.distinct_lines(li), accepted)
-    return typed.select("upload_id", typed["line_no"].cast("int").alias("line_no"), "sales", "profit", "discount")
+    typed = C.typed_lines(C.distinct_lines(li), up)
+    accepted = V.dated_uploads(typed).select("upload_id")
+    kept = typed.join(accepted, "upload_id", "left_semi")
+    return kept.select("upload_id", kept["line_no"].cast("int").alias("line_no"), "sales", "profit", "discount")
 
 
 def coerce_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
