@@ -413,3 +413,29 @@ SELECT r.upload_id, r.rows, r.lines, r.rows - r.lines AS redelivered,
        CASE WHEN st.status = 'accepted' THEN r.lines - p.undated - (p.dated - q.unique_dated) END AS kept
 FROM raw r LEFT JOIN statuses st USING (upload_id) LEFT JOIN per p USING (upload_id) LEFT JOIN uniq q USING (upload_id)
 """
+
+
+def _ordered_check_sql() -> str:
+    from ledgerlens.functions.headers import ALIASES, REQUIRED
+
+    names = "[" + ", ".join(f"'{r}'" for r in REQUIRED) + "]"
+    aliases = "[" + ", ".join("[" + ", ".join(f"'{a}'" for a in ALIASES[r]) + "]" for r in REQUIRED) + "]"
+    return _POSITIONED_PREFIX.replace("WITH normed AS (", "WITH RECURSIVE normed AS (", 1) + f"""
+, walk(upload_id, step, prev, failure) AS (
+  SELECT upload_id, 0, 0, CAST(NULL AS VARCHAR) FROM normed
+  UNION ALL
+  SELECT w.upload_id, w.step + 1,
+         coalesce(nxt, 0),
+         CASE WHEN nxt IS NULL THEN ({names})[w.step + 1] END
+  FROM (
+    SELECT w.*, list_min(list_filter(generate_series(1, len(n.norm)),
+             lambda i: i > w.prev AND list_contains(({aliases})[w.step + 1], n.norm[i]))) AS nxt
+    FROM walk w JOIN normed n USING (upload_id)
+    WHERE w.step < {len(REQUIRED)} AND w.failure IS NULL
+  ) w
+)
+SELECT upload_id, max(failure) IS NULL AS in_order, max(failure) AS first_failure FROM walk GROUP BY upload_id
+"""
+
+
+ORDERED_HEADER_CHECK_SQL = _ordered_check_sql()

@@ -121,6 +121,7 @@ LINE_CASES = [
     ("undated_lines", C.UNDATED_LINES_SQL),
     ("null_token_counts", C.NULL_TOKEN_COUNTS_SQL),
     ("missing_columns", C.MISSING_COLUMNS_SQL),
+    ("ordered_header_check", C.ORDERED_HEADER_CHECK_SQL),
     ("resolve_headers", C.RESOLVE_HEADERS_SQL),
     ("duplicate_lines", C.DUPLICATE_LINES_SQL),
     ("account_reports", C.ACCOUNT_REPORTS_SQL),
