@@ -8,9 +8,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Session key that bounds the row count of a side joined by broadcast.
+# Session key that bounds the row count of a side joined by broadcast.  An
+# upload layout row (positions plus the extra headers) takes roughly 150-300
+# bytes, so the default keeps a broadcast layout table well under 100 MB.
 BROADCAST_ROWS_KEY = "ledgerlens.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def broadcast_row_limit(spark: SparkSession) -> int:
