@@ -73,3 +73,24 @@ def test_results_do_not_depend_on_partitions(spark, odd):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_layout_join_beyond_broadcast_bound(spark, small):
+    keys = ["ledgerlens.broadcast.maxRows", "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    expected = sorted(map(tuple, C.clean_sales(T.upload_lines(spark, small), T.uploads(spark, small)).collect()), key=repr)
+    try:
+        spark.conf.set("ledgerlens.broadcast.maxRows", "1")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+        clean = C.clean_sales(T.upload_lines(spark, small), T.uploads(spark, small))
+        plan = clean._jdf.queryExecution().executedPlan().toString()
+        got = sorted(map(tuple, clean.collect()), key=repr)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "BroadcastHashJoin" not in plan
+    assert got == expected
