@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.contacts import email_key, posted_email_key, valid_email, valid_mobile
+from ledgerlens.operators.joins import with_one_row
 
 DECISIONS = ["admitted", "invalid_email", "invalid_mobile", "email_taken", "mobile_taken", "duplicate_in_batch"]
 
@@ -81,8 +82,6 @@ def admitted_accounts(signups: DataFrame, decisions: DataFrame, first_id: int, c
     """
     adm = signups.join(decisions.where(F.col("decision") == "admitted").select("request_id"), "request_id", "left_semi")
     base = signups.agg(F.min("request_id").alias("base"))
-    from ledgerlens.operators.forecast import with_one_row
-
     return with_one_row(adm, base).select(
         (F.lit(first_id) + F.col("request_id") - F.col("base")).cast("long").alias("id"),
         "email",

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.values import round_half_up
+from ledgerlens.operators.joins import with_one_row
 from ledgerlens.operators.metrics import ranked, total
 
 HORIZON = 3
@@ -53,11 +54,6 @@ def on_axis(sums: DataFrame, axis: DataFrame) -> DataFrame:
     return sums.join(F.broadcast(axis), "month")
 
 
-def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row summary to every row of ``df``."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one")
-
-
 def slope_of(sy: Column, sxy: Column, n: Column) -> Column:
     num = (F.lit(12) * sxy - F.lit(6) * (n - 1) * sy).cast("double")
     den = (n.cast("double") * (n.cast("double") * n.cast("double") - 1.0))

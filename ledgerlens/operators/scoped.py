@@ -15,7 +15,6 @@ from ledgerlens.functions.values import money_round
 from ledgerlens.operators.clean import CLEAN_COLUMNS, REPEAT_KEY, clean_sales, dated, typed_lines, with_calendar
 from ledgerlens.operators.headers import with_layout
 from ledgerlens.operators.metrics import top_per_group, total
-from ledgerlens.operators.validation import upload_validation
 
 
 def _best(key: str, value: str = "sales") -> Column:
@@ -77,9 +76,11 @@ def upload_reports(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _accepted_with_account(uploads: DataFrame, lines: DataFrame) -> DataFrame:
-    ok = upload_validation(uploads, lines).where(F.col("status") == "accepted").select("upload_id")
-    return uploads.join(ok, "upload_id", "left_semi")
+def _scoped_clean(uploads: DataFrame, lines: DataFrame, scope: str) -> DataFrame:
+    """Clean rows with repeats removed within each ``scope`` value.  Only
+    accepted uploads have dated lines, so no validation pass is needed."""
+    typed = dated(typed_lines(lines, uploads))
+    return with_calendar(typed.dropDuplicates([scope, *REPEAT_KEY])).select(scope, *CLEAN_COLUMNS)
 
 
 def account_reports(uploads: DataFrame, lines: DataFrame) -> DataFrame:
@@ -107,8 +108,7 @@ def account_reports(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 
 def account_top_products(uploads: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
     """Each account's k best-selling products over its own uploads."""
-    accepted = _accepted_with_account(uploads, lines)
-    clean = clean_sales(lines, accepted, scope=["account_id"])
+    clean = _scoped_clean(uploads, lines, "account_id")
     sums = clean.where(F.col("product").isNotNull()).groupBy("account_id", "product").agg(total("sales").alias("sales"))
     return top_per_group(sums, ["account_id"], k).select(
         "account_id", "rank", "product", F.col("sales").cast("double").alias("sales")
@@ -118,15 +118,14 @@ def account_top_products(uploads: DataFrame, lines: DataFrame, k: int = 10) -> D
 def upload_month_coverage(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Per accepted upload: the months its rows cover and how many days
     after its last order date it arrived (negative when before)."""
-    accepted = _accepted_with_account(uploads, lines)
-    clean = clean_sales(lines, accepted, scope=["upload_id"])
+    clean = _scoped_clean(uploads, lines, "upload_id")
     s = clean.groupBy("upload_id").agg(
         F.min("month").alias("first_month"),
         F.max("month").alias("last_month"),
         F.count_distinct("month").cast("int").alias("months"),
         F.max("order_date").alias("last_order_date"),
     )
-    j = s.join(accepted.select("upload_id", "uploaded_at"), "upload_id")
+    j = s.join(uploads.select("upload_id", "uploaded_at"), "upload_id")
     return j.select(
         "upload_id",
         "first_month",

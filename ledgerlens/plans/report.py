@@ -11,6 +11,7 @@ from ledgerlens.config import run_folder
 from ledgerlens.functions.values import money_round
 from ledgerlens.operators import forecast as FC
 from ledgerlens.operators import metrics as M
+from ledgerlens.operators.joins import with_one_row
 from ledgerlens.plans.load import NoCleanRows
 from ledgerlens.operators.clean import CLEAN_COLUMNS, clean_sales
 from ledgerlens.sources import report_store as RS
@@ -43,7 +44,7 @@ def report_summary(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("clean_rows"),
     )
     best = M.best_year(clean).select("best_year")
-    return FC.with_one_row(base, best).select(
+    return with_one_row(base, best).select(
         "total_sales", "total_profit", "best_year", "months", "products", "clean_rows"
     )
 
