@@ -117,8 +117,10 @@ def product_sales(clean: DataFrame) -> DataFrame:
 
 def ranked(df: DataFrame, k: int | None, descending: bool = True, value: str = "sales", key: str = "product") -> DataFrame:
     """The first ``k`` rows by ``value`` (ties by ``key`` ascending, in code
-    point order) with ``rank`` 1..k.  Planned as a top-k, never a full sort
-    of all keys into one task."""
+    point order) with ``rank`` 1..k.  With a ``k`` this plans as a top-k
+    (each task keeps k rows); with ``k=None`` every row is ranked by one
+    window over the whole input, so pass only an aggregated table (one row
+    per key)."""
     order = [F.col(value).desc() if descending else F.col(value).asc(), F.col(key).asc()]
     if k is None:
         w = Window.orderBy(*order)
