@@ -118,18 +118,48 @@ def product_sales(clean: DataFrame) -> DataFrame:
 def ranked(df: DataFrame, k: int | None, descending: bool = True, value: str = "sales", key: str = "product") -> DataFrame:
     """The first ``k`` rows by ``value`` (ties by ``key`` ascending, in code
     point order) with ``rank`` 1..k.  With a ``k`` this plans as a top-k
-    (each task keeps k rows); with ``k=None`` every row is ranked by one
-    window over the whole input, so pass only an aggregated table (one row
-    per key)."""
+    (each task keeps k rows); with ``k=None`` every row is ranked by
+    :func:`global_rank`."""
     order = [F.col(value).desc() if descending else F.col(value).asc(), F.col(key).asc()]
     if k is None:
-        w = Window.orderBy(*order)
-        return df.withColumn("rank", F.row_number().over(w).cast("int"))
+        return global_rank(df, value, key, descending)
     top = df.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def global_rank(df: DataFrame, value: str, key: str, descending: bool = True, buckets: int = 64) -> DataFrame:
+    """Rank every row by ``value`` (ties by ``key``) without ordering the
+    whole input in one task.
+
+    Approximate quantiles of ``value`` (at most ``buckets - 1`` numbers, the
+    only thing brought to the Spark driver) split the rows into value
+    ranges; equal values always share a range.  Rows are ranked within their
+    range in parallel, and each range's offset is the row count of the
+    ranges before it (one row per range, broadcast).
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    found = df.agg(F.percentile_approx(value, probs, 10000).alias("q")).first()["q"] or []
+    edges = sorted({e for e in found if e is not None})
+    v = F.col(value)
+    vtype = df.schema[value].dataType
+    # The bucket is the number of edges ranked ahead of the value.
+    bucket = F.lit(0)
+    for e in edges:
+        edge = F.lit(e).cast(vtype)
+        bucket = bucket + F.when((v < edge) if descending else (v > edge), 1).otherwise(0)
+    tagged = df.withColumn("_bucket", bucket)
+    order = [v.desc() if descending else v.asc(), F.col(key).asc()]
+    local = tagged.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
+    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    ranked_rows = local.join(F.broadcast(offsets), "_bucket")
+    return ranked_rows.withColumn("rank", (F.col("_offset") + F.col("_local")).cast("int")).drop(
+        "_bucket", "_local", "_offset"
+    )
+
+
 def top_products(clean: DataFrame, k: int = 10) -> DataFrame:
     return ranked(product_sums(clean), k).select(
         "rank", "product", F.col("sales").cast("double").alias("sales")

@@ -94,3 +94,15 @@ def test_layout_join_beyond_broadcast_bound(spark, small):
                 spark.conf.set(k, v)
     assert "BroadcastHashJoin" not in plan
     assert got == expected
+
+
+def test_global_rank_matches_sorted_order(spark):
+    from decimal import Decimal
+
+    # Made-up totals with many ties, a hot value and negatives.
+    rows = [(f"p{i:04d}", Decimal(v)) for i, v in enumerate([0] * 300 + list(range(-50, 400)) + [7] * 80)]
+    df = spark.createDataFrame(rows, "product string, sales decimal(20,2)")
+    for desc in (True, False):
+        got = {r["product"]: r["rank"] for r in M.global_rank(df, "sales", "product", desc, buckets=16).collect()}
+        order = sorted(rows, key=lambda r: ((-r[1]) if desc else r[1], r[0]))
+        assert got == {p: i + 1 for i, (p, _) in enumerate(order)}
