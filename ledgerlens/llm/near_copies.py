@@ -8,8 +8,10 @@ is precise for similar sets and clears most chance meetings without their texts.
 
 What is left is confirmed on full sets, in two steps.  First every document is
 compared with one document of its buckets, so that a group of copies costs one
-comparison for each member, however large it is.  Then only documents that share
-a bucket but not yet a component are compared.
+comparison for each member, however large it is.  Then documents that share a
+bucket but not yet a component are compared: pair by pair between small
+components, while the members of a large one are dealt to blocks, and each
+document that may belong to it is looked up in an index of every block.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from __future__ import annotations
 from math import exp, sqrt
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -32,6 +35,8 @@ BANDS, ROWS = 24, 4
 SKETCH_LONGS = 8
 BROADCAST_IDS = 1_000_000
 SHINGLES_AT_ONCE = 4096
+LARGE_GROUP = 32
+ROWS_PER_BLOCK = 512
 _RANDOM = np.random.default_rng(7)
 _FACTORS = (_RANDOM.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
 _SHIFTS = _RANDOM.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)[:, None]
@@ -150,6 +155,62 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, percent: int = PERCENT) -
     return stored(both.mapInArrow(confirm, "a long, b long"), "confirmed_links")
 
 
+def _match_block(pdf: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Link each probe to one similar member of each other component in the block."""
+    sets = [np.frombuffer(s, dtype=np.uint64) for s in pdf["shingles"]]
+    nodes, probing = pdf["node"].to_numpy(), pdf["probing"].to_numpy(dtype=bool)
+    members, groups = np.flatnonzero(~probing), pdf["component"].to_numpy()
+    sizes = np.array([len(sets[i]) for i in members], dtype=np.int64)
+    values = np.concatenate([sets[i] for i in members]) if len(members) else np.empty(0, dtype=np.uint64)
+    order = np.argsort(values)
+    values, owner = values[order], np.repeat(np.arange(len(members)), sizes)[order]
+    found = []
+    for i in np.flatnonzero(probing) if len(members) else ():
+        low, high = (np.searchsorted(values, sets[i], side=side) for side in ("left", "right"))
+        n = high - low
+        at = np.repeat(high - np.cumsum(n), n) + np.arange(n.sum())
+        common = np.bincount(owner[at], minlength=len(members))
+        alike = np.flatnonzero(100 * common >= percent * (len(sets[i]) + sizes - common))
+        others, first = np.unique(groups[members[alike]], return_index=True)
+        found += [(nodes[i], nodes[members[alike[k]]]) for k, group in zip(first, others, strict=True) if group != groups[i]]
+    return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
+
+
+def links_to_many(placed: DataFrame, crowded: DataFrame, groups: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links to large components and within crowded buckets.
+
+    ``placed`` has ``bucket``, ``node``, ``component`` and its ``size``;
+    ``crowded`` has the buckets with many documents of small components.  Of two
+    large components, the members of the smaller are looked up in the other.
+    """
+    large = placed.where(F.col("size") > LARGE_GROUP).select("bucket", F.col("component").alias("other"), F.col("size").alias("other_size")).distinct()
+    smaller = F.expr("struct(size, component) < struct(other_size, other)")
+    probes = placed.join(large, "bucket").where(smaller).select(F.concat(F.lit("component "), "other").alias("home"), "node", "component").distinct()
+    bucket = F.concat(F.lit("bucket "), "bucket").alias("home")
+    crowd = stored(placed.where(F.col("size") <= LARGE_GROUP).join(crowded, "bucket").select(bucket, "node", "component"), "crowds")
+    probes = stored(probes.unionByName(crowd), "probes")
+    members = groups.select(F.concat(F.lit("component "), "component").alias("home"), "node", "component").unionByName(crowd)
+    members = stored(members.join(probes.select("home").distinct(), "home"), "probed_members")
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("home").agg(F.ceil(F.count("*") / ROWS_PER_BLOCK).alias(name))
+
+    plan = stored(parts(members, "blocks").join(parts(probes, "chunks"), "home"), "lookup_plan")
+
+    def dealt(rows: DataFrame, own: str, own_parts: str, other: str, other_parts: str, probing: bool) -> DataFrame:
+        rows = rows.join(plan, "home").withColumn(own, F.pmod(F.xxhash64("node"), F.col(own_parts)))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_parts) - 1)))
+        return rows.select("home", "block", "chunk", "node", "component", F.lit(probing).alias("probing"))
+
+    rows = dealt(members, "block", "blocks", "chunk", "chunks", False).unionByName(
+        dealt(probes, "chunk", "chunks", "block", "blocks", True)
+    )
+    rows = stored(rows, "looked_up")
+    sets = stored(_full_sets(docs, stored(rows.select(F.col("node").alias("doc_id")).distinct(), "looked_up_ids")), "looked_up_sets")
+    matched = rows.join(sets, "node").groupBy("home", "block", "chunk").applyInPandas(lambda pdf: _match_block(pdf, percent), "a long, b long")
+    return stored(matched, "links_to_many")
+
+
 def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One row for each document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -173,16 +234,25 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     pairs = partner.select(F.col("node").alias("a"), (-F.col("best.centre")).alias("b"))
     plain = sets.select("node", "n_shingles", *sketch)
     pairs = pairs.join(plain.alias("x"), F.col("a") == F.col("x.node")).join(plain.alias("y"), F.col("b") == F.col("y.node"))
-    links = confirmed_links(pairs.where(_could_link("x", "y", percent)), docs, percent)
+    links = confirmed_links(pairs.where(_could_link("x", "y", percent)).select("a", "b"), docs, percent)
 
     groups = connected_components(links)
-    placed = met.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    groups_of = stored(groups.join(sizes, "component"), "sized_groups")
+    placed = met.join(groups_of, "node", "left").withColumns(
+        {"component": F.coalesce("component", "node"), "size": F.coalesce("size", F.lit(1))}
+    )
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = stored(placed.join(mixed.select("bucket"), "bucket"), "mixed_buckets")
+    small = placed.where(F.col("size") <= LARGE_GROUP)
+    crowds = small.groupBy("bucket").agg((F.count("*") > LARGE_GROUP).alias("crowded"))
+    crowds = stored(crowds, "bucket_crowds")
+    small = small.join(crowds.where(~F.col("crowded")), "bucket")
     apart = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component"))
-    rest = placed.alias("x").join(placed.alias("y"), apart & _could_link("x", "y", percent))
+    rest = small.alias("x").join(small.alias("y"), apart & _could_link("x", "y", percent))
     rest = rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    links = links.unionByName(confirmed_links(rest, docs, percent))
+    many = links_to_many(placed, crowds.where("crowded").select("bucket"), groups, docs, percent)
+    links = links.unionByName(confirmed_links(rest, docs, percent)).unionByName(many)
 
     groups = connected_components(links)
     classes = sets.select("set_key", "node").join(groups, "node", "left")
