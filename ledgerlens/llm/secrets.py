@@ -198,6 +198,17 @@ def _windows(texts: list[str], codes_of: WordCodes) -> dict:
     return found
 
 
+def _trusted(codes: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Which windows to learn from.
+
+    A window without finds may still hold a secret that no pattern describes, so
+    it is left out if a token's shape belongs to secrets more often than not.
+    """
+    shape = codes // (CUES + 1)
+    secret = np.bincount(shape[labels > 0], minlength=SHAPES) * 2 > np.bincount(shape.ravel(), minlength=SHAPES)
+    return (labels > 0).any(axis=1) | ~secret[shape].any(axis=1)
+
+
 def train_tagger(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> SecretTagger:
     """Learn from windows of at most ``sample_rows`` documents."""
     chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).distinct()
@@ -211,7 +222,9 @@ def train_tagger(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> SecretTagge
     tagger = SecretTagger()
     if len(rows):
         rows = rows.sort_values("doc_id", kind="stable")
-        tagger.fit(np.stack(rows["codes"]), np.stack(rows["labels"]), rows["level"].to_numpy())
+        codes, labels = np.stack(rows["codes"]), np.stack(rows["labels"])
+        known = _trusted(codes, labels)
+        tagger.fit(codes[known], labels[known], rows["level"].to_numpy()[known])
     return tagger
 
 
