@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -14,9 +16,15 @@ from pyspark.sql.types import StructType
 from ledgerlens.config import run_folder
 
 TEXTS_AT_ONCE = 256
+PACKAGE_FOLDER = str(Path(__file__).resolve().parents[2])
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A stored table.  Python workers started from now on also find this package
+    where the session's own Python found it, for a session in another folder."""
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if PACKAGE_FOLDER not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([PACKAGE_FOLDER, *filter(None, paths)])
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
