@@ -58,6 +58,18 @@ def strip_space(c: Column) -> Column:
     return F.btrim(c, F.lit(_SPACE))
 
 
+def ratio_half_up(numerator: Column, denominator: Column, places: int) -> Column:
+    """The quotient of two decimals of at most six places, rounded half up once.
+
+    Null where the denominator is 0.  Spark's own decimal division rounds the
+    quotient, so rounding that again could lift it twice.
+    """
+    top, bottom = ((F.abs(c) * F.lit(1_000_000)).cast("decimal(38,0)") for c in (numerator, denominator))
+    units = F.call_function("div", top * F.lit(2 * 10**places) + bottom, bottom * F.lit(2)).cast("decimal(20,0)")
+    signed = F.when((numerator < 0) != (denominator < 0), -units).otherwise(units)
+    return F.when(denominator != 0, (signed / F.lit(10**places)).cast(f"decimal(24,{places})"))
+
+
 def null_if_token(c: Column) -> Column:
     """Null when the cell is null or one of :data:`NULL_TOKENS`."""
     return F.when(~c.isin(NULL_TOKENS), c)

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.values import round_half_up
+from ledgerlens.functions.values import ratio_half_up, round_half_up
 from ledgerlens.operators.joins import with_one_row
 from ledgerlens.operators.metrics import ranked, total
 
@@ -212,13 +212,13 @@ def top_product_panel(clean: DataFrame, top_k: int = 10, forecast_k: int = 5) ->
     )
 
 
-def product_month_pivot(clean: DataFrame, top_k: int = 10, forecast_k: int = 5, width: int = 5) -> DataFrame:
-    """Month rows by rank columns sales_1..sales_<width>, zero-filled; a rank
+def product_month_pivot(clean: DataFrame, top_k: int = 10, forecast_k: int = 5) -> DataFrame:
+    """Month rows by a column sales_<rank> for each chosen rank, zero-filled; a rank
     without a product is null throughout.  Pivoting on rank fixes the output
     columns without reading the product names first."""
     sparse, axis = _products(clean)
     panel = _panel_of(sparse, axis, _chosen(sparse, top_k, forecast_k))
-    ranks = list(range(1, width + 1))
+    ranks = list(range(1, min(top_k, forecast_k) + 1))
     wide = panel.groupBy("month_num").pivot("rank", ranks).agg(F.first("sales"))
     out = axis.select("month", "month_num").join(wide, "month_num", "left")
     return out.select(
@@ -253,7 +253,7 @@ def recent_stats(sparse: DataFrame, axis: DataFrame, keys: list[str], last: int
 def product_recent_mean(clean: DataFrame, last: int = RECENT) -> DataFrame:
     sparse, axis = _products(clean)
     stats = recent_stats(sparse, axis, ["product"], last)
-    return stats.select("product", F.round(F.col("recent_sum") / F.col("recent_len"), 2).cast("double").alias("recent_mean"))
+    return stats.select("product", ratio_half_up(F.col("recent_sum"), F.col("recent_len"), 2).cast("double").alias("recent_mean"))
 
 
 def _forecast_values(fits: DataFrame, horizon: int) -> Column:
@@ -298,13 +298,13 @@ def classify(series: DataFrame, up: float = 10.0, down: float = -5.0) -> DataFra
         F.when(empty, F.lit(None))
         .when((sr == 0) & (sf > 0), F.lit(999.0))
         .when(sr == 0, F.lit(0.0))
-        .otherwise(F.round(F.try_divide(num, den), 2).cast("double"))
+        .otherwise(ratio_half_up(num, den, 2).cast("double"))
     )
     return series.select(
         "*",
         trend.alias("trend"),
-        F.when(~empty, F.round(sr / lr, 2).cast("double")).alias("recent_mean"),
-        F.when(~empty, F.round(sf / fl, 2).cast("double")).alias("forecast_mean"),
+        F.when(~empty, ratio_half_up(sr, lr, 2).cast("double")).alias("recent_mean"),
+        F.when(~empty, ratio_half_up(sf, fl, 2).cast("double")).alias("forecast_mean"),
         pct.cast("double").alias("pct_change"),
         F.when(empty, F.lit("insufficient data")).alias("reason"),
     )

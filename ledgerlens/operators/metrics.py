@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.values import money_round
+from ledgerlens.functions.values import money_round, ratio_half_up
 
 
 def total(c: str) -> Column:
@@ -99,7 +99,7 @@ def category_share(clean: DataFrame) -> DataFrame:
     everything = Window.partitionBy()
     whole = F.sum("sales").over(everything)
     negative = F.min("sales").over(everything) < 0
-    share = F.round(F.try_divide(F.col("sales") * 100, whole), 1)
+    share = ratio_half_up(F.col("sales") * 100, whole, 1)
     return cats.select(
         "category",
         F.col("sales").cast("double").alias("sales"),

@@ -67,7 +67,10 @@ def header_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upload_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.upload_validation(T.uploads(spark, tables_dir), T.upload_lines(spark, tables_dir))
+    """Status of every upload; the stored decisions are the record of refusals."""
+    record = f"{run_folder(spark, 'upload_validation')}/decisions"
+    V.upload_validation(T.uploads(spark, tables_dir), T.upload_lines(spark, tables_dir)).write.parquet(record)
+    return spark.read.parquet(record)
 
 
 # --- typed lines and quality ---------------------------------------------------------

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from ledgerlens.config import run_folder
 from ledgerlens.operators.clean import CLEAN_COLUMNS, REPEAT_KEY, drop_repeats, typed_lines, with_calendar
@@ -35,13 +34,6 @@ def clean_sales_load(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return stored
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def merge_new_rows(batch_rows: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Rows of ``batch_rows`` (already free of repeats among themselves)
     that repeat no stored row.  Both sides carry the repeat key ``rk``."""
@@ -70,7 +62,7 @@ def incremental_clean_load(spark: SparkSession, tables_dir: str, state_dir: str
     days_df = uploads.select(F.to_date("uploaded_at").alias("day")).distinct().orderBy("day")
     # One value per calendar day: the batch schedule is small and ordered.
     days = [r["day"] for r in days_df.collect()]
-    done = _read_or_none(spark, f"{state}/done")
+    done = T.read_if_stored(spark, f"{state}/done")
     finished = set() if done is None else {r["day"] for r in done.select("day").collect()}
     for day in days:
         if day in finished:
@@ -78,7 +70,7 @@ def incremental_clean_load(spark: SparkSession, tables_dir: str, state_dir: str
         batch_uploads = uploads.where(F.to_date("uploaded_at") == F.lit(day))
         batch_lines = lines.join(batch_uploads.select("upload_id"), "upload_id", "left_semi")
         rows = keyed_clean(typed_lines(batch_lines, batch_uploads))
-        stored = _read_or_none(spark, f"{state}/rows")
+        stored = T.read_if_stored(spark, f"{state}/rows")
         if stored is not None:
             stored = stored.where(F.col("batch_day") < F.lit(day))
         new = merge_new_rows(rows, stored).withColumn("batch_day", F.lit(day))
@@ -89,7 +81,7 @@ def incremental_clean_load(spark: SparkSession, tables_dir: str, state_dir: str
             .parquet(f"{state}/rows")
         )
         spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(f"{state}/done")
-    stored = _read_or_none(spark, f"{state}/rows")
+    stored = T.read_if_stored(spark, f"{state}/rows")
     if stored is None:
         raise NoCleanRows("no accepted line has a valid order date")
     return stored.select(*CLEAN_COLUMNS)

@@ -71,7 +71,7 @@ def sales_report(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     as parquet to ``<out>/<table>``.  Fails before writing any table when
     there is no clean row.  Returns the summary read back."""
     out = out_dir or run_folder(spark, "sales_report")
-    clean = stage_clean(spark, tables_dir, f"{out}/_staging/clean")
+    clean = stage_clean(spark, tables_dir, run_folder(spark, "report_clean_rows"))
     for name, df in report_tables(clean).items():
         df.write.parquet(f"{out}/{name}")
     return spark.read.parquet(f"{out}/sales_report")
@@ -81,7 +81,7 @@ def report_write_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str |
     """Store every report table as parquet, JSON and CSV, read each back and
     compare: exactly for parquet, as JSON text for the text formats."""
     out = out_dir or run_folder(spark, "report_write_roundtrip")
-    clean = stage_clean(spark, tables_dir, f"{out}/_staging/clean")
+    clean = stage_clean(spark, tables_dir, run_folder(spark, "report_clean_rows"))
     results = []
     for name, df in report_tables(clean).items():
         src = f"{out}/_source/{name}"

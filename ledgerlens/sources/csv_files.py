@@ -1,11 +1,10 @@
 """Read many uploaded CSV files at once, each with its own header row.
 
-Every file is scanned by Spark's CSV reader into positional string fields
-(``multiLine`` so quoted line breaks survive; each file is then read whole by
-one task).  The first record of a file is its header; the others are its
-lines, numbered from 1 in file order.  Fields are fitted to the header's
-width: missing fields are null, extra fields are dropped, empty fields are
-null.
+A file is decoded by the task that reads it, so headers can have any width and
+no list of files passes through the Spark driver.  The first record of a file is
+its header; the others are its lines, numbered from 1 in file order, blank ones
+included.  Fields are fitted to the header's width: missing fields are null,
+extra fields are dropped, empty fields are null.
 
 Encodings are decided per file: a file that is not valid UTF-8 is read as
 ISO-8859-1, and a leading byte-order mark is dropped.
@@ -13,20 +12,26 @@ ISO-8859-1, and a leading byte-order mark is dropped.
 
 from __future__ import annotations
 
+import csv
+import io
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-# Default widest header accepted; a file with a wider header fails loudly.
-DEFAULT_MAX_COLUMNS = 256
 
 LATIN1 = "ISO-8859-1"
+ROWS_AT_ONCE = 10_000
+ROWS_SCHEMA = "path string, line_no int, cells array<string>"
 
-_ID_FROM_NAME = r"([0-9]+)\.[A-Za-z]+$"
+# Code in this module runs inside Python workers; ship it by value so that
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-
-def _schema(width: int) -> StructType:
-    return StructType([StructField(f"_c{i}", StringType(), True) for i in range(width)])
+_ID_FROM_NAME = r"([0-9]+)\.[A-Za-z]+$"
 
 
 def upload_id_of(path: Column) -> Column:
@@ -34,97 +39,52 @@ def upload_id_of(path: Column) -> Column:
     return F.regexp_extract(path, _ID_FROM_NAME, 1).try_cast("bigint")
 
 
-def _read_positional(spark: SparkSession, paths: list[str], encoding: str, width: int) -> DataFrame:
-    """(file, rec, fields) with rec the 0-based record number within the file."""
-    raw = (
-        spark.read.schema(_schema(width))
-        .option("header", "false")
-        .option("multiLine", "true")
-        .option("escape", '"')
-        .option("encoding", encoding)
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-    )
-    # Within one task ids rise in read order, and a multi-line file is never
-    # split, so each file's records get consecutive ids.
-    rec = raw.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.monotonically_increasing_id().alias("mid"),
-        F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("fields"),
-    )
-    first = rec.groupBy("file").agg(F.min("mid").alias("mid0"))
-    return rec.join(first, "file").select(
-        "file", (F.col("mid") - F.col("mid0")).alias("rec"), "fields"
-    )
-
-
-def _fit(raw: DataFrame, width: int) -> DataFrame:
-    bom = "\ufeff"
-    fields = F.transform(
-        F.col("fields"),
-        lambda v, i: F.when(
-            (i == 0) & (F.col("rec") == 0), F.regexp_replace(v, "^" + bom, "")
-        ).otherwise(v),
-    )
-    fields = F.transform(fields, lambda v: F.when(v != "", v))
-    with_f = raw.withColumn("fields", fields)
-    headers = with_f.where(F.col("rec") == 0).select(
-        "file",
-        F.array_max(F.transform("fields", lambda v, i: F.when(v.isNotNull(), i + 1))).alias("width"),
-        F.get(F.col("fields"), width - 1).isNotNull().alias("too_wide"),
-    )
-    lines = with_f.where(F.col("rec") > 0).join(headers, "file")
-    return lines.select(
-        upload_id_of(F.col("file")).alias("upload_id"),
-        F.col("rec").cast("int").alias("line_no"),
-        F.slice("fields", 1, F.coalesce("width", F.lit(0))).alias("cells"),
-        F.col("too_wide"),
-        F.col("file"),
-    )
-
-
-def utf8_validity(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """(file, valid_utf8) per file, from a line scan of the raw bytes."""
-    text = spark.read.text(paths)
-    return text.groupBy(F.col("_metadata.file_path").alias("file")).agg(
-        F.bool_and(F.is_valid_utf8("value")).alias("valid_utf8")
-    )
-
-
-def read_csv_uploads(
-    spark: SparkSession,
-    paths: list[str] | str,
-    detect_encoding: bool = False,
-    max_columns: int = DEFAULT_MAX_COLUMNS,
-) -> DataFrame:
+def decode_csv(data: bytes, detect_encoding: bool = False) -> Iterator[tuple[int, list[str | None]]]:
+    """(line number, fields) of each record; the header is line 0."""
+    try:
+        text = data.decode("utf-8-sig")
+    except UnicodeDecodeError:
+        text = data.decode(LATIN1) if detect_encoding else data.decode("utf-8-sig", errors="replace")
+    csv.field_size_limit(sys.maxsize)
+    return enumerate(csv.reader(io.StringIO(text, newline="")))
+
+
+def fitted(records: Iterable[tuple[int, list[str | None]]]) -> Iterator[tuple[int, list[str | None]]]:
+    """The header as it is, and each line cut or filled up to its width."""
+    width = None
+    for line_no, cells in records:
+        if line_no == 0:
+            width = len(cells)
+            yield line_no, cells
+        elif width is not None:
+            yield line_no, [c or None for c in cells[:width]] + [None] * (width - len(cells))
+
+
+def decoded_rows(files: DataFrame, decode: Callable[[str, bytes], Iterable[tuple[int, list[str | None]]]]) -> DataFrame:
+    """(path, line_no, cells) of files with ``path`` and ``content``."""
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"], strict=True):
+                rows = fitted(decode(path, bytes(content)))
+                while part := list(islice(rows, ROWS_AT_ONCE)):
+                    yield pd.DataFrame({"path": path, "line_no": [n for n, _ in part], "cells": [c for _, c in part]})
+
+    return files.select("path", "content").mapInPandas(read, ROWS_SCHEMA)
+
+
+def binary_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    return spark.read.format("binaryFile").load([paths] if isinstance(paths, str) else list(paths))
+
+
+def upload_lines_of(rows: DataFrame) -> DataFrame:
+    return rows.where("line_no > 0").select(upload_id_of(F.col("path")).alias("upload_id"), "line_no", "cells")
+
+
+def read_csv_uploads(spark: SparkSession, paths: list[str] | str, detect_encoding: bool = False) -> DataFrame:
     """Read CSV uploads into ``(upload_id, line_no, cells)``.
 
-    ``paths`` is a folder, a glob or a list of files named ``<id>.csv``.
-    With ``detect_encoding`` files failing UTF-8 validation are read as
-    ISO-8859-1.  Raises when a header is wider than ``max_columns``.
+    ``paths`` is a folder, a glob or a list of files named ``<id>.csv``.  With
+    ``detect_encoding`` files that aren't valid UTF-8 are read as ISO-8859-1.
     """
-    path_list = [paths] if isinstance(paths, str) else list(paths)
-    groups: list[tuple[list[str], str]] = []
-    if detect_encoding:
-        validity = utf8_validity(spark, path_list)
-        # One row per file: the file names go to the Spark driver, as any file
-        # listing does, and decide which reader handles each file.
-        flags = validity.collect()
-        utf8 = [r["file"] for r in flags if r["valid_utf8"]]
-        latin = [r["file"] for r in flags if not r["valid_utf8"]]
-        groups = [(g, enc) for g, enc in ((utf8, "UTF-8"), (latin, LATIN1)) if g]
-    else:
-        groups = [(path_list, "UTF-8")]
-    out = None
-    for group, enc in groups:
-        part = _fit(_read_positional(spark, group, enc, max_columns), max_columns)
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        return spark.createDataFrame([], "upload_id bigint, line_no int, cells array<string>")
-    return out.select(
-        "upload_id",
-        "line_no",
-        F.when(~F.col("too_wide"), F.col("cells"))
-        .otherwise(F.raise_error(F.concat(F.lit("header wider than the column limit in "), F.col("file"))))
-        .alias("cells"),
-    )
+    return upload_lines_of(decoded_rows(binary_files(spark, paths), lambda _, data: decode_csv(data, detect_encoding)))

@@ -1,13 +1,13 @@
 """Read many Excel workbooks (``.xlsx``) in parallel, first sheet only.
 
 Spark has no Excel source.  An ``.xlsx`` file is a zip of XML parts, so each
-workbook is loaded as one binary row and decoded inside ``mapInPandas`` with
-the standard library: one workbook per task slot, rows streamed out as
-``(path, row_no, cells)``.  A workbook holds at most 1,048,576 rows by the
+workbook is loaded as one binary row and decoded once, inside ``mapInPandas``,
+with the standard library.  A workbook holds at most 1,048,576 rows by the
 format's own limit, which bounds the memory of one decode.
 
 Decoding covers shared and inline strings, sparse cells, and date-styled
-serial numbers (1900 and 1904 systems), which come out as 'yyyy-MM-dd'.
+serial numbers (1900 and 1904 systems), which come out as 'yyyy-MM-dd',
+followed by the time of day where the cell has one.
 Binary ``.xls`` workbooks are not decoded.
 """
 
@@ -17,12 +17,10 @@ from collections.abc import Iterator
 
 import sys
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-ROWS_SCHEMA = "path string, row_no int, cells array<string>"
+from ledgerlens.sources.csv_files import binary_files, decoded_rows, upload_lines_of
 
 # Code in this module runs inside Python workers; ship it by value so that
 # executors need no installed copy of the package.
@@ -116,7 +114,9 @@ def decode_xlsx(content: bytes) -> list[tuple[int, list[str | None]]]:
                     val = "TRUE" if v.text == "1" else "FALSE"
                 elif int(c.get("s") or 0) in date_styles:
                     num = float(v.text)
-                    val = (epoch + datetime.timedelta(days=int(num))).isoformat()
+                    day = epoch + datetime.timedelta(days=int(num))
+                    seconds = round(num % 1 * 86_400)
+                    val = f"{day.isoformat()} {datetime.timedelta(seconds=seconds)!s:0>8}" if 0 < seconds < 86_400 else day.isoformat()
                 else:
                     num = float(v.text)
                     val = str(int(num)) if num.is_integer() and "e" not in v.text.lower() and "." not in v.text else v.text
@@ -127,36 +127,13 @@ def decode_xlsx(content: bytes) -> list[tuple[int, list[str | None]]]:
     return rows
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out_path, out_row, out_cells = [], [], []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            for r_no, cells in decode_xlsx(bytes(content)):
-                out_path.append(path)
-                out_row.append(r_no)
-                out_cells.append(cells)
-        yield pd.DataFrame({"path": out_path, "row_no": out_row, "cells": out_cells})
-
-
-def read_xlsx_rows(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """(path, row_no, cells) of the first sheet of every workbook."""
-    path_list = [paths] if isinstance(paths, str) else list(paths)
-    files = spark.read.format("binaryFile").load(path_list).select("path", "content")
-    return files.mapInPandas(_decode_batches, ROWS_SCHEMA)
+def numbered_lines(data: bytes) -> Iterator[tuple[int, list[str | None]]]:
+    """(line number, cells) of the first sheet; sheet row 1 is the header, line 0."""
+    return ((row_no - 1, cells) for row_no, cells in decode_xlsx(data))
 
 
 def read_xlsx_uploads(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Workbooks named ``<id>.xlsx`` into ``(upload_id, line_no, cells)``:
     row 1 is the header, later rows are lines fitted to the header's width,
     empty cells null."""
-    rows = read_xlsx_rows(spark, paths)
-    headers = rows.where(F.col("row_no") == 1).select("path", F.size("cells").alias("width"))
-    lines = rows.where(F.col("row_no") > 1).join(headers, "path")
-    fitted = F.transform(
-        F.sequence(F.lit(0), F.col("width") - 1), lambda i: F.get(F.col("cells"), i)
-    )
-    return lines.select(
-        F.regexp_extract("path", r"([0-9]+)\.[A-Za-z]+$", 1).try_cast("bigint").alias("upload_id"),
-        (F.col("row_no") - 1).cast("int").alias("line_no"),
-        F.transform(F.when(F.col("width") > 0, fitted).otherwise(F.array().cast("array<string>")), lambda v: F.when(v != "", v)).alias("cells"),
-    )
+    return upload_lines_of(decoded_rows(binary_files(spark, paths), lambda _, data: numbered_lines(data)))

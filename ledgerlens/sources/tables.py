@@ -7,6 +7,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = ("uploads", "upload_lines", "accounts", "signups")
@@ -21,6 +22,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was ever written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or one without files
+            raise
+        return None
+
+
 def uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "uploads")
 

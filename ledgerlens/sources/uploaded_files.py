@@ -1,53 +1,70 @@
-"""Read a folder of uploads in mixed formats, choosing the reader by the
+"""Read a folder of uploads in mixed formats, choosing the decoder by the
 file's extension (any case): ``csv`` and ``xlsx`` are read, ``xls`` needs a
 binary-workbook decoder that is not bundled, anything else is refused.
-
-Output: one row per line read, ``(upload_id, file, format, status, line_no,
-cells)`` with status 'read', plus one row per file not read with its status
-('unsupported_format' or 'refused_extension') and null line fields.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterable
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.sources.csv_files import read_csv_uploads, upload_id_of
-from ledgerlens.sources.excel_files import read_xlsx_uploads
+from ledgerlens.sources.csv_files import binary_files, decode_csv, decoded_rows, upload_id_of, upload_lines_of
+from ledgerlens.sources.excel_files import numbered_lines
+
+READABLE = ("csv", "xlsx")
+
+# Ship the decoders by value, as the modules that they come from do.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _with_format(df: DataFrame) -> DataFrame:
+    return df.withColumn("format", F.lower(F.regexp_extract("path", r"\.([^./]+)$", 1)))
 
-READERS = {"csv": "csv", "xlsx": "xlsx"}
 
+def _rows(spark: SparkSession, folder: str, detect_encoding: bool) -> DataFrame:
+    def decode(path: str, data: bytes) -> Iterable[tuple[int, list[str | None]]]:
+        return decode_csv(data, detect_encoding) if path.lower().endswith(".csv") else numbered_lines(data)
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(path, ext) of every file in ``folder``; contents are not read."""
-    files = spark.read.format("binaryFile").load(folder).select("path")
-    return files.withColumn("ext", F.lower(F.regexp_extract("path", r"\.([^./]+)$", 1)))
+    files = _with_format(binary_files(spark, folder))
+    return decoded_rows(files.where(F.col("format").isin(*READABLE)), decode)
 
 
 def read_upload_folder(spark: SparkSession, folder: str, detect_encoding: bool = True) -> DataFrame:
-    files = list_files(spark, folder)
-    # The file listing (names only) goes to the Spark driver to pick the readers.
-    listing = files.collect()
-    by_fmt: dict[str, list[str]] = {}
-    for r in listing:
-        by_fmt.setdefault(r["ext"], []).append(r["path"])
-    parts = []
-    if by_fmt.get("csv"):
-        parts.append(
-            read_csv_uploads(spark, by_fmt["csv"], detect_encoding=detect_encoding)
-            .withColumn("format", F.lit("csv"))
-        )
-    if by_fmt.get("xlsx"):
-        parts.append(read_xlsx_uploads(spark, by_fmt["xlsx"]).withColumn("format", F.lit("xlsx")))
-    out = None
-    for p in parts:
-        p = p.select("upload_id", "format", F.lit("read").alias("status"), "line_no", "cells")
-        out = p if out is None else out.unionByName(p)
-    refused = files.where(~F.col("ext").isin(list(READERS))).select(
+    """``(upload_id, format, status, line_no, cells)``: a row with status 'read'
+    for each line, and one row for each file not read, with its status
+    ('unsupported_format' or 'refused_extension') and null line fields."""
+    lines = _with_format(_rows(spark, folder, detect_encoding).where("line_no > 0"))
+    read = lines.select(upload_id_of(F.col("path")).alias("upload_id"), "format", F.lit("read").alias("status"), "line_no", "cells")
+    files = _with_format(binary_files(spark, folder).select("path"))
+    refused = files.where(~F.col("format").isin(*READABLE)).select(
         upload_id_of(F.col("path")).alias("upload_id"),
-        F.col("ext").alias("format"),
-        F.when(F.col("ext") == "xls", "unsupported_format").otherwise("refused_extension").alias("status"),
+        "format",
+        F.when(F.col("format") == "xls", "unsupported_format").otherwise("refused_extension").alias("status"),
         F.lit(None).cast("int").alias("line_no"),
         F.lit(None).cast("array<string>").alias("cells"),
     )
-    return refused if out is None else out.unionByName(refused)
+    return read.unionByName(refused)
+
+
+def uploads_from_folder(spark: SparkSession, folder: str, detect_encoding: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The tables ``uploads`` and ``upload_lines`` of a folder of files.
+
+    ``clean_sales(lines, uploads)`` and every report on it then work on the
+    files.  A file's id is its base name, its upload time that of its last change; the
+    account is unknown.
+    """
+    rows = _rows(spark, folder, detect_encoding)
+    files = binary_files(spark, folder).select("path", F.col("modificationTime").alias("uploaded_at"))
+    headers = rows.where("line_no = 0").select("path", F.col("cells").alias("header"))
+    uploads = headers.join(files, "path").select(
+        upload_id_of(F.col("path")).alias("upload_id"),
+        F.lit(None).cast("bigint").alias("account_id"),
+        F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
+        "uploaded_at",
+        F.transform("header", lambda h: F.coalesce(h, F.lit(""))).alias("header"),
+    )
+    return uploads, upload_lines_of(rows)

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from ledgerlens.config import run_folder
 from ledgerlens.operators.clean import CLEAN_COLUMNS, REPEAT_KEY, dated, typed_lines, with_calendar
@@ -83,15 +82,8 @@ def _write_version(df: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def stored_clean(spark: SparkSession, state: str) -> DataFrame:
-    rows = _read_or_none(spark, f"{state}/rows")
+    rows = T.read_if_stored(spark, f"{state}/rows")
     if rows is None:
         return spark.createDataFrame(
             [],
@@ -102,7 +94,7 @@ def stored_clean(spark: SparkSession, state: str) -> DataFrame:
 
 
 def latest_totals(spark: SparkSession, state: str) -> DataFrame:
-    totals = _read_or_none(spark, f"{state}/totals")
+    totals = T.read_if_stored(spark, f"{state}/totals")
     if totals is None:
         return spark.createDataFrame([], "month string, sales double")
     last = totals.agg(F.max("batch_id")).first()[0]

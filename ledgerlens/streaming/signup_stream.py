@@ -11,9 +11,10 @@ table once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from ledgerlens.config import run_folder
 from ledgerlens.operators.accounts import admission_decisions
@@ -34,9 +35,8 @@ def admit_batch(batch: DataFrame, batch_id: int, accounts: DataFrame, state: str
 
 
 def latest_decisions(spark: SparkSession, state: str) -> DataFrame:
-    try:
-        d = spark.read.parquet(f"{state}/decisions")
-    except AnalysisException:
+    d = T.read_if_stored(spark, f"{state}/decisions")
+    if d is None:
         return spark.createDataFrame([], "request_id bigint, decision string")
     last = d.agg(F.max("batch_id")).first()[0]
     return d.where(F.col("batch_id") == last).select("request_id", "decision")
@@ -55,5 +55,6 @@ def streaming_signup_admission(spark: SparkSession, tables_dir: str, state_dir:
     )
     query.awaitTermination()
     seen = spark.read.parquet(f"{state}/posts").drop("batch_id")
-    # The stream has drained: append the admitted posts to the accounts once.
-    return admit_signups(seen, accounts, f"{state}/admitted")
+    # The stream has drained.  Each run writes the account table anew from all
+    # posts seen and the accounts before the stream, so a restart admits none twice.
+    return admit_signups(seen, accounts, f"{state}/admitted/{uuid.uuid4().hex}")

@@ -7,7 +7,9 @@ import zipfile
 
 from ledgerlens.sources.csv_files import read_csv_uploads
 from ledgerlens.sources.excel_files import decode_xlsx, read_xlsx_uploads
-from ledgerlens.sources.uploaded_files import read_upload_folder
+from ledgerlens.operators.clean import clean_sales
+from ledgerlens.operators.forecast import product_trends
+from ledgerlens.sources.uploaded_files import read_upload_folder, uploads_from_folder
 
 
 def _folder():
@@ -68,3 +70,41 @@ def test_mixed_folder_refuses_other_extensions(spark):
         f.write("A,B\n1,2\n")
     got = {(r["upload_id"], r["status"]) for r in read_upload_folder(spark, d).collect()}
     assert got == {(1, "read"), (2, "refused_extension")}
+
+
+def test_csv_of_any_width_with_blank_headers_and_lines(spark):
+    d = _folder()
+    headers = {1: ["A", "B", ""], 2: ["h"] * 255 + ["", *["h"] * 44], 3: ["w"] * 256, 4: ["only"]}
+    for i, header in headers.items():
+        with open(os.path.join(d, f"{i}.csv"), "w") as f:
+            f.write(",".join(header) + "\n\n" + ",".join(str(n) for n in range(len(header))) + "\n")
+    got = {(r["upload_id"], r["line_no"]): list(r["cells"]) for r in read_csv_uploads(spark, d).collect()}
+    for i, header in headers.items():
+        assert got[i, 1] == [None] * len(header)
+        assert got[i, 2] == [str(n) for n in range(len(header))]
+    assert len(got) == 8
+
+
+def test_folder_of_files_yields_trends(spark):
+    d = _folder()
+    names = ["Order Date", "Region", "Category", "Product", "Sales", "Profit", "Discount", "Order ID", "Customer Name"]
+    with open(os.path.join(d, "1.csv"), "w") as f:
+        f.write(",".join(names) + "\n")
+        for month in range(1, 7):
+            f.write(f"2023-{month:02d}-05,East,Tools,Saw,{month * 100},1,0,S{month},Ann\n")
+    cells = [*names, "2023-07-01", "East", "Tools", "Saw", "700", "1", "0", "S7", "Ann"]
+    letters = "ABCDEFGHI"
+    rows = "".join(
+        f'<row r="{r + 1}">' + "".join(f'<c r="{c}{r + 1}" t="inlineStr"><is><t>{cells[9 * r + k]}</t></is></c>' for k, c in enumerate(letters)) + "</row>"
+        for r in range(2)
+    )
+    with open(os.path.join(d, "2.xlsx"), "wb") as f:
+        f.write(_xlsx(rows))
+    uploads, lines = uploads_from_folder(spark, d)
+    trends = product_trends(clean_sales(lines, uploads)).collect()
+    assert [(r["product"], r["trend"]) for r in trends] == [("Saw", "increasing")]
+
+
+def test_xlsx_keeps_the_time_of_day():
+    head = '<row r="1"><c r="A1" t="s"><v>0</v></c></row>'
+    assert decode_xlsx(_xlsx(head + '<row r="2"><c r="A2" s="1"><v>45000.25</v></c></row>'))[1] == (2, ["2023-03-15 06:00:00"])
