@@ -139,7 +139,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, may_learn: Column | None
         return id_and_text(docs).select("doc_id", F.lit(float(1 in seen)).alias("score"))
     lexicon = learn_lexicon(sample)
     training = dense_features(sample, lexicon).join(F.broadcast(sample.select("doc_id", "label")), "doc_id")
-    training = stored(training.withColumn("features", array_to_vector("features")).coalesce(1), "toxicity_training")
+    training = stored(training.withColumn("features", array_to_vector("features")).repartition(1), "toxicity_training")
     is_fitted = id_remainder(16) < 11
     trees = GBTClassifier(labelCol="label", maxIter=TREES, maxDepth=3, seed=1).fit(training.where(is_fitted))
     chance = vector_to_array("probability")[1]
