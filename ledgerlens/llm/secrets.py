@@ -7,9 +7,9 @@ of every text as outside, begin or inside of a secret.  It so finds values that
 no pattern describes.  Features are a token's shape, the words before and after
 it, and how much of the text looks like values.
 
-Most tokens are plain words whose outside score exceeds the others by more than
-any transition could give back.  They are outside on every best path, so that
-Viterbi decoding only has to visit the short runs between them.
+A secret has at least one token whose score, with what transitions can add, beats
+outside.  Viterbi decoding visits only such tokens and two on either side; all
+others, most of them plain words, are outside.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ _TOKEN = re.compile(r"""[^\s"'`,;:=()<>\[\]{}|]+""")
 SHAPES, CUES, FILE_LEVELS = 7 * 4 * 4 * 2 * 2 * 4, 1024, 8
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 NO_CUE = -1
+REACH = 2
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int, int]]:
@@ -145,9 +146,11 @@ class SecretTagger:
         if not len(codes):
             return labels
         scores = self.scores(codes, level)
-        around = self.step[:, :, None] + self.step[None]  # from, through, to
-        most = max((around - around[:, :1]).max(), (self.step - self.step[:1]).max(), (self.step - self.step[:, :1]).max(), 0)
-        unsure = np.flatnonzero(scores[:, 1:].max(axis=1) + most >= scores[:, 0])
+        gain = self.step - self.step[OUTSIDE, OUTSIDE]
+        most = max(gain[1:, 1:].max(), (gain[OUTSIDE, 1:] + gain[1:, OUTSIDE]).max(), 0)
+        likely = scores[:, 1:].max(axis=1) + most >= scores[:, 0]
+        near = np.convolve(likely, np.ones(2 * REACH + 1))[REACH:-REACH] > 0 if likely.any() else likely
+        unsure = np.flatnonzero(near[: len(codes)])
         for run in np.split(unsure, np.flatnonzero(np.diff(unsure) > 1) + 1):
             if len(run):
                 labels[run] = self._viterbi(scores[run], run[0] > 0, run[-1] < len(codes) - 1)
