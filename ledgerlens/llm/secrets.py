@@ -35,6 +35,7 @@ LEAST_ASSIGNED, LEAST_ACCESS = 6, 20
 
 SAMPLE_ROWS = 20_000
 WINDOWS_PER_TEXT = 4
+PLAIN_WINDOWS = 2_000  # windows without finds to learn from
 WINDOW = 15
 _TOKEN = re.compile(r"""[^\s"'`,;:=()<>\[\]{}|]+""")
 SHAPES, CUES, FILE_LEVELS = 7 * 4 * 4 * 2 * 2 * 4, 1024, 8
@@ -209,7 +210,9 @@ def _trusted(codes: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """
     shape = codes // (CUES + 1)
     secret = np.bincount(shape[labels > 0], minlength=SHAPES) * 2 > np.bincount(shape.ravel(), minlength=SHAPES)
-    return (labels > 0).any(axis=1) | ~secret[shape].any(axis=1)
+    finds = (labels > 0).any(axis=1)
+    plain = ~finds & ~secret[shape].any(axis=1)
+    return finds | plain & (np.cumsum(plain) <= PLAIN_WINDOWS)
 
 
 def train_tagger(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> SecretTagger:
