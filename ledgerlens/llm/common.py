@@ -16,9 +16,22 @@ from pyspark.sql.types import StructType
 from ledgerlens.config import run_folder
 
 TEXTS_AT_ONCE = 256
+# Long texts make large batches: Spark's own bounds (10,000 rows or 64 MB) cost an
+# executor hundreds of megabytes, in the JVM and in Python, without being faster.
+BATCH_BOUNDS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 PACKAGE_FOLDER = str(Path(__file__).resolve().parents[2])
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Keep batches sent to Python small, unless the session has its own bounds."""
+    for key, value in BATCH_BOUNDS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A stored table.  Python workers started from now on also find this package
     where the session's own Python found it, for a session in another folder."""
@@ -52,6 +65,7 @@ def map_texts(df: DataFrame, each: Callable[[list[str]], dict[str, Any]], schema
     All columns but ``text`` are passed on.  If the result has ``rows``, it holds
     the place of the text that each new row belongs to; else each text has one.
     """
+    bound_batches(df.sparkSession)
     keep = [c for c in df.columns if c != "text"]
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != "text")
     new = to_arrow_schema(StructType.fromDDL(schema))
