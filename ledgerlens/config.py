@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session key that bounds the row count of a side joined by broadcast.  An
 # upload layout row (positions plus the extra headers) takes roughly 150-300
@@ -46,6 +46,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{root}/ledgerlens/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new run folder and read it back.
+
+    Several branches can then start from it without computing it again, a lost
+    executor replays less, and a join sees a plain table that it can split.
+    """
+    path = f"{run_folder(df.sparkSession, job)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for Python-side file access in local mode."""
     if path.startswith("file://"):

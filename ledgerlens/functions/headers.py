@@ -51,12 +51,3 @@ def normalize_header(c: Column) -> Column:
     spelled = F.regexp_replace(lowered, "%", " percent ")
     collapsed = F.regexp_replace(spelled, "[^a-z0-9]+", " ")
     return F.trim(collapsed)
-
-
-def normalize_header_py(text: str) -> str:
-    """Plain-Python twin of :func:`normalize_header`, for small driver-side
-    checks such as file headers read by the Excel decoder tests."""
-    import re
-
-    s = text.lower().replace("%", " percent ")
-    return re.sub("[^a-z0-9]+", " ", s).strip()

@@ -112,9 +112,9 @@ def parse_order_date(c: Column) -> Column:
     return parse_trimmed_order_date(strip_space(c))
 
 
-def parse_trimmed_order_date(s: Column) -> Column:
+def parse_trimmed_order_date(s: Column, day_first: Column | None = None) -> Column:
     """:func:`parse_order_date` of text already stripped of surrounding
-    space."""
+    space.  Where ``day_first`` is true, slash dates read 'd/M/yyyy'."""
     has_time = F.length(s) > 10
     iso = _make_ts(
         _int(F.substring(s, 1, 4)),
@@ -126,10 +126,14 @@ def parse_trimmed_order_date(s: Column) -> Column:
     )
     date_part = F.substring_index(s, " ", 1)
     time_part = F.when(F.instr(s, " ") > 0, F.substring_index(s, " ", -1))
+    month = _int(F.substring_index(date_part, "/", 1))
+    day = _int(F.substring_index(F.substring_index(date_part, "/", 2), "/", -1))
+    if day_first is not None:
+        month, day = F.when(day_first, day).otherwise(month), F.when(day_first, month).otherwise(day)
     us = _make_ts(
         _int(F.substring_index(date_part, "/", -1)),
-        _int(F.substring_index(date_part, "/", 1)),
-        _int(F.substring_index(F.substring_index(date_part, "/", 2), "/", -1)),
+        month,
+        day,
         F.coalesce(_int(F.substring(time_part, 1, 2)), F.lit(0)),
         F.coalesce(_int(F.substring(time_part, 4, 2)), F.lit(0)),
         F.coalesce(_int(F.substring(time_part, 7, 2)), F.lit(0)),

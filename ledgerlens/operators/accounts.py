@@ -38,12 +38,11 @@ def _with_reasons(signups: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     taken_emails = accounts.select(email_key(F.col("email")).alias("ekey")).distinct().withColumn("e_taken", F.lit(True))
     taken_mobiles = accounts.select("mobile").distinct().withColumn("m_taken", F.lit(True))
-    j = checked.join(taken_emails, "ekey", "left").join(taken_mobiles, "mobile", "left")
-    reason = (
-        F.when(F.col("format_reason").isNotNull(), F.col("format_reason"))
-        .when(F.col("e_taken"), "email_taken")
-        .when(F.col("m_taken"), "mobile_taken")
-    )
+    # Junk contacts repeat often, so posts that fail the format check stay out of the joins.
+    malformed = checked.where(F.col("format_reason").isNotNull()).select("request_id", F.col("format_reason").alias("reason"))
+    valid = checked.where(F.col("format_reason").isNull())
+    j = valid.join(taken_emails, "ekey", "left").join(taken_mobiles, "mobile", "left")
+    reason = F.when(F.col("e_taken"), "email_taken").when(F.col("m_taken"), "mobile_taken")
     staged = j.withColumn("reason", reason)
     order = F.struct("submitted_at", "request_id")
     cands = staged.where(F.col("reason").isNull())
@@ -53,7 +52,7 @@ def _with_reasons(signups: DataFrame, accounts: DataFrame) -> DataFrame:
     earliest = (F.col("first_e") == order) & (F.col("first_m") == order)
     decided = c.select("request_id", F.when(~earliest, F.lit("duplicate_in_batch")).alias("reason"))
     refused = staged.where(F.col("reason").isNotNull()).select("request_id", "reason")
-    return refused.unionByName(decided)
+    return malformed.unionByName(refused).unionByName(decided)
 
 
 def admit_unique(signups: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -53,6 +53,9 @@ CLEAN_COLUMNS = [
     "month",
 ]
 
+# Optional column of the uploads: true where slash dates read 'd/M/yyyy'.
+DAY_FIRST = "day_first"
+
 _POSITIONS = [f"pos_{column_name(r)}" for r in REQUIRED] + ["pos_product"]
 
 
@@ -61,13 +64,13 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["upload_id", "line_no"])
 
 
-def loadable_layouts(uploads: DataFrame) -> DataFrame:
+def loadable_layouts(uploads: DataFrame, product_name: str | None = None) -> DataFrame:
     """Layouts of uploads whose extension and header pass the file-level
     checks; only these are read line by line."""
     return (
-        with_layout(uploads)
+        with_layout(uploads, product_name)
         .where(F.col("header_status") == "ok")
-        .select("upload_id", "account_id", *_POSITIONS, "extras")
+        .select("upload_id", "account_id", *_POSITIONS, "extras", *[c for c in [DAY_FIRST] if c in uploads.columns])
     )
 
 
@@ -75,19 +78,22 @@ def _cell(pos: Column) -> Column:
     return null_if_token(F.get(F.col("cells"), pos - 1))
 
 
-def typed_lines(lines: DataFrame, uploads: DataFrame) -> DataFrame:
+def typed_lines(lines: DataFrame, uploads: DataFrame, product_name: str | None = None) -> DataFrame:
     """Resolve and type the cells of every line of a loadable upload.
 
     Keeps ``upload_id``, ``account_id`` and ``line_no``; adds the raw texts
     (``*_text``) next to the parsed values, the canonical text columns, and
     ``extras``: the non-null cells of the other headers as sorted
     ``(name, value)`` structs, matched across uploads by normalised header.
+    ``product_name`` names the product column (see ``with_layout``); uploads may
+    have a column ``day_first`` (see :func:`with_date_order`).
 
     Built in three projections (cells, trimmed text, parsed values) so that
     each cell is picked and token-checked once, however many parsing steps
     read it.
     """
-    joined = join_small(spread(lines), loadable_layouts(uploads), "upload_id")
+    joined = join_small(spread(lines), loadable_layouts(uploads, product_name), "upload_id")
+    order = [c for c in [DAY_FIRST] if c in uploads.columns]
     extras = F.filter(
         F.transform(F.col("extras"), lambda e: F.struct(e["name"].alias("name"), _cell(e["pos"]).alias("value"))),
         lambda e: e["value"].isNotNull(),
@@ -100,6 +106,7 @@ def typed_lines(lines: DataFrame, uploads: DataFrame) -> DataFrame:
         *[_cell(F.col(f"pos_{c}")).alias(c) for c in TEXT_COLUMNS],
         *[_cell(F.col(f"pos_{m}")).alias(f"{m}_text") for m in MEASURES],
         extras.alias("extras"),
+        *order,
     )
     trimmed = cells.select(
         "*",
@@ -111,13 +118,25 @@ def typed_lines(lines: DataFrame, uploads: DataFrame) -> DataFrame:
         "account_id",
         "line_no",
         "order_date_text",
-        parse_trimmed_order_date(F.col("_date")).alias("order_date"),
+        parse_trimmed_order_date(F.col("_date"), F.col(DAY_FIRST) if order else None).alias("order_date"),
         *TEXT_COLUMNS,
         *[x for m in MEASURES for x in (F.col(f"{m}_text"), parse_trimmed_money(F.col(f"_{m}")).alias(m))],
         "extras",
     )
 
 
+def with_date_order(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``day_first`` to the uploads: true where more of the distinct lines
+    have an order date that is valid only as 'd/M/yyyy' than only as 'M/d/yyyy'."""
+    texts = typed_lines(distinct_lines(lines), uploads.drop(DAY_FIRST)).select("upload_id", strip_space(F.col("order_date_text")).alias("date"))
+    as_month_first = parse_trimmed_order_date(F.col("date")).isNotNull()
+    as_day_first = parse_trimmed_order_date(F.col("date"), F.lit(True)).isNotNull()
+    votes = F.count_if(as_day_first & ~as_month_first) > F.count_if(as_month_first & ~as_day_first)
+    orders = texts.groupBy("upload_id").agg(votes.alias(DAY_FIRST))
+    known = uploads.drop(DAY_FIRST).join(orders, "upload_id", "left")
+    return known.withColumn(DAY_FIRST, F.coalesce(DAY_FIRST, F.lit(False)))
+
+
 def dated(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("order_date").isNotNull())
 

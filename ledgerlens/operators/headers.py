@@ -30,7 +30,7 @@ def _resolved_position(norm: Column, required: str) -> Column:
     return F.coalesce(F.when(own > 0, own.cast("int")), alias)
 
 
-def with_layout(uploads: DataFrame) -> DataFrame:
+def with_layout(uploads: DataFrame, product_name: str | None = None) -> DataFrame:
     """Add the resolved layout of each upload's header.
 
     Columns added: ``normalized`` (array), ``pos_<column>`` for the eight
@@ -39,12 +39,16 @@ def with_layout(uploads: DataFrame) -> DataFrame:
     ``missing`` (unresolved required columns in canonical order),
     ``collision`` (two headers normalise alike), ``bad_extension`` and
     ``header_status`` (the first failing check of the header, else 'ok').
+    With ``product_name``, a header that normalises to it is the product column,
+    wherever it stands; without such a header the leftmost product header is.
     Built in two projections: normalise once, then derive everything else.
     """
     df = uploads.select("*", _normalized().alias("normalized"))
     norm = F.col("normalized")
     pos = {r: _resolved_position(norm, r) for r in REQUIRED}
     product = _first_position(norm, lambda x: x.contains(PRODUCT_MARK))
+    if product_name:
+        product = F.coalesce(_first_position(norm, lambda x: x == product_name), product)
     df = df.select(
         "*",
         *[pos[r].alias(f"pos_{column_name(r)}") for r in REQUIRED],

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.config import stored
 from ledgerlens.functions.values import is_missing
 from ledgerlens.operators.clean import REPEAT_KEY, dated, distinct_lines, typed_lines
 from ledgerlens.operators.headers import with_layout
@@ -56,14 +57,15 @@ def duplicate_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     (by upload_id, then line_no), with the line it repeats.
 
     The first line of each group is found with a min aggregate (map-side
-    combined); lines are matched back to it by the full repeat key, which a
-    skew-aware join splits when one group holds a large share of the rows.
+    combined).  Groups of several lines are stored, and lines are matched back to
+    them by the full repeat key: a join of two plain tables, which adaptive
+    execution splits when one group holds a large share of the rows.
     """
     typed = dated(typed_lines(distinct_lines(lines), uploads))
     key = F.struct(*REPEAT_KEY).alias("k")
     keyed = typed.select("upload_id", "line_no", key)
-    firsts = keyed.groupBy("k").agg(F.min(F.struct("upload_id", "line_no")).alias("kept"))
-    j = keyed.join(firsts, "k")
+    firsts = keyed.groupBy("k").agg(F.min(F.struct("upload_id", "line_no")).alias("kept"), F.count(F.lit(1)).alias("n"))
+    j = keyed.join(stored(firsts.where("n > 1").drop("n"), "repeated_lines"), "k")
     return j.where(
         (F.col("upload_id") != F.col("kept.upload_id")) | (F.col("line_no") != F.col("kept.line_no"))
     ).select(

@@ -8,7 +8,7 @@ the repeat key, followed by grouped aggregates on that scope.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.values import money_round
@@ -18,33 +18,41 @@ from ledgerlens.operators.metrics import top_per_group, total
 
 
 def _best(key: str, value: str = "sales") -> Column:
-    """Aggregate: the ``key`` of largest ``value``; ties to the smallest key."""
-    return F.min_by(F.col(key), F.struct((-F.col(value)).alias("neg"), F.col(key).alias("k")))
+    """Aggregate: the non-null ``key`` of largest ``value``; ties to the smallest key."""
+    order = F.struct((-F.col(value)).alias("neg"), F.col(key).alias("k"))
+    return F.min_by(F.col(key), F.when(F.col(key).isNotNull(), order))
 
 
 def scope_summary(clean: DataFrame, scope: str) -> DataFrame:
     """Per scope value: clean rows, rounded totals, best year, month range,
-    month count and top product."""
-    base = clean.groupBy(scope).agg(
-        F.count(F.lit(1)).alias("clean_rows"),
-        money_round(total("sales")).alias("total_sales"),
-        money_round(total("profit")).alias("total_profit"),
-        F.count_distinct("month").cast("int").alias("months"),
+    counts of months and products, and top product.
+
+    One pass sums the rows by year, by month and by product at once, and each
+    figure is then read from the sums that it needs.
+    """
+    sets = [[scope, key] for key in ("year", "month", "product")]
+    sums = clean.groupingSets(sets, scope, "year", "month", "product").agg(
+        F.count(F.lit(1)).alias("rows"), total("sales").alias("sales"), total("profit").alias("profit")
+    )
+    yearly = F.col("year").isNotNull()  # clean rows always have a year and a month
+    return sums.groupBy(scope).agg(
+        F.sum(F.when(yearly, F.col("rows"))).alias("clean_rows"),
+        money_round(F.sum(F.when(yearly, F.col("sales")))).alias("total_sales"),
+        money_round(F.sum(F.when(yearly, F.col("profit")))).alias("total_profit"),
+        _best("year").alias("best_year"),
+        F.count("month").cast("int").alias("months"),
         F.min("month").alias("first_month"),
         F.max("month").alias("last_month"),
-        F.max("order_date").alias("last_order_date"),
-    )
-    years = clean.groupBy(scope, "year").agg(total("sales").alias("sales")).groupBy(scope).agg(
-        _best("year").alias("best_year")
+        F.count("product").alias("products"),
+        _best("product").alias("top_product"),
     )
-    prods = (
-        clean.where(F.col("product").isNotNull())
-        .groupBy(scope, "product")
-        .agg(total("sales").alias("sales"))
-        .groupBy(scope)
-        .agg(_best("product").alias("top_product"))
+
+
+def region_reports(clean: DataFrame) -> DataFrame:
+    """Per region as written: rows, totals, best year and best-selling product."""
+    return scope_summary(clean.where(F.col("region").isNotNull()), "region").select(
+        "region", "clean_rows", "total_sales", "total_profit", "best_year", "months", "products", "top_product"
     )
-    return base.join(years, scope, "left").join(prods, scope, "left")
 
 
 def upload_reports(uploads: DataFrame, lines: DataFrame) -> DataFrame:
@@ -76,7 +84,7 @@ def upload_reports(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _scoped_clean(uploads: DataFrame, lines: DataFrame, scope: str) -> DataFrame:
+def scoped_clean(uploads: DataFrame, lines: DataFrame, scope: str) -> DataFrame:
     """Clean rows with repeats removed within each ``scope`` value.  Only
     accepted uploads have dated lines, so no validation pass is needed."""
     typed = dated(typed_lines(lines, uploads))
@@ -108,7 +116,7 @@ def account_reports(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 
 def account_top_products(uploads: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
     """Each account's k best-selling products over its own uploads."""
-    clean = _scoped_clean(uploads, lines, "account_id")
+    clean = scoped_clean(uploads, lines, "account_id")
     sums = clean.where(F.col("product").isNotNull()).groupBy("account_id", "product").agg(total("sales").alias("sales"))
     return top_per_group(sums, ["account_id"], k).select(
         "account_id", "rank", "product", F.col("sales").cast("double").alias("sales")
@@ -118,7 +126,7 @@ def account_top_products(uploads: DataFrame, lines: DataFrame, k: int = 10) -> D
 def upload_month_coverage(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Per accepted upload: the months its rows cover and how many days
     after its last order date it arrived (negative when before)."""
-    clean = _scoped_clean(uploads, lines, "upload_id")
+    clean = scoped_clean(uploads, lines, "upload_id")
     s = clean.groupBy("upload_id").agg(
         F.min("month").alias("first_month"),
         F.max("month").alias("last_month"),
@@ -134,3 +142,63 @@ def upload_month_coverage(uploads: DataFrame, lines: DataFrame) -> DataFrame:
         "last_order_date",
         F.datediff(F.to_date("uploaded_at"), F.to_date("last_order_date")).cast("int").alias("lag_days"),
     )
+
+
+def upload_rows(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """The dated rows of each upload, without repeats inside the upload."""
+    rows = with_calendar(dated(typed_lines(lines, uploads)).dropDuplicates(["upload_id", *REPEAT_KEY]))
+    return rows.select("account_id", "upload_id", "year", *REPEAT_KEY)
+
+
+def upload_report_history(rows: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Per account, its accepted uploads in order of arrival: each file's own
+    figures, the account's figures so far, and what the file changed.
+
+    ``rows`` are the :func:`upload_rows`, read twice.  A row counts for the first
+    upload of the account that holds it.  The running sums of a year hold until
+    the next upload that changes them, so each year is carried on to the uploads
+    in between; the account's figures are then sums over its years.
+    """
+    figures = [F.count(F.lit(1)).alias("rows"), total("sales").alias("sales"), total("profit").alias("profit")]
+    own = rows.groupBy("account_id", "upload_id").agg(*figures).join(uploads.select("upload_id", "uploaded_at"), "upload_id")
+    account = Window.partitionBy("account_id")
+    own = own.select(
+        "account_id",
+        "upload_id",
+        *[F.col(c).alias(f"upload_{c}") for c in ("rows", "sales", "profit")],
+        F.row_number().over(account.orderBy("uploaded_at", "upload_id")).alias("seq"),
+        F.count(F.lit(1)).over(account).cast("int").alias("last_seq"),
+    )
+    held = rows.join(own.select("upload_id", "seq", "last_seq"), "upload_id")
+    first = held.groupBy("account_id", "last_seq", "year", *REPEAT_KEY).agg(F.min("seq").alias("seq"))
+    added = first.groupBy("account_id", "last_seq", "year", "seq").agg(*figures)
+    in_year = Window.partitionBy("account_id", "year").orderBy("seq")
+    running = added.select(
+        "account_id",
+        "year",
+        *[F.sum(c).over(in_year).alias(c) for c in ("rows", "sales", "profit")],
+        F.sequence("seq", F.coalesce(F.lead("seq").over(in_year) - 1, "last_seq")).alias("seqs"),
+    )
+    so_far = running.withColumn("seq", F.explode("seqs")).groupBy("account_id", "seq").agg(
+        *[F.sum(c).alias(c) for c in ("rows", "sales", "profit")], _best("year").alias("best_year")
+    )
+
+    def change(c: str) -> Column:
+        return F.col(c) - F.coalesce(F.lag(c).over(account.orderBy("seq")), F.lit(0))
+
+    changes = so_far.select("*", *[change(c).alias(f"new_{c}") for c in ("rows", "sales", "profit")])
+    return own.join(changes, ["account_id", "seq"]).select(
+        "account_id",
+        "seq",
+        "upload_id",
+        "upload_rows",
+        money_round(F.col("upload_sales")).alias("upload_sales"),
+        money_round(F.col("upload_profit")).alias("upload_profit"),
+        "new_rows",
+        money_round(F.col("new_sales")).alias("sales_change"),
+        money_round(F.col("new_profit")).alias("profit_change"),
+        F.col("rows").alias("account_rows"),
+        money_round(F.col("sales")).alias("account_sales"),
+        money_round(F.col("profit")).alias("account_profit"),
+        "best_year",
+    )

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.config import run_folder
-
+from ledgerlens.config import run_folder, stored
 from ledgerlens.operators import accounts as A
 from ledgerlens.operators import clean as C
+from ledgerlens.operators import customers as CU
 from ledgerlens.operators import forecast as FC
 from ledgerlens.operators import headers as H
+from ledgerlens.operators import labels as L
 from ledgerlens.operators import metrics as M
 from ledgerlens.operators import quality as Q
 from ledgerlens.operators import scoped as S
@@ -34,9 +35,7 @@ def stored_clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     rankings, panels) read this stored copy instead of recomputing the load
     in every branch; it also cuts the lineage a lost executor would replay.
     """
-    path = f"{run_folder(spark, 'clean')}/rows"
-    clean_table(spark, tables_dir).write.parquet(path)
-    return spark.read.parquet(path)
+    return stored(clean_table(spark, tables_dir), "clean")
 
 
 # --- header layout and validation ----------------------------------------------------
@@ -286,6 +285,38 @@ def upload_month_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.upload_month_coverage(T.uploads(spark, tables_dir), T.upload_lines(spark, tables_dir))
 
 
+def sales_report_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report summary of each region, as written in the files."""
+    return S.region_reports(clean_table(spark, tables_dir))
+
+
+def upload_report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each accepted upload changed its account's figures, in order of arrival."""
+    uploads = T.uploads(spark, tables_dir)
+    rows = stored(S.upload_rows(uploads, T.upload_lines(spark, tables_dir)), "upload_rows")
+    return S.upload_report_history(rows, uploads)
+
+
+# --- customers and names -------------------------------------------------------------
+
+
+def account_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean rows with their account, repeats removed within the account only."""
+    return S.scoped_clean(T.uploads(spark, tables_dir), T.upload_lines(spark, tables_dir), "account_id")
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CU.customer_retention(account_rows(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CU.products_bought_together(stored(CU.order_products(account_rows(spark, tables_dir)), "order_products"))
+
+
+def label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.label_variants(stored_clean_table(spark, tables_dir))
+
+
 # --- accounts and sign-ups -----------------------------------------------------------
 
 

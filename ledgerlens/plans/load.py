@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.config import run_folder
-from ledgerlens.operators.clean import CLEAN_COLUMNS, REPEAT_KEY, drop_repeats, typed_lines, with_calendar
-from ledgerlens.operators.validation import upload_validation
+from ledgerlens.config import run_folder, stored
+from ledgerlens.operators.clean import CLEAN_COLUMNS, REPEAT_KEY, dated, drop_repeats, typed_lines, with_calendar, with_date_order
+from ledgerlens.operators.validation import accepted_uploads, upload_validation
 from ledgerlens.sources import tables as T
 
 
@@ -15,73 +17,109 @@ class NoCleanRows(RuntimeError):
     """Raised when no accepted line has a valid order date."""
 
 
-def clean_sales_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_clean(uploads: DataFrame, lines: DataFrame, out: str, product_name: str | None = None) -> DataFrame:
     """Load every accepted upload into one clean table.
 
     Writes ``rejected`` (the validation record of every refused upload) and
-    ``clean`` under ``out_dir`` (a new folder under the checkpoint root when
-    not given), checks the stored table is not empty, and returns it read
-    back, so later steps start from storage rather than from the lineage.
+    ``clean`` under ``out``, checks the stored table is not empty, and returns it
+    read back, so later steps start from storage rather than from the lineage.
     """
-    out = out_dir or run_folder(spark, "clean_sales_load")
-    uploads, lines = T.uploads(spark, tables_dir), T.upload_lines(spark, tables_dir)
     upload_validation(uploads, lines).where(F.col("status") != "accepted").write.parquet(f"{out}/rejected")
-    rows = with_calendar(drop_repeats(typed_lines(lines, uploads))).select(*CLEAN_COLUMNS)
+    rows = with_calendar(drop_repeats(typed_lines(lines, uploads, product_name))).select(*CLEAN_COLUMNS)
     rows.write.parquet(f"{out}/clean")
-    stored = spark.read.parquet(f"{out}/clean")
-    if stored.isEmpty():
+    loaded = uploads.sparkSession.read.parquet(f"{out}/clean")
+    if loaded.isEmpty():
         raise NoCleanRows("no accepted line has a valid order date")
-    return stored
+    return loaded
+
+
+def clean_sales_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The clean table of all uploads, stored under ``out_dir`` or a new run folder."""
+    out = out_dir or run_folder(spark, "clean_sales_load")
+    return load_clean(T.uploads(spark, tables_dir), T.upload_lines(spark, tables_dir), out)
+
+
+def clean_load_with_options(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, product_name: str = "product name"
+) -> DataFrame:
+    """The clean table with slash dates read in each file's own order, and the
+    product taken from the column of the given name where a file has one."""
+    out = out_dir or run_folder(spark, "clean_load_with_options")
+    uploads, lines = T.uploads(spark, tables_dir), T.upload_lines(spark, tables_dir)
+    return load_clean(stored(with_date_order(uploads, lines), "date_order"), lines, out, product_name)
 
 
-def merge_new_rows(batch_rows: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Rows of ``batch_rows`` (already free of repeats among themselves)
-    that repeat no stored row.  Both sides carry the repeat key ``rk``."""
-    if stored is None:
-        return batch_rows
-    return batch_rows.join(stored.select("rk"), "rk", "left_anti")
+def withdraw(load_dir: str, uploads: DataFrame, lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Take the uploads whose ``upload_id`` is in ``chosen`` out of a stored clean table.
 
+    ``load_dir`` is where :func:`load_clean` stored it.  A row goes if no other
+    upload still in the table holds it.  The rest is written as a new version, and
+    ``withdrawn`` then records the uploads with the version's folder: a stop in
+    between changes nothing, and uploads withdrawn before are skipped.
+    """
+    spark = uploads.sparkSession
+    table, version = f"{load_dir}/clean", 0
+    record = T.read_if_stored(spark, f"{load_dir}/withdrawn")
+    if record is not None:
+        version, table = record.agg(F.max(F.struct("version", "table")).alias("last")).select("last.*").first()
+        uploads = uploads.join(record, "upload_id", "left_anti")
+    loaded = spark.read.parquet(table)
+    chosen = stored(chosen.join(uploads, "upload_id", "left_semi").select("upload_id").distinct(), "withdrawn")
+    if chosen.isEmpty():
+        return loaded
+    typed = dated(typed_lines(lines, uploads)).join(chosen.withColumn("goes", F.lit(True)), "upload_id", "left")
+    gone = typed.groupBy(*REPEAT_KEY).agg(F.every(F.coalesce("goes", F.lit(False))).alias("goes")).where("goes")
+    table = f"{load_dir}/versions/{uuid.uuid4().hex}"
+    loaded.exceptAll(with_calendar(gone).select(*CLEAN_COLUMNS)).write.parquet(table)
+    chosen.select("upload_id", F.lit(version + 1).alias("version"), F.lit(table).alias("table")).write.mode("append").parquet(f"{load_dir}/withdrawn")
+    return spark.read.schema(loaded.schema).parquet(table)
 
-def keyed_clean(typed: DataFrame) -> DataFrame:
-    """Dated rows free of repeats, with the repeat key kept as ``rk``."""
-    rows = with_calendar(drop_repeats(typed))
-    return rows.select(*CLEAN_COLUMNS, F.struct(*REPEAT_KEY).alias("rk"))
+
+def withdraw_uploads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load all uploads, then withdraw the latest accepted one of each account."""
+    out = out_dir or run_folder(spark, "withdraw_uploads")
+    clean_sales_load(spark, tables_dir, out)
+    uploads, lines = T.uploads(spark, tables_dir), T.upload_lines(spark, tables_dir)
+    latest = accepted_uploads(uploads, lines).groupBy("account_id").agg(
+        F.max_by("upload_id", F.struct("uploaded_at", "upload_id")).alias("upload_id")
+    )
+    return withdraw(out, uploads, lines, latest)
+
+
+def record_batches(batches: DataFrame, state: str) -> None:
+    batches.write.mode("append").parquet(f"{state}/done")
 
 
 def incremental_clean_load(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Load uploads batch by batch, one calendar day of ``uploaded_at`` per
-    batch in arrival order, merging each into the stored clean table.
+    """Add the uploads that arrived since the last run to the stored clean table.
 
-    Each batch is written to its own partition of ``<state>/rows`` (replacing
-    whatever an interrupted attempt left there) and then recorded in
-    ``<state>/done``.  A restart skips recorded batches and redoes the rest,
-    so stops neither lose nor double rows.  Returns the stored table.
+    One pass reads the lines of all new uploads, whatever days they came on, drops
+    rows that repeat each other or a stored row, and appends the rest under a
+    name of its own.  Only then are the uploads recorded under that name, by day
+    of arrival.  Rows whose name isn't recorded come from a run that was stopped
+    and are never read, so stops neither lose nor double rows, and a late upload
+    is loaded even if its day is on record.
     """
     state = state_dir or run_folder(spark, "incremental_clean_load")
     uploads, lines = T.uploads(spark, tables_dir), T.upload_lines(spark, tables_dir)
-    days_df = uploads.select(F.to_date("uploaded_at").alias("day")).distinct().orderBy("day")
-    # One value per calendar day: the batch schedule is small and ordered.
-    days = [r["day"] for r in days_df.collect()]
-    done = T.read_if_stored(spark, f"{state}/done")
-    finished = set() if done is None else {r["day"] for r in done.select("day").collect()}
-    for day in days:
-        if day in finished:
-            continue
-        batch_uploads = uploads.where(F.to_date("uploaded_at") == F.lit(day))
-        batch_lines = lines.join(batch_uploads.select("upload_id"), "upload_id", "left_semi")
-        rows = keyed_clean(typed_lines(batch_lines, batch_uploads))
-        stored = T.read_if_stored(spark, f"{state}/rows")
-        if stored is not None:
-            stored = stored.where(F.col("batch_day") < F.lit(day))
-        new = merge_new_rows(rows, stored).withColumn("batch_day", F.lit(day))
-        (
-            new.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_day")
-            .parquet(f"{state}/rows")
-        )
-        spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(f"{state}/done")
-    stored = T.read_if_stored(spark, f"{state}/rows")
-    if stored is None:
+
+    def finished() -> tuple[DataFrame | None, DataFrame | None]:
+        done, rows = T.read_if_stored(spark, f"{state}/done"), T.read_if_stored(spark, f"{state}/rows")
+        if done is None or rows is None:
+            return done, None
+        return done, rows.join(F.broadcast(done.select("load").distinct()), "load", "left_semi")  # one row a run
+
+    done, before = finished()
+    new = uploads if done is None else uploads.join(done, "upload_id", "left_anti")
+    if not new.isEmpty():
+        load = F.lit(f"run-{uuid.uuid4().hex}").alias("load")
+        rows = with_calendar(drop_repeats(typed_lines(lines, new))).select(*CLEAN_COLUMNS, F.struct(*REPEAT_KEY).alias("rk"))
+        if before is not None:
+            rows = rows.join(before.select("rk"), "rk", "left_anti")
+        rows.select("*", load).write.mode("append").partitionBy("load").parquet(f"{state}/rows")
+        # ``new`` is defined by what was recorded before this run, so it is stored first.
+        record_batches(stored(new.select("upload_id", F.to_date("uploaded_at").alias("day"), load), "new_uploads"), state)
+        before = finished()[1]
+    if before is None:
         raise NoCleanRows("no accepted line has a valid order date")
-    return stored.select(*CLEAN_COLUMNS)
+    return before.select(*CLEAN_COLUMNS)

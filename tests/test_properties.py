@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import values as V
-from ledgerlens.functions.headers import normalize_header, normalize_header_py
+from ledgerlens.functions.headers import normalize_header
 from ledgerlens.operators import clean as C
 from ledgerlens.operators import metrics as M
 from ledgerlens.sources import tables as T
@@ -52,7 +52,7 @@ def test_header_normalisation_agrees_and_is_idempotent(spark, headers):
     df = spark.createDataFrame([(h,) for h in headers], "h string")
     rows = df.select("h", normalize_header(F.col("h")).alias("n"), normalize_header(normalize_header(F.col("h"))).alias("nn")).collect()
     for r in rows:
-        assert r["n"] == normalize_header_py(r["h"]) == model.norm(r["h"])
+        assert r["n"] == model.norm(r["h"])
         assert r["nn"] == r["n"]
 
 

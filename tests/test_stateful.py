@@ -28,14 +28,25 @@ def test_incremental_load_equals_batch_and_reruns_cleanly(spark, small, batch_cl
     assert _same(again, batch_clean)
 
 
-def test_incremental_load_replaces_a_partial_batch(spark, small, batch_clean):
+def test_incremental_load_survives_a_stop_before_the_record(spark, small, batch_clean, monkeypatch):
     state = tempfile.mkdtemp(prefix="ledgerlens-inc-")
-    day = T.uploads(spark, small).select(F.min(F.to_date("uploaded_at"))).first()[0]
-    # Leftovers of an interrupted first batch: rows written, batch not recorded.
-    leftovers = load.keyed_clean(
-        load.typed_lines(T.upload_lines(spark, small), T.uploads(spark, small))
-    ).withColumn("batch_day", F.lit(day))
-    leftovers.write.partitionBy("batch_day").parquet(f"{state}/rows")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(load, "record_batches", stop)
+        with pytest.raises(KeyboardInterrupt):
+            load.incremental_clean_load(spark, small, state)
+    assert spark.read.parquet(f"{state}/rows").count() > 0
+    assert _same(load.incremental_clean_load(spark, small, state), batch_clean)
+
+
+def test_incremental_load_takes_a_late_upload_of_a_recorded_day(spark, small, batch_clean):
+    state, early = tempfile.mkdtemp(prefix="ledgerlens-inc-"), tempfile.mkdtemp(prefix="ledgerlens-early-")
+    T.uploads(spark, small).where("upload_id % 2 = 0").withColumn("uploaded_at", F.lit("2024-01-01").cast("timestamp")).write.parquet(f"{early}/uploads.parquet")
+    T.upload_lines(spark, small).write.parquet(f"{early}/upload_lines.parquet")
+    load.incremental_clean_load(spark, early, state)
     assert _same(load.incremental_clean_load(spark, small, state), batch_clean)
 
 
