@@ -113,12 +113,14 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     signed = stored(distinct.mapInPandas(sign, f"{fields}, signatures array<long>"), "signed_vectors")
     met = signed.select("*", F.size("embedding").alias("length"), F.posexplode("signatures").alias("table", "code"))
     bucket = ["label", "length", "table", "code"]
-    sizes = met.groupBy(*bucket).count().where("count > 1")
+    # Stored, so that the join below can split a large bucket.
+    sizes = stored(met.groupBy(*bucket).count().where("count > 1"), "vector_buckets")
     blocks = F.ceil(F.col("count") / ROWS_PER_BLOCK)
     met = met.join(sizes, bucket).withColumn("own", F.pmod(F.xxhash64("vec_id"), blocks))
     met = met.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     met = met.withColumns({"left": F.least("own", "other"), "right": F.greatest("own", "other")})
-    compared = met.groupBy(*bucket, "left", "right").applyInPandas(lambda pdf: _link_blocks(pdf, cosine), "vec_id long, links long, root long")
+    # Dealt by pair of blocks; grouping alone would keep each bucket in one task.
+    compared = met.repartition(*bucket, "left", "right").groupBy(*bucket, "left", "right").applyInPandas(lambda pdf: _link_blocks(pdf, cosine), "vec_id long, links long, root long")
     compared = stored(compared, "vector_links")
     components = connected_components(compared.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     links = compared.groupBy("vec_id").agg(F.sum("links").alias("links"))
