@@ -261,7 +261,7 @@ def _find_secrets(docs: DataFrame, sample_rows: int):
             found = []
             for text, codes in zip(texts, codes_of(texts), strict=True):
                 spans = [(start, kind, end) for start, kind, end, _ in pattern_spans(text)]
-                new = [(a, 3, b) for a, b in tagged_spans(text, codes, tagger, digits) if all(b <= s or a >= e for s, _, e in spans)]
+                new = [(a, 3, b) for a, b in tagged_spans(text, codes, tagger, digits) if not any(s <= a and b <= e for s, _, e in spans)]
                 found.append(sorted(spans + new))
             return found
 
@@ -274,8 +274,9 @@ def secret_spans(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """``doc_id`` and ``spans`` (start, end, kind) of the secrets in each document.
 
     Kinds are ``assign``, ``access``, ``hex`` and, for finds of the tagger that
-    no pattern touches, ``model``.  Spans are sorted by start, then kind; places
-    count code points.  A null or empty text has none.
+    no pattern's span covers whole, ``model``; these may overlap the others.  Spans
+    are sorted by start, then kind; places count code points.  A null or empty text
+    has none.
     """
     finder = _find_secrets(docs, sample_rows)
 

@@ -41,6 +41,15 @@ def test_tagger_finds_what_patterns_miss(spark):
     assert not [d for d in tagged if d >= 2000]
 
 
+def test_secrets_are_masked_beyond_the_pattern(spark):
+    texts = [(i, f'{prose(i, 20)} password = "Summer{i * 7919 % 90 + 10}!Xq{i % 10}#pp" {prose(i + 1, 20)}') for i in range(300)]
+    texts += [(1000 + i, f"{prose(i, 20)} token: Zk-{HEX}-Wq{i % 10}!R7 {prose(i + 1, 20)}") for i in range(100)]
+    texts += [(2000 + i, prose(i, 60)) for i in range(200)]
+    clean = without_secrets(spark.createDataFrame(texts, "doc_id long, text string")).toPandas()
+    assert not clean.text.str.contains("#pp|!R7").any()
+    assert clean.text.str.count(re.escape("[secret]")).tolist() == [1] * 400 + [0] * 200
+
+
 def test_license_labels_and_similar_notices(spark, odd_docs, no_docs):
     texts = {
         1: "Some text.\nThis work is licensed under the GNU General Public License, version 3.\nMIT license",
