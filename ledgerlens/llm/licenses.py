@@ -5,6 +5,10 @@ notices are ordered by their frequency in the whole corpus, rarest first.  A
 block that holds enough of a notice must hold one of its rarest words (prefix
 filter), have enough words (length filter), and have enough words left from the
 first common one on (positional filter); only then are the sets compared.
+
+A block ends with a sentence or at a line without words, so a notice may be wrapped
+over lines.  Words from several lines count together only if they stand as close as
+in a notice; lists and code can run on for long and hold many common words.
 """
 
 from __future__ import annotations
@@ -39,7 +43,8 @@ NOTICES = {
     "cc0-notice": "To the extent possible under law, the author has waived all copyright and related rights to this work",
 }
 CONTAINMENT = 0.75
-_BLOCK_END = re.compile(r"\n|(?<=[.!?;])\s")
+SPREAD = 2  # a wrapped notice, with marks of comments, takes at most so many times its words
+_BLOCK_END = re.compile(r"\n[^\w\n]*(?=\n)|(?<=[.!?;])\s")
 # Bytes between words become spaces, A-Z lower case; bytes over 0x7F belong to words.
 _WORD_BYTES = bytes(
     b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else 0x20 for b in range(256)
@@ -70,11 +75,12 @@ class NoticeIndex:
 
     def __init__(self, notices: dict[str, str], frequency: dict[bytes, int], containment: float = CONTAINMENT):
         self.rank = {w: i for i, w in enumerate(sorted(frequency, key=lambda w: (frequency[w], w)))}
-        self.notices, self.prefixes = [], {}
+        self.notices, self.prefixes, self.reach = [], {}, {}
         for k, (label, notice) in enumerate(notices.items()):
             words = sorted(set(words_of(notice)), key=self.rank.__getitem__)
             least = ceil(containment * len(words) - 1e-9)
             self.notices.append((label, set(words), least))
+            self.reach[label] = SPREAD * len(words_of(notice))
             for at, word in enumerate(words[: len(words) - least + 1]):
                 self.prefixes.setdefault(word, []).append((k, at))
         self.rare = frozenset(self.prefixes)
@@ -95,6 +101,38 @@ class NoticeIndex:
                     found[label] = common / len(notice)
         return found
 
+    def block_matches(self, block: str) -> dict[str, float]:
+        """The same for a block of one or more lines."""
+        words = words_of(block)
+        found = self.matches(words)
+        if not found or "\n" not in block:
+            return found
+        lines = [set(words_of(line)) for line in block.split("\n")]
+        close = {}
+        for label, notice, least in self.notices:
+            if label in found:
+                common = max(most_within(words, notice, self.reach[label]), *(len(notice & line) for line in lines))
+                if common >= least:
+                    close[label] = common / len(notice)
+        return close
+
+
+def most_within(words: list[bytes], wanted: set[bytes], reach: int) -> int:
+    """How many of the wanted words stand within ``reach`` words, at most."""
+    places = [(i, w) for i, w in enumerate(words) if w in wanted]
+    inside: Counter = Counter()
+    most = first = 0
+    for i, word in places:
+        inside[word] += 1
+        while places[first][0] <= i - reach:
+            gone = places[first][1]
+            inside[gone] -= 1
+            if not inside[gone]:
+                del inside[gone]
+            first += 1
+        most = max(most, len(inside))
+    return most
+
 
 def phrase_places(words: list[bytes], phrases: list[tuple[list[bytes], str]]) -> list[tuple[int, str]]:
     """Where the words of a phrase stand one after another, with its label."""
@@ -135,7 +173,7 @@ def license_scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
                 found: dict[str, float] = {}
                 if not index.rare.isdisjoint(present):
                     for block in _BLOCK_END.split(text):
-                        for label, share in index.matches(words_of(block)).items():
+                        for label, share in index.block_matches(block).items():
                             found[label] = max(share, found.get(label, 0))
                 at = [a for a, _ in places]
                 rows.append(

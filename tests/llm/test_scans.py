@@ -1,6 +1,6 @@
 import re
 
-from ledgerlens.llm.licenses import license_scan
+from ledgerlens.llm.licenses import NOTICES, license_scan
 from ledgerlens.llm.secrets import secret_spans, without_secrets
 from ledgerlens.llm.sharding import best_fit_decreasing, shard_documents
 from tests.llm.conftest import prose
@@ -71,6 +71,20 @@ def test_license_labels_and_similar_notices(spark, odd_docs, no_docs):
     assert license_scan(no_docs).count() == 0
 
 
+def test_wrapped_notices(spark):
+    cc0, mit = NOTICES["cc0-notice"], NOTICES["mit-terms"]
+    texts = {
+        1: "A title\n\n" + cc0.replace("all copyright ", "all copyright\n"),
+        2: "# " + mit.replace("to any ", "to any\r\n# ") + "\r\n#\r\n# More text",
+        3: "/*\n * " + "\n * ".join(mit.split()) + "\n */",
+        4: mit.replace("to any ", "to any\n\n"),  # two paragraphs
+        5: "\n".join(f"{w}\n{prose(i, 9)}" for i, w in enumerate(cc0.split())),  # a long list that has all words
+        6: prose(1, 90) + "\n" + " ".join(f"{w} {prose(i, 9)}" for i, w in enumerate(cc0.split())),  # all on one line
+    }
+    found = {r["doc_id"]: (r["labels"], r["score"]) for r in license_scan(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert found == {1: ("cc0-notice", 1), 2: ("mit-terms", 1), 3: ("mit-terms", 1), 4: ("", 0), 5: ("", 0), 6: ("cc0-notice", 1)}
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, odd_docs, no_docs):
     rows = [(i, "x" * (i * 37 % 400)) for i in range(3000)]
     found = shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 5).toPandas()
