@@ -7,9 +7,9 @@ of every text as outside, begin or inside of a secret.  It so finds values that
 no pattern describes.  Features are a token's shape, the words before and after
 it, and how much of the text looks like values.
 
-A secret has at least one token whose score, with what transitions can add, beats
-outside.  Viterbi decoding visits only such tokens and two on either side; all
-others, most of them plain words, are outside.
+Most tokens are plain words that no secret around them could pay for, whatever the
+transitions add.  They are outside on every best path, so that Viterbi decoding only
+has to visit the short runs between them.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ _TOKEN = re.compile(r"""[^\s"'`,;:=()<>\[\]{}|]+""")
 SHAPES, CUES, FILE_LEVELS = 7 * 4 * 4 * 2 * 2 * 4, 1024, 8
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 NO_CUE = -1
-REACH = 2
+ROUNDING = 1e-6
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int, int]]:
@@ -148,10 +148,16 @@ class SecretTagger:
             return labels
         scores = self.scores(codes, level)
         gain = self.step - self.step[OUTSIDE, OUTSIDE]
-        most = max(gain[1:, 1:].max(), (gain[OUTSIDE, 1:] + gain[1:, OUTSIDE]).max(), 0)
-        likely = scores[:, 1:].max(axis=1) + most >= scores[:, 0]
-        near = np.convolve(likely, np.ones(2 * REACH + 1))[REACH:-REACH] > 0 if likely.any() else likely
-        unsure = np.flatnonzero(near[: len(codes)])
+        enter, stay, leave = gain[OUTSIDE, 1:].max(), gain[1:, 1:].max(), gain[1:, OUTSIDE].max()
+        # A secret adds to a path at most the worth of its tokens, less the price.  One at
+        # the start of a text isn't entered, and one at the end isn't left.
+        price = stay - enter - leave
+        sums = np.concatenate([[0], np.cumsum(scores[:, 1:].max(axis=1) - scores[:, 0] + stay)])
+        starts, ends = sums[:-1].copy(), sums[1:].copy()
+        starts[0] += enter
+        ends[-1] -= leave
+        most = np.maximum.accumulate(ends[::-1])[::-1] - np.minimum.accumulate(starts)
+        unsure = np.flatnonzero(most >= price - ROUNDING)
         for run in np.split(unsure, np.flatnonzero(np.diff(unsure) > 1) + 1):
             if len(run):
                 labels[run] = self._viterbi(scores[run], run[0] > 0, run[-1] < len(codes) - 1)

@@ -1,7 +1,9 @@
 import re
 
+import numpy as np
+
 from ledgerlens.llm.licenses import NOTICES, license_scan
-from ledgerlens.llm.secrets import secret_spans, without_secrets
+from ledgerlens.llm.secrets import CUES, SecretTagger, secret_spans, without_secrets
 from ledgerlens.llm.sharding import best_fit_decreasing, shard_documents
 from tests.llm.conftest import prose
 
@@ -41,6 +43,22 @@ def test_tagger_finds_what_patterns_miss(spark):
     assert not [d for d in tagged if d >= 2000]
 
 
+def test_decoding_finds_the_best_path():
+    random = np.random.default_rng(5)
+    for k in range(200):
+        tagger = SecretTagger()
+        tagger.shape = random.normal(0, 3, tagger.shape.shape) + [k % 5, 0, 0]
+        tagger.step = random.normal(0, 2, (3, 3)) + np.diag([2, 0, 2])
+        codes = random.integers(0, len(tagger.shape), 60) * (CUES + 1)
+        assert tagger.decode(codes, 0).tolist() == tagger._viterbi(tagger.scores(codes, 0), False, False)
+    # Two likely tokens hold many weak ones between them, since leaving a secret costs more.
+    tagger = SecretTagger()
+    tagger.shape[1], tagger.shape[2], tagger.shape[0] = [0, 30, 30], [1, 0, 0], [30, 0, 0]
+    tagger.step[0, 1:] = tagger.step[1:, 0] = -10
+    codes = np.array([0] * 5 + [1] + [2] * 9 + [1] + [0] * 5) * (CUES + 1)
+    assert (tagger.decode(codes, 0) > 0).tolist() == [False] * 5 + [True] * 11 + [False] * 5
+
+
 def test_secrets_are_masked_beyond_the_pattern(spark):
     texts = [(i, f'{prose(i, 20)} password = "Summer{i * 7919 % 90 + 10}!Xq{i % 10}#pp" {prose(i + 1, 20)}') for i in range(300)]
     texts += [(1000 + i, f"{prose(i, 20)} token: Zk-{HEX}-Wq{i % 10}!R7 {prose(i + 1, 20)}") for i in range(100)]
