@@ -208,22 +208,28 @@ def _windows(texts: list[str], codes_of: WordCodes) -> dict:
     return found
 
 
-def _trusted(codes: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _trusted(codes: np.ndarray, labels: np.ndarray, plain_windows: int) -> np.ndarray:
     """Which windows to learn from.
 
     A window without finds may still hold a secret that no pattern describes, so
-    it is left out if a token's shape belongs to secrets more often than not.
+    it is left out if a token's shape belongs to secrets more often than not.  Of the
+    others, the first ``plain_windows`` are taken.
     """
     shape = codes // (CUES + 1)
     secret = np.bincount(shape[labels > 0], minlength=SHAPES) * 2 > np.bincount(shape.ravel(), minlength=SHAPES)
     finds = (labels > 0).any(axis=1)
     plain = ~finds & ~secret[shape].any(axis=1)
-    return finds | plain & (np.cumsum(plain) <= PLAIN_WINDOWS)
+    return finds | plain & (np.cumsum(plain) <= plain_windows)
 
 
-def train_tagger(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> SecretTagger:
-    """Learn from windows of at most ``sample_rows`` documents."""
-    chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).distinct()
+def train_tagger(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, plain_windows: int = PLAIN_WINDOWS) -> SecretTagger:
+    """Learn from windows of at most ``sample_rows`` documents.
+
+    At most ``plain_windows`` of them are without finds.  Documents come in the order
+    of a hash of their id, so that both are spread over all ids.
+    """
+    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id")).withColumn("place", F.xxhash64("doc_id"))
+    chosen = ids.orderBy("place", "doc_id").limit(sample_rows).distinct()
 
     def setup():
         codes = token_codes()
@@ -233,9 +239,9 @@ def train_tagger(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> SecretTagge
     rows = map_texts(sample, None, "codes array<int>, labels array<int>, level int", setup).toPandas()
     tagger = SecretTagger()
     if len(rows):
-        rows = rows.sort_values("doc_id", kind="stable")
+        rows = rows.sort_values(["place", "doc_id"], kind="stable")
         codes, labels = np.stack(rows["codes"]), np.stack(rows["labels"])
-        known = _trusted(codes, labels)
+        known = _trusted(codes, labels, plain_windows)
         tagger.fit(codes[known], labels[known], rows["level"].to_numpy()[known])
     return tagger
 
@@ -256,9 +262,9 @@ def tagged_spans(text: str, codes: np.ndarray, tagger: SecretTagger, digits: np.
     return [(a, b) for a, b in found]
 
 
-def _find_secrets(docs: DataFrame, sample_rows: int):
+def _find_secrets(docs: DataFrame, sample_rows: int, plain_windows: int):
     """Make, for each task, a function from texts to their sorted spans."""
-    shared = docs.sparkSession.sparkContext.broadcast(train_tagger(docs, sample_rows))
+    shared = docs.sparkSession.sparkContext.broadcast(train_tagger(docs, sample_rows, plain_windows))
 
     def setup():
         codes_of, tagger, digits = token_codes(), shared.value, _has_digits()
@@ -276,7 +282,7 @@ def _find_secrets(docs: DataFrame, sample_rows: int):
     return setup
 
 
-def secret_spans(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def secret_spans(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, plain_windows: int = PLAIN_WINDOWS) -> DataFrame:
     """``doc_id`` and ``spans`` (start, end, kind) of the secrets in each document.
 
     Kinds are ``assign``, ``access``, ``hex`` and, for finds of the tagger that
@@ -284,7 +290,7 @@ def secret_spans(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     are sorted by start, then kind; places count code points.  A null or empty text
     has none.
     """
-    finder = _find_secrets(docs, sample_rows)
+    finder = _find_secrets(docs, sample_rows, plain_windows)
 
     def setup():
         find = finder()
@@ -293,12 +299,14 @@ def secret_spans(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     return map_texts(id_and_text(docs), None, "spans array<struct<start: int, end: int, kind: string>>", setup)
 
 
-def without_secrets(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, mark: str = "[secret]") -> DataFrame:
+def without_secrets(
+    docs: DataFrame, sample_rows: int = SAMPLE_ROWS, mark: str = "[secret]", plain_windows: int = PLAIN_WINDOWS
+) -> DataFrame:
     """The same rows and columns with ``mark`` in the place of each secret.
 
     Texts without secrets, null ones included, stay as they are.
     """
-    finder = _find_secrets(docs, sample_rows)
+    finder = _find_secrets(docs, sample_rows, plain_windows)
 
     def setup():
         find = finder()

@@ -3,7 +3,7 @@ import re
 import numpy as np
 
 from ledgerlens.llm.licenses import NOTICES, license_scan
-from ledgerlens.llm.secrets import CUES, SecretTagger, secret_spans, without_secrets
+from ledgerlens.llm.secrets import CUES, SecretTagger, secret_spans, token_codes, train_tagger, without_secrets
 from ledgerlens.llm.sharding import best_fit_decreasing, shard_documents
 from tests.llm.conftest import prose
 
@@ -68,6 +68,15 @@ def test_secrets_are_masked_beyond_the_pattern(spark):
     assert clean.text.str.count(re.escape("[secret]")).tolist() == [1] * 400 + [0] * 200
 
 
+def test_plain_windows_are_spread_over_the_ids(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(SecretTagger, "fit", lambda self, codes, labels, level: learned.append(codes))
+    texts = [(i, " ".join(["early" if i < 200 else "late"] * 20)) for i in range(400)]
+    train_tagger(spark.createDataFrame(texts, "doc_id long, text string"), plain_windows=100)
+    late = token_codes()(["late"])[0][0]
+    assert len(learned[0]) == 100 and 30 <= (learned[0][:, 0] == late).sum() <= 70
+
+
 def test_license_labels_and_similar_notices(spark, odd_docs, no_docs):
     texts = {
         1: "Some text.\nThis work is licensed under the GNU General Public License, version 3.\nMIT license",
