@@ -106,10 +106,9 @@ def dense_features(docs: DataFrame, lexicon: frozenset[str]) -> DataFrame:
                 n = max(len(flags), 1)
                 hits = np.flatnonzero(flags & HIT)
                 spoken = np.flatnonzero(flags & ADDRESS)
-                near = 0
-                if len(hits) and len(spoken):
-                    after = np.searchsorted(spoken, hits - NEAR)
-                    near = int(np.count_nonzero(spoken[np.minimum(after, len(spoken) - 1)] - hits <= NEAR) if len(spoken) else 0)
+                after = np.searchsorted(spoken, hits - NEAR)
+                found = after < len(spoken)
+                near = np.count_nonzero(spoken[after[found]] - hits[found] <= NEAR)
                 chars = np.bincount(np.frombuffer(text.encode(), dtype=np.uint8), minlength=256)
                 size = max(int(chars.sum()), 1)
                 rows.append([

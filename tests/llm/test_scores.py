@@ -3,7 +3,7 @@ import os
 import corpus_pipeline
 from ledgerlens.llm import jobs
 from ledgerlens.llm.quality import quality_scores
-from ledgerlens.llm.toxicity import toxicity_scores
+from ledgerlens.llm.toxicity import dense_features, toxicity_scores
 
 
 def accuracy(found, labels, column):
@@ -18,6 +18,14 @@ def test_held_out_accuracy(spark, data_root):
     assert accuracy(jobs.document_quality(spark, tables).toPandas(), labels, "quality") > 0.93
 
 
+def test_only_close_words_count_as_near(spark):
+    gap = " ".join(["stone"] * 20)
+    texts = [(0, f"you {gap} awful {gap} awful"), (1, f"awful {gap} you"), (2, f"you {gap} awful one two three four you {gap} awful"), (3, "awful"), (4, "you")]
+    found = dense_features(spark.createDataFrame(texts, "doc_id long, text string"), frozenset({"awful"})).collect()
+    words = {i: len(t.split()) for i, t in texts}
+    assert {r["doc_id"]: round(r["features"][2] * words[r["doc_id"]]) for r in found} == {0: 0, 1: 0, 2: 1, 3: 0, 4: 0}
+
+
 def test_scores_of_odd_rows(spark, odd_docs, no_docs):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     labels = spark.createDataFrame([(4, 1, 0), (8, 0, 1), (8, None, None), (9, 1, 0), (99, 1, 1)], "doc_id long, quality int, toxic int")
