@@ -20,33 +20,51 @@ from ledgerlens.llm.toxicity import toxicity_scores
 
 TOXIC_FROM = 0.7
 END_OF_DOCUMENT = 2
+KEY = "_row_key"
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Leave out the documents whose ``doc_id`` is in ``dropped``."""
-    return docs.join(stored(dropped.select("doc_id").distinct(), "dropped_ids"), "doc_id", "left_anti").select(docs.columns)
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """Add a key of its own to each row.
+
+    That is ``doc_id``, unless some are null or repeated; then all rows are numbered,
+    and stored so that the numbers stay.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    ids = docs.select(doc_id.alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("n"))
+    if ids.where("n > 1 or doc_id is null").isEmpty():
+        return docs.withColumn(KEY, doc_id)
+    return stored(docs.withColumn(KEY, F.monotonically_increasing_id()), "numbered_documents")
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """Texts with their row's key as ``doc_id``."""
+    return keyed.select(F.col(KEY).alias("doc_id"), "text")
+
+
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Leave out the rows whose key is a ``doc_id`` of ``dropped``."""
+    dropped = stored(dropped.select(F.col("doc_id").alias(KEY)).distinct(), "dropped_rows")
+    return keyed.join(dropped, KEY, "left_anti").drop(KEY)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents scored as toxic go, with all rows of their id."""
-    scores = toxicity_scores(docs, read_table(spark, sf_dir, "labels"))
-    return _without(docs, scores.where(F.col("score") >= TOXIC_FROM))
+    """Documents scored as toxic go."""
+    keyed = _with_keys(docs)
+    labels = read_table(spark, sf_dir, "labels").join(keyed.select("doc_id", KEY), "doc_id")
+    scores = toxicity_scores(_by_key(keyed), labels.select(F.col(KEY).alias("doc_id"), "toxic"))
+    return _without(keyed, scores.where(F.col("score") >= TOXIC_FROM))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts stays, and one row of it."""
-    copies = stored(exact_copies(docs).where(~F.col("kept")), "copies")
-    others = _without(docs, copies.where("doc_id <> keep_id"))
-    repeated = copies.where("doc_id = keep_id").select("doc_id").distinct()
-    if repeated.isEmpty():
-        return others
-    once = others.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return _without(others, repeated).unionByName(once)
+    """One document of each group of equal texts stays."""
+    keyed = _with_keys(docs)
+    return _without(keyed, exact_copies(_by_key(keyed)).where(~F.col("kept")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies stays."""
-    return _without(docs, near_copies(docs).where(~F.col("kept")))
+    keyed = _with_keys(docs)
+    return _without(keyed, near_copies(_by_key(keyed)).where(~F.col("kept")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

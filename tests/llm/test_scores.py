@@ -1,9 +1,12 @@
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from ledgerlens.llm import jobs
 from ledgerlens.llm.quality import quality_scores
 from ledgerlens.llm.toxicity import dense_features, toxicity_scores
+from tests.llm.conftest import prose
 
 
 def accuracy(found, labels, column):
@@ -50,3 +53,26 @@ def test_pipeline_keeps_columns_and_drops_copies(spark, data_root):
     assert docs.count() == docs.select("doc_id").distinct().count() < before
     kept = {i for r in result.select("doc_ids").collect() for i in r["doc_ids"]}
     assert kept == {r["doc_id"] for r in docs.select("doc_id").collect()}
+
+
+def test_pipeline_decides_on_rows_not_ids(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    rows = [(None, prose(1)), (None, prose(1)), (None, prose(2)), (7, prose(1)), (7, prose(3)), (7, prose(4)), (8, prose(3)), (9, prose(4) + " extra")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once = corpus_pipeline.drop_exact_copies(spark, docs, tables)
+    assert sorted(r["text"] for r in once.collect()) == sorted({t for _, t in rows})
+    apart = corpus_pipeline.drop_near_copies(spark, once, tables)
+    assert sorted(r["text"].removesuffix(" extra") for r in apart.collect()) == sorted(prose(i) for i in (1, 2, 3, 4))
+    packed = corpus_pipeline.pack_sequences(spark, apart, tables).collect()
+    assert sum(len(r["doc_ids"]) for r in packed) == 4
+
+
+def test_pipeline_drops_toxic_rows_only(spark, data_root, monkeypatch):
+    def scores(docs, labels):
+        assert labels.count() == 2
+        return docs.select("doc_id", F.col("text").startswith("bad").cast("double").alias("score"))
+
+    monkeypatch.setattr(corpus_pipeline, "toxicity_scores", scores)
+    monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: spark.createDataFrame([(7, 1)], "doc_id long, toxic int"))
+    docs = spark.createDataFrame([(None, "bad one"), (None, "fine"), (7, "bad two"), (7, "good")], "doc_id long, text string")
+    assert sorted(r["text"] for r in corpus_pipeline.drop_toxic(spark, docs, "").collect()) == ["fine", "good"]
