@@ -14,10 +14,14 @@ from ledgerlens.llm.common import id_and_text, id_remainder, map_texts, read_tab
 from ledgerlens.llm.exact_copies import exact_copies
 from ledgerlens.llm.near_copies import near_copies
 from ledgerlens.llm.near_vectors import near_vectors
+from ledgerlens.llm.phrases import collocations
 from ledgerlens.llm.secrets import secret_spans
+from ledgerlens.llm.token_counts import token_counts
+from ledgerlens.llm.vector_codes import codebook_digest, compress_vectors, with_label_errors
 
 END_OF_DOCUMENT = 2
 TOXIC_FROM, GOOD_FROM = 0.7, 0.3
+MOST_TOKENS = 512
 
 
 def rank_file() -> str:
@@ -110,3 +114,22 @@ def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", of("assign"), of("access"), of("hex"), F.sha2(listed(patterns), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
+
+
+def counted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a training window."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = token_counts(read_table(spark, tables_dir, "documents"), tokenizer)
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > MOST_TOKENS).alias("over_limit"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A short code for every embedding, with its error and that of its label."""
+    codes, books = compress_vectors(read_table(spark, tables_dir, "embeddings"))
+    digest = F.lit(codebook_digest(books)).alias("codebooks_sha256")
+    return with_label_errors(codes).select("vec_id", "code", "error", "label_error", digest)
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, tables_dir, "documents"))
