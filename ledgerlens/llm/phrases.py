@@ -25,7 +25,7 @@ from ledgerlens.llm.common import bound_batches, stored
 
 LEAST, LONGEST, KEPT = 30, 4, 2000
 COVERED_PERCENT = 80
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 2 << 20
 FILTER_BITS = 26
 ROWS_AT_ONCE = 50_000
 COUNTS = "lang string, phrase string, n bigint"
