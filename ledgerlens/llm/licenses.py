@@ -6,9 +6,8 @@ block that holds enough of a notice must hold one of its rarest words (prefix
 filter), have enough words (length filter), and have enough words left from the
 first common one on (positional filter); only then are the sets compared.
 
-A block ends with a sentence or at a line without words, so a notice may be wrapped
-over lines.  Words from several lines count together only if they stand as close as
-in a notice; lists and code can run on for long and hold many common words.
+A block is a paragraph: lines up to one without words, so that a notice may be wrapped
+over lines and stand in comments.
 """
 
 from __future__ import annotations
@@ -28,23 +27,38 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-# Opening sentences of common public notices.
+# Whole paragraphs of common public notices.
 NOTICES = {
-    "apache-2.0-notice": "Licensed under the Apache License, Version 2.0 (the License)",
-    "apache-2.0-terms": "you may not use this file except in compliance with the License",
-    "gpl-notice": "This work is licensed under the GNU General Public License, version 3",
-    "gpl-terms": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-    "mit-notice": "Released under the MIT License",
-    "mit-terms": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    "bsd-terms": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "mpl-2.0-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "cc-by-notice": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "cc-by-nc-notice": "Licensed under CC BY-NC 4.0",
-    "cc0-notice": "To the extent possible under law, the author has waived all copyright and related rights to this work",
+    "apache-2.0-notice": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+        compliance with the License. You may obtain a copy of the License at""",
+    "apache-2.0-warranty": """Unless required by applicable law or agreed to in writing, software distributed under the License is
+        distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the
+        License for the specific language governing permissions and limitations under the License.""",
+    "gpl-terms": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
+        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)
+        any later version.""",
+    "mit-terms": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+        rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+        persons to whom the Software is furnished to do so, subject to the following conditions:""",
+    "isc-terms": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "bsd-terms": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        the following conditions are met:""",
+    "bsd-warranty": """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+        WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+        PURPOSE ARE DISCLAIMED.""",
+    "mpl-2.0-notice": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+        was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "cc-by-notice": """This work is licensed under the Creative Commons Attribution 4.0 International License. To view a copy of
+        this license, visit http://creativecommons.org/licenses/by/4.0/ or send a letter to Creative Commons, PO Box 1866,
+        Mountain View, CA 94042, USA.""",
+    "cc0-notice": """The person who associated a work with this deed has dedicated the work to the public domain by waiving all of
+        his or her rights to the work worldwide under copyright law, including all related and neighboring rights, to the
+        extent allowed by law.""",
 }
 CONTAINMENT = 0.75
-SPREAD = 2  # a wrapped notice, with marks of comments, takes at most so many times its words
-_BLOCK_END = re.compile(r"\n[^\w\n]*(?=\n)|(?<=[.!?;])\s")
+_BLOCK_END = re.compile(r"\n[^\w\n]*(?=\n)")
 # Bytes between words become spaces, A-Z lower case; bytes over 0x7F belong to words.
 _WORD_BYTES = bytes(
     b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else 0x20 for b in range(256)
@@ -75,12 +89,11 @@ class NoticeIndex:
 
     def __init__(self, notices: dict[str, str], frequency: dict[bytes, int], containment: float = CONTAINMENT):
         self.rank = {w: i for i, w in enumerate(sorted(frequency, key=lambda w: (frequency[w], w)))}
-        self.notices, self.prefixes, self.reach = [], {}, {}
+        self.notices, self.prefixes = [], {}
         for k, (label, notice) in enumerate(notices.items()):
             words = sorted(set(words_of(notice)), key=self.rank.__getitem__)
             least = ceil(containment * len(words) - 1e-9)
             self.notices.append((label, set(words), least))
-            self.reach[label] = SPREAD * len(words_of(notice))
             for at, word in enumerate(words[: len(words) - least + 1]):
                 self.prefixes.setdefault(word, []).append((k, at))
         self.rare = frozenset(self.prefixes)
@@ -101,38 +114,6 @@ class NoticeIndex:
                     found[label] = common / len(notice)
         return found
 
-    def block_matches(self, block: str) -> dict[str, float]:
-        """The same for a block of one or more lines."""
-        words = words_of(block)
-        found = self.matches(words)
-        if not found or "\n" not in block:
-            return found
-        lines = [set(words_of(line)) for line in block.split("\n")]
-        close = {}
-        for label, notice, least in self.notices:
-            if label in found:
-                common = max(most_within(words, notice, self.reach[label]), *(len(notice & line) for line in lines))
-                if common >= least:
-                    close[label] = common / len(notice)
-        return close
-
-
-def most_within(words: list[bytes], wanted: set[bytes], reach: int) -> int:
-    """How many of the wanted words stand within ``reach`` words, at most."""
-    places = [(i, w) for i, w in enumerate(words) if w in wanted]
-    inside: Counter = Counter()
-    most = first = 0
-    for i, word in places:
-        inside[word] += 1
-        while places[first][0] <= i - reach:
-            gone = places[first][1]
-            inside[gone] -= 1
-            if not inside[gone]:
-                del inside[gone]
-            first += 1
-        most = max(most, len(inside))
-    return most
-
 
 def phrase_places(words: list[bytes], phrases: list[tuple[list[bytes], str]]) -> list[tuple[int, str]]:
     """Where the words of a phrase stand one after another, with its label."""
@@ -173,7 +154,7 @@ def license_scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
                 found: dict[str, float] = {}
                 if not index.rare.isdisjoint(present):
                     for block in _BLOCK_END.split(text):
-                        for label, share in index.block_matches(block).items():
+                        for label, share in index.matches(words_of(block)).items():
                             found[label] = max(share, found.get(label, 0))
                 at = [a for a, _ in places]
                 rows.append(

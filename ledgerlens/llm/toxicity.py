@@ -11,17 +11,16 @@ seen.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from math import log
 
 import numpy as np
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import id_and_text, id_remainder, labelled_sample, map_texts, stored
+from ledgerlens.llm.common import id_and_text, labelled_sample, map_texts, stored
 from ledgerlens.llm.words import WordCodes
 
 SAMPLE_ROWS = 10_000
@@ -42,35 +41,26 @@ def stems(word: str) -> tuple[str, ...]:
     return tuple({word, word[:4] + "-", word[:5] + "-"}) if len(word) > 4 else (word,)
 
 
-def _stem_counts(texts: DataFrame, wanted: frozenset[str] | None) -> DataFrame:
-    """In how many of the texts each stem occurs."""
-
-    def count(batch: list[str]) -> dict:
-        found: Counter = Counter()
-        for text in batch:
-            own = {s for w in set(_LETTERS.findall(text.lower())) for s in stems(w)}
-            found.update(own if wanted is None else own & wanted)
-        return {"rows": [0] * len(found), "stem": list(found), "n": list(found.values())}
-
-    return map_texts(texts.select("text"), count, "stem string, n long").groupBy("stem").agg(F.sum("n").alias("n"))
+def _stems_of(text: Column) -> Column:
+    """The distinct :func:`stems` of a text."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nl}\p{No}]+"), F.lit(0)))
+    beginnings = F.flatten(F.transform(F.filter(words, lambda w: F.length(w) > 4), lambda w: F.array(*[F.concat(F.substring(w, 1, n), F.lit("-")) for n in (4, 5)])))
+    return F.array_distinct(F.concat(words, beginnings))
 
 
 def learn_lexicon(sample: DataFrame) -> frozenset[str]:
     """Stems whose share of toxic documents chance would not give to any stem."""
-    toxic, clean = (sample.where(F.col("label") == x) for x in (1, 0))
-    n_toxic, n_clean = toxic.count(), clean.count()
-    if not n_toxic or not n_clean:
+    n_toxic, n_all = sample.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
+    if not 0 < n_toxic < n_all:
         return frozenset()
-    counts = stored(_stem_counts(toxic, None), "toxic_stems")
-    share, bound = n_toxic / (n_toxic + n_clean), log(max(counts.count(), 1)) + 3
-    often = counts.where(F.col("n") * -log(share) >= bound)
-    frequent = {r["stem"]: r["n"] for r in often.collect()}  # each is in several documents of a bounded sample
-    also = {r["stem"]: r["n"] for r in _stem_counts(clean, frozenset(frequent)).collect()}
-
-    def evidence(t: int, c: int) -> float:
-        return t * log(t / (t + c) / share) + (c * log(c / (t + c) / (1 - share)) if c else 0)
-
-    return frozenset(s for s, t in frequent.items() if t > also.get(s, 0) and evidence(t, also.get(s, 0)) >= bound)
+    found = sample.select("label", F.explode(_stems_of(F.col("text"))).alias("stem"))
+    found = found.groupBy("stem").agg(F.count("*").cast("double").alias("n"), F.count_if(F.col("label") == 1).cast("double").alias("t")).where("t > 0")
+    counts = stored(found, "toxic_stems")
+    share, bound = n_toxic / n_all, log(max(counts.count(), 1)) + 3
+    n, t = F.col("n"), F.col("t")
+    clean = F.when(n > t, (n - t) * F.log((n - t) / n / (1 - share))).otherwise(0)
+    told = counts.where((t > n - t) & (t * F.log(t / n / share) + clean >= bound))
+    return frozenset(r["stem"] for r in told.select("stem").collect())  # each is in several documents of a bounded sample
 
 
 def _flags(lexicon: frozenset[str]) -> WordCodes:
@@ -138,14 +128,17 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, may_learn: Column | None
         return id_and_text(docs).select("doc_id", F.lit(float(1 in seen)).alias("score"))
     lexicon = learn_lexicon(sample)
     training = dense_features(sample, lexicon).join(F.broadcast(sample.select("doc_id", "label")), "doc_id")
-    training = stored(training.withColumn("features", array_to_vector("features")).repartition(1), "toxicity_training")
-    is_fitted = id_remainder(16) < 11
-    trees = GBTClassifier(labelCol="label", maxIter=TREES, maxDepth=3, seed=1).fit(training.where(is_fitted))
+    # Two thirds of either label are fitted; the others calibrate, if there are any.
+    turn = F.row_number().over(Window.partitionBy("label").orderBy(F.crc32(F.col("doc_id").cast("string").cast("binary")), "doc_id"))
+    training = stored(training.withColumns({"features": array_to_vector("features"), "fitted": turn % 3 > 0}).coalesce(1), "toxicity_training")
+    trees = GBTClassifier(labelCol="label", maxIter=TREES, maxDepth=3, seed=1).fit(training.where("fitted"))
     chance = vector_to_array("probability")[1]
-    unseen = trees.transform(training.where(~is_fitted)).select("label", chance.alias("chance"))
-    steps = IsotonicRegression(featuresCol="chance", labelCol="label", predictionCol="calibrated").fit(unseen)
     features = dense_features(docs, lexicon).withColumn("features", array_to_vector("features"))
-    scored = steps.transform(trees.transform(features).select("doc_id", chance.alias("chance")))
+    scored = trees.transform(features).select("doc_id", chance.alias("chance"))
+    if min(seen.values()) < 3:
+        return scored.withColumnRenamed("chance", "score")
+    unseen = trees.transform(training.where("not fitted")).select("label", chance.alias("chance"))
+    steps = IsotonicRegression(featuresCol="chance", labelCol="label", predictionCol="calibrated").fit(unseen)
     # A hundredth of the trees' own score orders documents on the same step.
     score = F.col("calibrated") * 0.99 + F.col("chance") * 0.01
-    return scored.select("doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), score)).alias("score"))
+    return steps.transform(scored).select("doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), score)).alias("score"))

@@ -78,15 +78,16 @@ def test_plain_windows_are_spread_over_the_ids(spark, monkeypatch):
 
 
 def test_license_labels_and_similar_notices(spark, odd_docs, no_docs):
+    mit = " ".join(NOTICES["mit-terms"].split())
     texts = {
         1: "Some text.\nThis work is licensed under the GNU General Public License, version 3.\nMIT license",
-        2: "Permission is hereby granted free of charge to any person obtaining copies of this software!",
+        2: mit.replace("copies of", "some") + " More words!",
         3: "the mit-License; apache  licenses",
         4: "permission to any person",
     }
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = {r["doc_id"]: r for r in license_scan(docs).collect()}
-    assert (found[1]["base_labels"], found[1]["labels"]) == ("gpl,mit", "gpl,gpl-notice,mit")
+    assert (found[1]["base_labels"], found[1]["labels"]) == ("gpl,mit", "gpl,mit")
     assert (found[1]["n_base"], found[1]["first_word"], found[1]["last_word"]) == (2, 8, 14)
     assert (found[2]["labels"], found[2]["n_base"], found[2]["first_word"]) == ("mit-terms", 0, None)
     assert 0.75 <= found[2]["score"] < 1
@@ -98,18 +99,46 @@ def test_license_labels_and_similar_notices(spark, odd_docs, no_docs):
     assert license_scan(no_docs).count() == 0
 
 
+def test_short_notices_get_no_label_of_another_licence(spark):
+    texts = [
+        "Released under the BSD License", "Released under the Apache License", "It was released under the terms of the license",
+        "Licensed under the EUPL License, Version 2.0",
+    ]
+    found = license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["labels"] for r in found] == ["", "apache", "", ""]
+
+
 def test_wrapped_notices(spark):
-    cc0, mit = NOTICES["cc0-notice"], NOTICES["mit-terms"]
+    mit = " ".join(NOTICES["mit-terms"].split())
     texts = {
-        1: "A title\n\n" + cc0.replace("all copyright ", "all copyright\n"),
+        1: "A title\n\n" + NOTICES["cc0-notice"],
         2: "# " + mit.replace("to any ", "to any\r\n# ") + "\r\n#\r\n# More text",
         3: "/*\n * " + "\n * ".join(mit.split()) + "\n */",
-        4: mit.replace("to any ", "to any\n\n"),  # two paragraphs
-        5: "\n".join(f"{w}\n{prose(i, 9)}" for i, w in enumerate(cc0.split())),  # a long list that has all words
-        6: prose(1, 90) + "\n" + " ".join(f"{w} {prose(i, 9)}" for i, w in enumerate(cc0.split())),  # all on one line
+        4: mit.replace("the rights ", "\n\nthe rights "),  # two paragraphs
     }
     found = {r["doc_id"]: (r["labels"], r["score"]) for r in license_scan(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
-    assert found == {1: ("cc0-notice", 1), 2: ("mit-terms", 1), 3: ("mit-terms", 1), 4: ("", 0), 5: ("", 0), 6: ("cc0-notice", 1)}
+    assert found == {1: ("cc0-notice", 1), 2: ("mit-terms", 1), 3: ("mit-terms", 1), 4: ("", 0)}
+
+
+def test_notices_equal_comparing_every_block_with_each(spark):
+    random = np.random.default_rng(6)
+    pool = [n.split() for n in NOTICES.values()]
+    docs = []
+    for i in range(400):
+        blocks = []
+        for _ in range(random.integers(1, 5)):
+            words = [w for w in pool[random.integers(len(pool))] if random.random() < 0.85] + prose(i, int(random.integers(1, 30))).split()
+            if random.random() < 0.3:
+                random.shuffle(words)
+            blocks.append("".join(w + ("\n" if random.random() < 0.1 else " ") for w in words).strip())
+        docs.append((i, "\n\n".join(blocks)))
+    sets = {label: set(re.findall(r"[a-z0-9]+", n.lower())) for label, n in NOTICES.items()}
+    expected = {}
+    for i, text in docs:
+        shares = {label: max(len(own & set(re.findall(r"[a-z0-9]+", b.lower()))) / len(own) for b in text.split("\n\n")) for label, own in sets.items()}
+        expected[i] = {label for label, share in shares.items() if share >= 0.75}
+    found = {r["doc_id"]: set(r["labels"].split(",")) - {"", "apache", "gpl", "mit", "cc-by"} for r in license_scan(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found == expected and sum(map(len, expected.values())) > 300
 
 
 def test_shards_are_even_and_keep_equal_texts_together(spark, odd_docs, no_docs):

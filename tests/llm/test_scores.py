@@ -40,6 +40,16 @@ def test_scores_of_odd_rows(spark, odd_docs, no_docs):
     assert quality_scores(odd_docs, labels).toPandas().score.between(0, 1).all()
 
 
+def test_toxicity_learns_from_few_labels(spark, odd_docs):
+    docs = spark.createDataFrame([(i, f"{prose(i)} {'awful you' if i % 4 == 0 else ''}") for i in range(80)] + [(None, None), (90, "")], "doc_id long, text string")
+    for n in (2, 3, 12, 80):
+        labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(max(n - 12, 0), n)], "doc_id long, toxic int")
+        found = toxicity_scores(docs, labels).toPandas()
+        assert len(found) == 82 and found.score.between(0, 1).all()
+    awful = found.doc_id % 4 == 0
+    assert found[awful].score.min() > found[~awful].score.max()
+
+
 def test_pipeline_keeps_columns_and_drops_copies(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{tables}/documents.parquet")
