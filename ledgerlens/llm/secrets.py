@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import id_and_text, map_texts
+from ledgerlens.llm.common import free_name, id_and_text, map_texts
 from ledgerlens.llm.words import WordCodes
 
 _ASSIGN = re.compile(
@@ -307,6 +307,7 @@ def without_secrets(
     Texts without secrets, null ones included, stay as they are.
     """
     finder = _find_secrets(docs, sample_rows, plain_windows)
+    new = free_name(docs, "clean_text")
 
     def setup():
         find = finder()
@@ -320,8 +321,8 @@ def without_secrets(
                         parts += [text[at:start], mark] if start >= at else []
                         at = end
                 clean.append("".join([*parts, text[at:]]) if spans else text)
-            return {"clean_text": clean}
+            return {new: clean}
 
         return each
 
-    return map_texts(docs, None, "clean_text string", setup).withColumnRenamed("clean_text", "text").select(docs.columns)
+    return map_texts(docs, None, f"`{new}` string", setup).withColumnRenamed(new, "text").select(docs.columns)

@@ -53,7 +53,7 @@ def test_toxicity_learns_from_few_labels(spark, odd_docs):
 def test_pipeline_keeps_columns_and_drops_copies(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    docs = docs.unionByName(docs.limit(3))
+    docs = docs.unionByName(docs.limit(3)).selectExpr("*", "lang as clean_text", "doc_id as row_key", "source as _row_key")
     columns, before = docs.columns, docs.count()
     for name, stage in corpus_pipeline.STAGES[1:]:
         result = stage(spark, docs, tables)
