@@ -64,6 +64,12 @@ def line_at(sy: Column, sxy: Column, n: Column, x: Column) -> Column:
     return F.when(n >= 2, sy.cast("double") / n + slope_of(sy, sxy, n) * (x - (n - 1) / 2.0))
 
 
+def line_sums() -> list[Column]:
+    """Aggregates of a series' monthly sales that fix its trend line."""
+    weighted = F.coalesce(F.sum(F.col("sales") * F.col("month_num")), F.lit(0))
+    return [total("sales").alias("sy"), weighted.alias("sxy")]
+
+
 def fit_series(sums: DataFrame, axis: DataFrame, keys: list[str]) -> DataFrame:
     """Per series key: n, Sy, Sxy, slope and intercept of the trend line.
 
@@ -73,8 +79,7 @@ def fit_series(sums: DataFrame, axis: DataFrame, keys: list[str]) -> DataFrame:
     j = on_axis(sums, axis)
     agg = j.groupBy(*keys).agg(
         F.max("n").alias("n"),
-        total("sales").alias("sy"),
-        F.coalesce(F.sum(F.col("sales") * F.col("month_num")), F.lit(0)).alias("sxy"),
+        *line_sums(),
     )
     return agg.select(
         *keys,
@@ -239,15 +244,15 @@ def product_history(clean: DataFrame, top_k: int = 10, forecast_k: int = 5) -> D
     return h.select("rank", "product", F.transform("history_dec", lambda v: v.cast("double")).alias("history"))
 
 
-def recent_stats(sparse: DataFrame, axis: DataFrame, keys: list[str], last: int = RECENT) -> DataFrame:
-    """Per series: the sum of its 2-dp monthly sales over the last
+def recent_sums(last: int = RECENT) -> list[Column]:
+    """Aggregates of a series: the sum of its 2-dp monthly sales over the last
     min(last, n) months (zeros count as 0) and that month count."""
-    j = on_axis(sparse, axis)
     recent = F.when(F.col("month_num") >= F.col("n") - last, F.round("sales", 2))
-    return j.groupBy(*keys).agg(
-        F.coalesce(F.sum(recent), F.lit(0)).cast(MONEY2).alias("recent_sum"),
-        F.least(F.max("n"), F.lit(last)).alias("recent_len"),
-    )
+    return [F.coalesce(F.sum(recent), F.lit(0)).cast(MONEY2).alias("recent_sum"), F.least(F.max("n"), F.lit(last)).alias("recent_len")]
+
+
+def recent_stats(sparse: DataFrame, axis: DataFrame, keys: list[str], last: int = RECENT) -> DataFrame:
+    return on_axis(sparse, axis).groupBy(*keys).agg(*recent_sums(last))
 
 
 def product_recent_mean(clean: DataFrame, last: int = RECENT) -> DataFrame:
@@ -256,7 +261,7 @@ def product_recent_mean(clean: DataFrame, last: int = RECENT) -> DataFrame:
     return stats.select("product", ratio_half_up(F.col("recent_sum"), F.col("recent_len"), 2).cast("double").alias("recent_mean"))
 
 
-def _forecast_values(fits: DataFrame, horizon: int) -> Column:
+def forecast_values(horizon: int) -> Column:
     """Array of the rounded forecast values at x = n..n+horizon-1 as 2-dp
     decimals; empty when n < 2."""
     xs = F.sequence(F.col("n"), F.col("n") + horizon - 1)
@@ -315,7 +320,7 @@ def _product_series(sparse: DataFrame, axis: DataFrame, products: DataFrame | No
         sparse = sparse.join(F.broadcast(products.select("product")), "product", "left_semi")
     fits = fit_series(sparse, axis, ["product"])
     stats = recent_stats(sparse, axis, ["product"])
-    return fits.join(stats, "product").withColumn("fc", _forecast_values(fits, horizon))
+    return fits.join(stats, "product").withColumn("fc", forecast_values(horizon))
 
 
 def product_forecasts(clean: DataFrame, top_k: int = 10, forecast_k: int = 5, horizon: int = HORIZON) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.values import money_round, ratio_half_up
+from ledgerlens.operators.joins import with_one_row
 
 
 def total(c: str) -> Column:
@@ -88,22 +89,23 @@ def category_sales(clean: DataFrame) -> DataFrame:
     return _as_double(category_sums(clean), "sales")
 
 
-def category_share(clean: DataFrame) -> DataFrame:
-    """Each category's percentage of categorised sales, 1 dp, half up.
+def whole_of(value: str) -> list[Column]:
+    """Aggregates that :func:`share_of` needs: the total and the least value."""
+    return [F.sum(value).alias("whole"), F.min(value).alias("least")]
 
-    Null on every row when the categorised total is 0 or any category is
-    negative (a pie cannot show it).  The window runs over the aggregated
-    categories only, never over the fact table.
-    """
+
+def share_of(value: str) -> Column:
+    """Percentage of ``whole``, 1 dp, half up; null if that is 0 or the ``least``
+    value is negative (a pie cannot show it)."""
+    shown = (F.col("whole") != 0) & (F.col("least") >= 0)
+    return F.when(shown, ratio_half_up(F.col(value) * 100, F.col("whole"), 1)).cast("double")
+
+
+def category_share(clean: DataFrame) -> DataFrame:
+    """Each category's percentage of categorised sales (see :func:`share_of`)."""
     cats = category_sums(clean)
-    everything = Window.partitionBy()
-    whole = F.sum("sales").over(everything)
-    negative = F.min("sales").over(everything) < 0
-    share = ratio_half_up(F.col("sales") * 100, whole, 1)
-    return cats.select(
-        "category",
-        F.col("sales").cast("double").alias("sales"),
-        F.when((whole == 0) | negative, F.lit(None)).otherwise(share).cast("double").alias("share_pct"),
+    return with_one_row(cats, cats.agg(*whole_of("sales"))).select(
+        "category", F.col("sales").cast("double").alias("sales"), share_of("sales").alias("share_pct")
     )
 
 
@@ -172,11 +174,13 @@ def bottom_products(clean: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def top_per_group(df: DataFrame, group: list[str], k: int, value: str = "sales", key: str = "product") -> DataFrame:
-    """Rank ``key`` within each group by ``value`` desc, ties by key; keep
+def top_per_group(
+    df: DataFrame, group: list[str], k: int, value: str = "sales", key: str = "product", descending: bool = True
+) -> DataFrame:
+    """Rank ``key`` within each group by ``value``, ties by key; keep
     ranks 1..k.  The rank filter lets Spark keep only k rows per group on
     the map side before the shuffle."""
-    w = Window.partitionBy(*group).orderBy(F.col(value).desc(), F.col(key).asc())
+    w = Window.partitionBy(*group).orderBy(F.col(value).desc() if descending else F.col(value).asc(), F.col(key).asc())
     return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.values import money_round
-from ledgerlens.operators.clean import CLEAN_COLUMNS, REPEAT_KEY, clean_sales, dated, typed_lines, with_calendar
+from ledgerlens.operators.clean import CLEAN_COLUMNS, REPEAT_KEY, dated, drop_repeats, typed_lines, with_calendar
 from ledgerlens.operators.headers import with_layout
 from ledgerlens.operators.metrics import top_per_group, total
 
@@ -58,8 +58,12 @@ def region_reports(clean: DataFrame) -> DataFrame:
 def upload_reports(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Per upload: status, and for accepted files the report of that file
     alone (rows, totals, best year, months, top product)."""
-    clean = clean_sales(lines, uploads, scope=["upload_id"])
-    summary = scope_summary(clean, "upload_id")
+    return reports_of_typed(uploads, typed_lines(lines, uploads))
+
+
+def reports_of_typed(uploads: DataFrame, typed: DataFrame) -> DataFrame:
+    """:func:`upload_reports` from lines that are typed already."""
+    summary = scope_summary(with_calendar(drop_repeats(typed, ["upload_id"])), "upload_id")
     # An upload whose header passes is accepted exactly when it yields a
     # clean row (a dated line), so the status comes from the same pass.
     lay = with_layout(uploads).select("upload_id", "account_id", "header_status")

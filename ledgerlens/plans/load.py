@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import run_folder, stored
 from ledgerlens.operators.clean import CLEAN_COLUMNS, REPEAT_KEY, dated, drop_repeats, typed_lines, with_calendar, with_date_order
-from ledgerlens.operators.validation import accepted_uploads, upload_validation
+from ledgerlens.operators.validation import accepted_uploads, validate_typed
 from ledgerlens.sources import tables as T
 
 
@@ -18,15 +18,19 @@ class NoCleanRows(RuntimeError):
 
 
 def load_clean(uploads: DataFrame, lines: DataFrame, out: str, product_name: str | None = None) -> DataFrame:
-    """Load every accepted upload into one clean table.
+    """Load every accepted upload into one clean table (see :func:`load_typed`)."""
+    return load_typed(uploads, stored(dated(typed_lines(lines, uploads, product_name)), "typed_lines"), out)
+
+
+def load_typed(uploads: DataFrame, typed: DataFrame, out: str) -> DataFrame:
+    """Load the stored, typed and dated lines of all uploads into one clean table.
 
     Writes ``rejected`` (the validation record of every refused upload) and
     ``clean`` under ``out``, checks the stored table is not empty, and returns it
     read back, so later steps start from storage rather than from the lineage.
     """
-    upload_validation(uploads, lines).where(F.col("status") != "accepted").write.parquet(f"{out}/rejected")
-    rows = with_calendar(drop_repeats(typed_lines(lines, uploads, product_name))).select(*CLEAN_COLUMNS)
-    rows.write.parquet(f"{out}/clean")
+    validate_typed(uploads, typed).where(F.col("status") != "accepted").write.parquet(f"{out}/rejected")
+    with_calendar(drop_repeats(typed)).select(*CLEAN_COLUMNS).write.parquet(f"{out}/clean")
     loaded = uploads.sparkSession.read.parquet(f"{out}/clean")
     if loaded.isEmpty():
         raise NoCleanRows("no accepted line has a valid order date")

@@ -7,11 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.config import run_folder
+from ledgerlens.config import run_folder, stored
 from ledgerlens.functions.values import money_round
 from ledgerlens.operators import forecast as FC
 from ledgerlens.operators import metrics as M
+from ledgerlens.operators.dashboards import Dashboards
 from ledgerlens.operators.joins import with_one_row
+from ledgerlens.operators.scoped import scoped_clean
 from ledgerlens.plans.load import NoCleanRows
 from ledgerlens.operators.clean import CLEAN_COLUMNS, clean_sales
 from ledgerlens.sources import report_store as RS
@@ -77,6 +79,19 @@ def sales_report(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return spark.read.parquet(f"{out}/sales_report")
 
 
+def account_dashboards(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every report table for every account, from its own accepted uploads alone.
+
+    Each table is written to ``<out>/<table>`` with an ``account_id``; the trend labels
+    are returned.
+    """
+    out = out_dir or run_folder(spark, "account_dashboards")
+    clean = stored(scoped_clean(T.uploads(spark, tables_dir), T.upload_lines(spark, tables_dir), "account_id"), "account_rows")
+    for name, table in Dashboards(clean).tables().items():
+        table.write.parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/product_trends")
+
+
 def report_write_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every report table as parquet, JSON and CSV, read each back and
     compare: exactly for parquet, as JSON text for the text formats."""

@@ -15,6 +15,8 @@ from __future__ import annotations
 import csv
 import io
 import sys
+import zipfile
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
@@ -25,7 +27,9 @@ from pyspark.sql import functions as F
 
 LATIN1 = "ISO-8859-1"
 ROWS_AT_ONCE = 10_000
-ROWS_SCHEMA = "path string, line_no int, cells array<string>"
+ROWS_SCHEMA = "path string, line_no int, cells array<string>, problem string"
+# What the decoders raise for a file that is damaged or not of its kind.
+DAMAGED = (csv.Error, zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, ValueError, EOFError)
 
 # Code in this module runs inside Python workers; ship it by value so that
 # executors need no installed copy of the package.
@@ -61,14 +65,20 @@ def fitted(records: Iterable[tuple[int, list[str | None]]]) -> Iterator[tuple[in
 
 
 def decoded_rows(files: DataFrame, decode: Callable[[str, bytes], Iterable[tuple[int, list[str | None]]]]) -> DataFrame:
-    """(path, line_no, cells) of files with ``path`` and ``content``."""
+    """(path, line_no, cells, problem) of files with ``path`` and ``content``.
+
+    A file that can't be read to its end has a row with its ``problem`` and no number.
+    """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"], strict=True):
-                rows = fitted(decode(path, bytes(content)))
-                while part := list(islice(rows, ROWS_AT_ONCE)):
-                    yield pd.DataFrame({"path": path, "line_no": [n for n, _ in part], "cells": [c for _, c in part]})
+                try:
+                    rows = fitted(decode(path, bytes(content)))
+                    while part := list(islice(rows, ROWS_AT_ONCE)):
+                        yield pd.DataFrame({"path": path, "line_no": [n for n, _ in part], "cells": [c for _, c in part], "problem": None})
+                except DAMAGED as error:
+                    yield pd.DataFrame({"path": [path], "line_no": [None], "cells": [None], "problem": [f"{type(error).__name__}: {error}"]})
 
     return files.select("path", "content").mapInPandas(read, ROWS_SCHEMA)
 
@@ -78,7 +88,10 @@ def binary_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
 
 
 def upload_lines_of(rows: DataFrame) -> DataFrame:
-    return rows.where("line_no > 0").select(upload_id_of(F.col("path")).alias("upload_id"), "line_no", "cells")
+    """The lines; a damaged file is an error."""
+    sound = F.when(F.col("problem").isNull(), F.col("line_no")).otherwise(F.raise_error(F.concat("path", F.lit(": "), "problem")).cast("int"))
+    lines = rows.select("path", sound.alias("line_no"), "cells").where("line_no > 0")
+    return lines.select(upload_id_of(F.col("path")).alias("upload_id"), "line_no", "cells")
 
 
 def read_csv_uploads(spark: SparkSession, paths: list[str] | str, detect_encoding: bool = False) -> DataFrame:

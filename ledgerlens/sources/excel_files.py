@@ -28,7 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def decode_xlsx(content: bytes) -> list[tuple[int, list[str | None]]]:
-    """Rows of the first sheet as ``(row_no, cells)``; row_no is 1-based.
+    """Rows of the first sheet as ``(row_no, cells)``; row_no is 1-based, and row 1
+    is always there, as wide as the sheet's used range.
 
     Self-contained (standard library only) so that executors need nothing
     beyond Python itself.
@@ -91,8 +92,11 @@ def decode_xlsx(content: bytes) -> list[tuple[int, list[str | None]]]:
         return n - 1
 
     rows: list[tuple[int, list[str | None]]] = []
+    used = 0
     with zf.open(target) as fh:
         for _, el in ET.iterparse(fh):
+            if el.tag == f"{main}dimension":
+                used = col_index((el.get("ref") or "").split(":")[-1]) + 1
             if el.tag != f"{main}row":
                 continue
             r_no = int(el.get("r") or (len(rows) + 1))
@@ -124,7 +128,9 @@ def decode_xlsx(content: bytes) -> list[tuple[int, list[str | None]]]:
             width = max(cells) + 1 if cells else 0
             rows.append((r_no, [cells.get(i) for i in range(width)]))
             el.clear()
-    return rows
+    # Blank cells are left out of a sheet, so a header may be wider than its last text.
+    header = rows.pop(0)[1] if rows and rows[0][0] == 1 else []
+    return [(1, header + [None] * (used - len(header))), *rows]
 
 
 def numbered_lines(data: bytes) -> Iterator[tuple[int, list[str | None]]]:

@@ -5,14 +5,17 @@ binary-workbook decoder that is not bundled, anything else is refused.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.sources.csv_files import binary_files, decode_csv, decoded_rows, upload_id_of, upload_lines_of
+from ledgerlens.config import stored
+from ledgerlens.sources.csv_files import binary_files, decode_csv, decoded_rows, upload_id_of
 from ledgerlens.sources.excel_files import numbered_lines
 
 READABLE = ("csv", "xlsx")
@@ -21,29 +24,48 @@ READABLE = ("csv", "xlsx")
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _with_format(df: DataFrame) -> DataFrame:
-    return df.withColumn("format", F.lower(F.regexp_extract("path", r"\.([^./]+)$", 1)))
+def _format() -> Column:
+    return F.lower(F.regexp_extract("path", r"\.([^./]+)$", 1))
 
 
-def _rows(spark: SparkSession, folder: str, detect_encoding: bool) -> DataFrame:
+def _file_id() -> Column:
+    """The number that names a file, else a hash of its path."""
+    return F.coalesce(upload_id_of(F.col("path")), F.xxhash64("path"))
+
+
+def _listed(spark: SparkSession, folder: str) -> DataFrame:
+    """``path`` and ``uploaded_at`` of every file.
+
+    Spark's readers pass over empty files, so the names come from the list that the
+    reader makes of the folder; only names go that way.
+    """
+    files = binary_files(spark, folder)
+    names = [(re.sub("^file:/+", "file:/", unquote(path)),) for path in files.inputFiles()]
+    times = files.select(F.regexp_replace("path", "^file:/+", "file:/").alias("path"), F.col("modificationTime").alias("uploaded_at"))
+    return spark.createDataFrame(names, "path string").join(times, "path", "left")
+
+
+def _decoded(spark: SparkSession, folder: str, detect_encoding: bool) -> DataFrame:
+    """The rows of every readable file, each decoded once and then stored."""
+
     def decode(path: str, data: bytes) -> Iterable[tuple[int, list[str | None]]]:
         return decode_csv(data, detect_encoding) if path.lower().endswith(".csv") else numbered_lines(data)
 
-    files = _with_format(binary_files(spark, folder))
-    return decoded_rows(files.where(F.col("format").isin(*READABLE)), decode)
+    rows = decoded_rows(binary_files(spark, folder).where(_format().isin(*READABLE)), decode)
+    return stored(rows.withColumn("path", F.regexp_replace("path", "^file:/+", "file:/")), "decoded_files")
 
 
 def read_upload_folder(spark: SparkSession, folder: str, detect_encoding: bool = True) -> DataFrame:
     """``(upload_id, format, status, line_no, cells)``: a row with status 'read'
     for each line, and one row for each file not read, with its status
-    ('unsupported_format' or 'refused_extension') and null line fields."""
-    lines = _with_format(_rows(spark, folder, detect_encoding).where("line_no > 0"))
-    read = lines.select(upload_id_of(F.col("path")).alias("upload_id"), "format", F.lit("read").alias("status"), "line_no", "cells")
-    files = _with_format(binary_files(spark, folder).select("path"))
-    refused = files.where(~F.col("format").isin(*READABLE)).select(
-        upload_id_of(F.col("path")).alias("upload_id"),
-        "format",
-        F.when(F.col("format") == "xls", "unsupported_format").otherwise("refused_extension").alias("status"),
+    ('damaged', 'unsupported_format' or 'refused_extension') and null line fields."""
+    rows = _decoded(spark, folder, detect_encoding).where("line_no > 0 or problem is not null")
+    status = F.when(F.col("problem").isNull(), "read").otherwise("damaged")
+    read = rows.select(_file_id().alias("upload_id"), _format().alias("format"), status.alias("status"), "line_no", "cells")
+    refused = _listed(spark, folder).where(~_format().isin(*READABLE)).select(
+        _file_id().alias("upload_id"),
+        _format().alias("format"),
+        F.when(_format() == "xls", "unsupported_format").otherwise("refused_extension").alias("status"),
         F.lit(None).cast("int").alias("line_no"),
         F.lit(None).cast("array<string>").alias("cells"),
     )
@@ -53,18 +75,25 @@ def read_upload_folder(spark: SparkSession, folder: str, detect_encoding: bool =
 def uploads_from_folder(spark: SparkSession, folder: str, detect_encoding: bool = True) -> tuple[DataFrame, DataFrame]:
     """The tables ``uploads`` and ``upload_lines`` of a folder of files.
 
-    ``clean_sales(lines, uploads)`` and every report on it then work on the
-    files.  A file's id is its base name, its upload time that of its last change; the
-    account is unknown.
+    ``clean_sales(lines, uploads)`` and every report on it then work on the files.
+    Every file has a row in ``uploads``.  Its id is the number that names it, else a
+    hash of its path; its upload time is that of its last change (null for an empty
+    file), and the account is unknown.  A file without a header row has an empty header.  ``problem`` tells why a
+    file with an allowed extension couldn't be read; its header is empty too, so that no
+    job uses its lines.
     """
-    rows = _rows(spark, folder, detect_encoding)
-    files = binary_files(spark, folder).select("path", F.col("modificationTime").alias("uploaded_at"))
-    headers = rows.where("line_no = 0").select("path", F.col("cells").alias("header"))
-    uploads = headers.join(files, "path").select(
-        upload_id_of(F.col("path")).alias("upload_id"),
+    rows = _decoded(spark, folder, detect_encoding)
+    heads = rows.where("line_no = 0 or problem is not null").groupBy("path").agg(F.max("problem").alias("problem"), F.max("cells").alias("header"))
+    files = _listed(spark, folder).join(heads, "path", "left")
+    unsupported = F.when(_format() == "xls", F.lit("binary workbooks are not read"))
+    uploads = files.select(
+        _file_id().alias("upload_id"),
         F.lit(None).cast("bigint").alias("account_id"),
         F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
         "uploaded_at",
-        F.transform("header", lambda h: F.coalesce(h, F.lit(""))).alias("header"),
+        F.when(F.col("problem").isNull() & F.col("header").isNotNull(), F.transform("header", lambda h: F.coalesce(h, F.lit(""))))
+        .otherwise(F.array().cast("array<string>"))
+        .alias("header"),
+        F.coalesce("problem", unsupported).alias("problem"),
     )
-    return uploads, upload_lines_of(rows)
+    return uploads, rows.where("line_no > 0").select(_file_id().alias("upload_id"), "line_no", "cells")
