@@ -35,6 +35,7 @@ BANDS, ROWS = 24, 4
 SKETCH_LONGS = 8
 BROADCAST_IDS = 1_000_000
 SHINGLES_AT_ONCE = 4096
+REMEMBERED_WORDS = 50_000  # hashing a word again is cheaper than the memory of more
 LARGE_GROUP = 32
 ROWS_PER_BLOCK = 512
 _RANDOM = np.random.default_rng(7)
@@ -56,7 +57,7 @@ def _word_hashes(words: list[str]) -> list[bytes]:
 
 
 def word_hashes() -> WordCodes:
-    return WordCodes(_word_hashes, np.uint64)
+    return WordCodes(_word_hashes, np.uint64, remembered=REMEMBERED_WORDS)
 
 
 def shingle_set(words: np.ndarray) -> np.ndarray:
