@@ -25,6 +25,10 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.sources.large_csv import read_large_csv
+
+# Files up to this size are decoded by one task each; larger ones are cut into splits.
+WHOLE_BYTES = 256 * 1024 * 1024
 LATIN1 = "ISO-8859-1"
 ROWS_AT_ONCE = 10_000
 ROWS_SCHEMA = "path string, line_no int, cells array<string>, problem string"
@@ -87,6 +91,25 @@ def binary_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     return spark.read.format("binaryFile").load([paths] if isinstance(paths, str) else list(paths))
 
 
+def csv_rows(files: DataFrame, detect_encoding: bool = False, whole_bytes: int = WHOLE_BYTES) -> DataFrame:
+    """The rows that :func:`decoded_rows` gives for CSV files, whatever their size."""
+    rows = decoded_rows(files.where(F.col("length") <= whole_bytes), lambda _, data: decode_csv(data, detect_encoding))
+    large = [row["path"] for row in files.where(F.col("length") > whole_bytes).select("path").collect()]
+    if not large:
+        return rows
+    records = read_large_csv(files.sparkSession, large, detect_encoding)
+    widths = records.where("record = 0").select("path", F.size("cells").alias("width"))  # one row a large file
+    places = F.when(F.col("width") > 0, F.sequence(F.lit(0), F.col("width") - 1)).otherwise(F.array().cast("array<int>"))
+    fit = F.transform(places, lambda i: F.nullif(F.get("cells", i), F.lit("")))
+    split = records.join(F.broadcast(widths), "path").select(
+        "path",
+        F.col("record").cast("int").alias("line_no"),
+        F.when(F.col("record") == 0, F.col("cells")).otherwise(fit).alias("cells"),
+        F.lit(None).cast("string").alias("problem"),
+    )
+    return rows.unionByName(split)
+
+
 def upload_lines_of(rows: DataFrame) -> DataFrame:
     """The lines; a damaged file is an error."""
     sound = F.when(F.col("problem").isNull(), F.col("line_no")).otherwise(F.raise_error(F.concat("path", F.lit(": "), "problem")).cast("int"))
@@ -100,4 +123,4 @@ def read_csv_uploads(spark: SparkSession, paths: list[str] | str, detect_encodin
     ``paths`` is a folder, a glob or a list of files named ``<id>.csv``.  With
     ``detect_encoding`` files that aren't valid UTF-8 are read as ISO-8859-1.
     """
-    return upload_lines_of(decoded_rows(binary_files(spark, paths), lambda _, data: decode_csv(data, detect_encoding)))
+    return upload_lines_of(csv_rows(binary_files(spark, paths), detect_encoding))

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark import cloudpickle
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import stored
-from ledgerlens.sources.csv_files import binary_files, decode_csv, decoded_rows, upload_id_of
+from ledgerlens.sources.csv_files import binary_files, csv_rows, decoded_rows, upload_id_of
 from ledgerlens.sources.excel_files import numbered_lines
 
 READABLE = ("csv", "xlsx")
@@ -47,11 +46,9 @@ def _listed(spark: SparkSession, folder: str) -> DataFrame:
 
 def _decoded(spark: SparkSession, folder: str, detect_encoding: bool) -> DataFrame:
     """The rows of every readable file, each decoded once and then stored."""
-
-    def decode(path: str, data: bytes) -> Iterable[tuple[int, list[str | None]]]:
-        return decode_csv(data, detect_encoding) if path.lower().endswith(".csv") else numbered_lines(data)
-
-    rows = decoded_rows(binary_files(spark, folder).where(_format().isin(*READABLE)), decode)
+    files = binary_files(spark, folder)
+    texts = csv_rows(files.where(_format() == "csv"), detect_encoding)
+    rows = texts.unionByName(decoded_rows(files.where(_format() == "xlsx"), lambda _, data: numbered_lines(data)))
     return stored(rows.withColumn("path", F.regexp_replace("path", "^file:/+", "file:/")), "decoded_files")
 
 
