@@ -79,15 +79,18 @@ def withdraw(load_dir: str, uploads: DataFrame, lines: DataFrame, chosen: DataFr
     return spark.read.schema(loaded.schema).parquet(table)
 
 
+def latest_of_accounts(uploads: DataFrame) -> DataFrame:
+    """The id of the upload that arrived last in each account."""
+    latest = F.max_by("upload_id", F.struct("uploaded_at", "upload_id")).alias("upload_id")
+    return uploads.groupBy("account_id").agg(latest).select("upload_id")
+
+
 def withdraw_uploads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load all uploads, then withdraw the latest accepted one of each account."""
     out = out_dir or run_folder(spark, "withdraw_uploads")
     clean_sales_load(spark, tables_dir, out)
     uploads, lines = T.uploads(spark, tables_dir), T.upload_lines(spark, tables_dir)
-    latest = accepted_uploads(uploads, lines).groupBy("account_id").agg(
-        F.max_by("upload_id", F.struct("uploaded_at", "upload_id")).alias("upload_id")
-    )
-    return withdraw(out, uploads, lines, latest)
+    return withdraw(out, uploads, lines, latest_of_accounts(accepted_uploads(uploads, lines)))
 
 
 def record_batches(batches: DataFrame, state: str) -> None:
