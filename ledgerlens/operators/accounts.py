@@ -25,6 +25,18 @@ def validate_contacts(signups: DataFrame) -> DataFrame:
     return signups.select("request_id", reason.alias("reason"))
 
 
+def screened_signups(signups: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each post with the ``reason`` that it's refused for by itself: its format, or a
+    contact that an account holds.  Works on streams too."""
+    reason = F.when(~valid_email(F.col("email")), "invalid_email").when(~valid_mobile(F.col("mobile")), "invalid_mobile")
+    checked = signups.select("request_id", "submitted_at", email_key(F.col("email")).alias("ekey"), "mobile", reason.alias("format_reason"))
+    emails = accounts.select(email_key(F.col("email")).alias("ekey")).distinct().withColumn("e_taken", F.lit(True))
+    mobiles = accounts.select("mobile").distinct().withColumn("m_taken", F.lit(True))
+    taken = F.when(F.col("e_taken"), "email_taken").when(F.col("m_taken"), "mobile_taken")
+    known = checked.join(emails, "ekey", "left").join(mobiles, "mobile", "left")
+    return known.select("request_id", "submitted_at", "ekey", "mobile", F.coalesce("format_reason", taken).alias("reason"))
+
+
 def _with_reasons(signups: DataFrame, accounts: DataFrame) -> DataFrame:
     checked = signups.select(
         "request_id",

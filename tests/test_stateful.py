@@ -77,6 +77,32 @@ def test_streaming_admission_equals_batch(spark, small):
     assert _same(got, exp)
 
 
+def test_late_earlier_posts_change_decisions(spark, small):
+    """Posts land latest first, one file a micro-batch and in two runs."""
+    posts, accounts = T.signups(spark, small), T.accounts(spark, small)
+    landing, state = tempfile.mkdtemp(prefix="ledgerlens-posts-"), tempfile.mkdtemp(prefix="ledgerlens-su-")
+    middle = posts.agg(F.median(F.unix_seconds(F.col("submitted_at").cast("timestamp")))).first()[0]
+    late = F.unix_seconds(F.col("submitted_at").cast("timestamp")) > middle
+    for part in (posts.where(late), posts.where(~late)):
+        part.repartition(2).write.mode("append").parquet(landing)
+        seen = spark.read.parquet(landing)
+        for _ in range(2):  # the second run has nothing new
+            got = signup_stream.run_admission_stream(spark, landing, accounts, state, files_per_batch=1)
+            assert _same(got, A.admission_decisions(seen, accounts))
+            added = signup_stream.new_accounts(spark, state)
+            admitted = seen.join(got.where("decision = 'admitted'"), "request_id", "left_semi")
+            fields = ["email", "mobile", "owner"]
+            assert sorted(map(tuple, added.select(fields).collect())) == sorted(map(tuple, admitted.select(fields).collect()))
+            assert added.select("id").distinct().count() == added.count()
+
+
+def test_streaming_admission_without_posts(spark, small):
+    folder = tempfile.mkdtemp(prefix="ledgerlens-none-")
+    T.signups(spark, small).limit(0).write.parquet(f"{folder}/signups.parquet")
+    T.accounts(spark, small).write.parquet(f"{folder}/accounts.parquet")
+    assert signup_stream.streaming_signup_admission(spark, folder).count() == 0
+
+
 def test_signup_admission_appends_once(spark, small):
     out = tempfile.mkdtemp(prefix="ledgerlens-adm-")
     decisions = accounts_jobs.signup_admission(spark, small, out)
