@@ -2,11 +2,10 @@
 
 Documents are tokenised once and cut only where they exceed a sequence.  Their
 pieces are dealt evenly to groups of a bounded size, and each group is packed
-on its own: a best-fit start, then a local search that lets the emptiest
-sequence give up its pieces.  It moves a piece, exchanges one piece for a
-shorter one or two pieces for one, always the change that adds most to the sum
-of squared fills, until the sequence is empty or nothing improves.  A group
-wastes about one sequence at most, whatever the number of groups.
+on its own by a local search.  Every piece starts in a sequence of its own.  The
+fullest underfull sequence then takes length from emptier ones: it moves a piece
+in, or exchanges one or two of its pieces for a longer one.  Each change adds to
+the sum of squared fills, and sequences left empty disappear.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from __future__ import annotations
 import array
 import base64
 import zlib
+from collections import defaultdict
+from itertools import chain, combinations
 from pathlib import Path
 
 import numpy as np
@@ -85,8 +86,7 @@ def token_pieces(docs: DataFrame, rank_file: str, end_id: int, length: int = SEQ
 
 def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The sequence of each piece, numbered from 0, and its offset there."""
-    sequence = _best_fit(lengths, capacity)
-    _empty_sequences(lengths, sequence, capacity)
+    sequence = _search(lengths.tolist(), capacity)
     sequence = np.unique(sequence, return_inverse=True)[1]
     order = np.argsort(sequence, kind="stable")
     ends = np.cumsum(lengths[order])
@@ -97,76 +97,93 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     return sequence, offset
 
 
-def _best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """Longest first, each piece goes to the fullest sequence that has room."""
-    sequence = np.empty(len(lengths), dtype=np.int64)
-    open_at: list[list[int]] = [[] for _ in range(capacity + 1)]
-    rooms, opened = 0, 0  # bit r of rooms: a sequence has room r
-    for i, size in sorted(enumerate(lengths.tolist()), key=lambda x: -x[1]):
-        fits = rooms >> size
-        if fits:
-            room = size + (fits & -fits).bit_length() - 1
-            at = open_at[room].pop()
-            if not open_at[room]:
-                rooms ^= 1 << room
-        else:
-            room, at, opened = capacity, opened, opened + 1
-        sequence[i] = at
-        open_at[room - size].append(at)
-        rooms |= 1 << (room - size)
+class _Shelves:
+    """Items by a whole number each; the bits of ``used`` are the numbers in use."""
+
+    def __init__(self):
+        self.items: dict[int, dict[int, None]] = defaultdict(dict)
+        self.used = 0
+
+    def add(self, number: int, item: int) -> None:
+        self.items[number][item] = None
+        self.used |= 1 << number
+
+    def remove(self, number: int, item: int) -> None:
+        del self.items[number][item]
+        if not self.items[number]:
+            self.used ^= 1 << number
+
+    def largest(self, limit: int) -> int:
+        """The largest number in use up to ``limit``, or -1."""
+        return (self.used & ((2 << limit) - 1)).bit_length() - 1
+
+    def last(self, number: int) -> int:
+        return next(reversed(self.items[number]))
+
+
+def _search(size: list[int], capacity: int) -> list[int]:
+    """The sequence of each piece, after passes over all underfull sequences until
+    one pass changes nothing or no smaller number of sequences is possible."""
+    sequence = list(range(len(size)))
+    inside = [[i] for i in sequence]
+    fill = size.copy()
+    least = -(-sum(size) // capacity)
+    improved = True
+    while improved and sum(f > 0 for f in fill) > least:
+        improved = False
+        waiting, offered = _Shelves(), _Shelves()  # sequences by fill, and their pieces by length
+        for s, f in enumerate(fill):
+            if 0 < f < capacity:
+                waiting.add(f, s)
+                for i in inside[s]:
+                    offered.add(size[i], i)
+        while waiting.used:
+            taker = waiting.last(waiting.largest(capacity))
+            waiting.remove(fill[taker], taker)
+            for i in inside[taker]:
+                offered.remove(size[i], i)
+            while change := _best_change(size, inside[taker], capacity - fill[taker], offered, capacity):
+                gain, taken, returned = change
+                giver = sequence[taken]
+                waiting.remove(fill[giver], giver)
+                offered.remove(size[taken], taken)
+                inside[giver].remove(taken)
+                inside[taker].append(taken)
+                sequence[taken] = taker
+                for i in returned:
+                    inside[taker].remove(i)
+                    inside[giver].append(i)
+                    sequence[i] = giver
+                    offered.add(size[i], i)
+                fill[taker] += gain
+                fill[giver] -= gain
+                if fill[giver]:
+                    waiting.add(fill[giver], giver)
+                improved = True
     return sequence
 
 
-def _empty_sequences(lengths: np.ndarray, sequence: np.ndarray, capacity: int) -> None:
-    """Improve ``sequence`` in place until no more sequences can be emptied."""
-    fill = np.bincount(sequence, weights=lengths).astype(np.int64)
-    least = -(-int(lengths.sum()) // capacity)
-    stuck = np.zeros(len(fill), dtype=bool)
-    while np.count_nonzero(fill) > least:
-        givers = np.flatnonzero((fill > 0) & (fill < capacity) & ~stuck)
-        if not len(givers):
-            return
-        giver = givers[np.argmin(fill[givers])]
-        while fill[giver] and _exchange(lengths, sequence, fill, giver, capacity):
-            pass
-        stuck[giver] = True
-
-
-def _exchange(lengths: np.ndarray, sequence: np.ndarray, fill: np.ndarray, giver: int, capacity: int) -> bool:
-    """Make the best change that moves length from ``giver`` to another
-    sequence; False if none adds to the sum of squared fills."""
-    own = np.flatnonzero(sequence == giver)
-    others = np.flatnonzero((fill > 0) & (fill < capacity))
-    others = others[others != giver]
-    items = np.flatnonzero((fill[sequence] < capacity) & (sequence != giver))
-    # What a taker gives back: one of its pieces, or nothing (-1).
-    back = np.r_[items, np.full(len(others), -1)]
-    taker = np.r_[sequence[items], others]
-    back_length = np.r_[lengths[items], np.zeros(len(others), dtype=np.int64)]
-    room = capacity - fill[taker]
-    offers = {int(lengths[i]): (i,) for i in own}
-    sizes = list(offers.items())
-    for k, (a, (i,)) in enumerate(sizes):
-        for b, (j,) in sizes[k + 1 :]:
-            offers.setdefault(a + b, (i, j))
-    for i, j in zip(own, own[1:], strict=False):
-        if lengths[i] == lengths[j]:
-            offers.setdefault(int(2 * lengths[i]), (i, j))
-    best, change = 0, None
-    for size, given in offers.items():
-        moved = size - back_length
-        gain = np.where((moved > 0) & (moved <= room), moved * (fill[taker] - fill[giver] + moved), 0)
-        if len(gain) and gain[at := int(np.argmax(gain))] > best:
-            best, change = gain[at], (given, back[at], taker[at], moved[at])
-    if change is None:
-        return False
-    given, returned, to, moved = change
-    sequence[list(given)] = to
-    if returned >= 0:
-        sequence[returned] = giver
-    fill[to] += moved
-    fill[giver] -= moved
-    return True
+def _best_change(size: list[int], own: list[int], room: int, offered: _Shelves, capacity: int) -> tuple[int, int, tuple] | None:
+    """The change that adds most length to a sequence with the pieces ``own``: the
+    length added, the piece taken and the pieces returned for it.
+
+    The others are no fuller, so that any length added raises the squared fills.
+    """
+    length = offered.largest(room)
+    gain, returned = length, ()
+    if gain < room:
+        by_length = defaultdict(list)
+        for i in own:
+            by_length[size[i]].append(i)
+        few = [i for same in by_length.values() for i in same[:2]]  # more of a length offer nothing new
+        for back in chain(((i,) for i in few), combinations(few, 2)):
+            less = sum(size[i] for i in back)
+            longest = offered.largest(min(less + room, capacity))
+            if longest - less > gain:
+                gain, length, returned = longest - less, longest, back
+                if gain == room:
+                    break
+    return (gain, offered.last(length), returned) if gain > 0 else None
 
 
 def _in_groups(pieces: DataFrame, per_group: int) -> DataFrame:
@@ -177,7 +194,11 @@ def _in_groups(pieces: DataFrame, per_group: int) -> DataFrame:
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, per_group: int = PIECES_PER_GROUP) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces that have a ``length``."""
+    """Add ``sequence_id`` and ``offset`` to pieces that have a ``length``.
+
+    Every row gets a place, rows that repeat or lack other values included; a table
+    without rows gives none.
+    """
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields]
 
     def place(pdf: pd.DataFrame) -> pd.DataFrame:

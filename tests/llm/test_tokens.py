@@ -48,9 +48,45 @@ def test_pieces_and_sequences(spark, odd_docs, no_docs, ranks):
     assert pack(token_pieces(no_docs, ranks, 2)).count() == 0
 
 
-def test_local_search_empties_sequences():
-    # Best fit starts with 4 sequences; exchanging pieces fits them into 3.
-    for lengths in ([6, 5, 5, 4, 4, 3, 3], [7, 6, 5, 4, 3, 3, 2]):
-        sequence, _ = pack_lengths(np.array(lengths), 10)
+def fewest_sequences(lengths, capacity):
+    """By trying every way to share out the pieces."""
+    fewest = len(lengths)
+
+    def place(rest, fills):
+        nonlocal fewest
+        if len(fills) >= fewest:
+            return
+        if not rest:
+            fewest = len(fills)
+            return
+        for k, fill in enumerate(fills):
+            if fill + rest[0] <= capacity:
+                place(rest[1:], [*fills[:k], fill + rest[0], *fills[k + 1 :]])
+        place(rest[1:], [*fills, rest[0]])
+
+    place(sorted(lengths, reverse=True), [])
+    return fewest
+
+
+def test_local_search_finds_the_fewest_sequences():
+    random = np.random.default_rng(5)
+    for _ in range(200):
+        lengths = random.integers(1, 11, random.integers(1, 10))
+        sequence, _ = pack_lengths(lengths, 10)
         assert np.bincount(sequence, weights=lengths).max() <= 10
+        assert sequence.max() + 1 == fewest_sequences(lengths.tolist(), 10)
+
+
+def test_exchanges_save_sequences():
+    # Taking the longest piece that fits, without exchanges, needs one sequence more.
+    for lengths in ([9, 6, 5, 3, 2, 2, 2], [5, 4, 3, 3, 3, 2]):
+        sequence, _ = pack_lengths(np.array(lengths), 10)
         assert sequence.max() + 1 == -(-sum(lengths) // 10)
+
+
+def test_packing_wastes_little(spark, small, ranks):
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    lengths = token_pieces(docs, ranks, 2).toPandas()["length"].to_numpy()
+    sequence, offset = pack_lengths(lengths, 1024)
+    assert (offset + lengths).max() <= 1024
+    assert sequence.max() + 1 <= -(-lengths.sum() // 1024) + 1
