@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.config import run_folder, stored
 from ledgerlens.operators import accounts as A
 from ledgerlens.operators import clean as C
+from ledgerlens.operators import contact_clashes as CC
+from ledgerlens.operators import customer_reach as CR
 from ledgerlens.operators import customers as CU
 from ledgerlens.operators import forecast as FC
 from ledgerlens.operators import headers as H
 from ledgerlens.operators import labels as L
 from ledgerlens.operators import metrics as M
 from ledgerlens.operators import quality as Q
+from ledgerlens.operators import sales_changes as SC
 from ledgerlens.operators import scoped as S
 from ledgerlens.operators import validation as V
 from ledgerlens.sources import tables as T
@@ -313,6 +316,16 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CU.products_bought_together(stored(CU.order_products(account_rows(spark, tables_dir)), "order_products"))
 
 
+def customer_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the summary of each accepted upload, then answer from these alone."""
+    summaries = CR.customer_summaries(T.uploads(spark, tables_dir), T.upload_lines(spark, tables_dir))
+    return CR.customer_reach(stored(summaries, "customer_summaries"))
+
+
+def sales_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SC.sales_change_drivers(stored(SC.yearly_values(account_rows(spark, tables_dir)), "yearly_values"))
+
+
 def label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.label_variants(stored_clean_table(spark, tables_dir))
 
@@ -346,3 +359,9 @@ def account_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def account_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.account_listing(T.accounts(spark, tables_dir))
+
+
+def account_store_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts and sign-ups with an email or mobile that the database holds equal."""
+    contacts = stored(CC.compared_contacts(T.accounts(spark, tables_dir), T.signups(spark, tables_dir)), "compared_contacts")
+    return CC.clashes(contacts, stored(CC.clash_groups(contacts), "clash_groups"))

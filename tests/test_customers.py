@@ -163,3 +163,33 @@ def test_options_change_nothing_for_files_without_need(spark, case):
     assert rows.columns == COLUMNS
     if plain and not any(re.match(r"\s*(1[3-9]|[23][0-9])/", t["date_text"] or "") for t in typed):
         assert _tuples(rows) == _clean_tuples(typed)
+
+
+def test_customer_reach(spark, case):
+    d, ups, typed = case
+    names, uploads = defaultdict(set), defaultdict(set)
+    for t in typed:
+        if t["order_date"]:
+            u = ups[t["upload_id"]]
+            sets = {"upload": t["upload_id"], "account": u["account_id"], "arrival_month": u["uploaded_at"].strftime("%Y-%m"), "all": "all"}
+            for kind, key in sets.items():
+                uploads[kind, str(key)].add(t["upload_id"])
+                names[kind, str(key)] |= {t["customer_name"]} - {None}
+    found = {(r.set_kind, r.set_key): r for r in jobs.customer_reach(spark, d).collect()}
+    assert {k: r.uploads for k, r in found.items()} == {k: len(u) for k, u in uploads.items()}
+    for key, r in found.items():
+        assert abs(r.customers_estimate - len(names[key])) <= 0.05 * len(names[key])
+
+
+def test_sales_change_drivers(spark, case):
+    d, _, typed = case
+    clean = model.clean(typed, "account_id")
+    years = {(r["account_id"], r["year"]) for r in clean}
+    want = defaultdict(lambda: [Decimal(0), Decimal(0)])
+    for r in clean:
+        for dimension in ("region", "category", "product", "customer_name"):
+            for later, year in enumerate((r["year"] + 1, r["year"])):
+                if {(r["account_id"], year), (r["account_id"], year - 1)} <= years:
+                    want[r["account_id"], year, dimension, r[dimension]][later] += r["sales"] or 0
+    rows = [(*k, float(before), float(after), float(after - before)) for k, (before, after) in want.items()]
+    assert _tuples(jobs.sales_change_drivers(spark, d)) == sorted(rows, key=repr)
