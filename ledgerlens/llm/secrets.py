@@ -36,7 +36,7 @@ LEAST_ASSIGNED, LEAST_ACCESS = 6, 20
 SAMPLE_ROWS = 20_000
 WINDOWS_PER_TEXT = 4
 PLAIN_WINDOWS = 2_000  # windows without finds to learn from
-WINDOW = 15
+WINDOW = 15  # tokens of a text to learn from at once
 _TOKEN = re.compile(r"""[^\s"'`,;:=()<>\[\]{}|]+""")
 SHAPES, CUES, FILE_LEVELS = 7 * 4 * 4 * 2 * 2 * 4, 1024, 8
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
@@ -182,7 +182,7 @@ def file_level(codes: np.ndarray, digits: np.ndarray) -> int:
     return int(min(FILE_LEVELS - 1, 16 * share))
 
 
-def _windows(texts: list[str], codes_of: WordCodes) -> dict:
+def _windows(texts: list[str], codes_of: WordCodes, per_text: int) -> dict:
     """Labelled windows of tokens: around pattern finds, or else anywhere."""
     found: dict[str, list] = {"rows": [], "codes": [], "labels": [], "level": []}
     digits = _has_digits()
@@ -201,7 +201,7 @@ def _windows(texts: list[str], codes_of: WordCodes) -> dict:
                 middles.append(first)
         else:
             middles = [zlib.crc32(text[:100].encode()) % len(codes), int(np.argmax(digits[codes // (CUES + 1)]))]
-        for middle in middles[:WINDOWS_PER_TEXT]:
+        for middle in middles[:per_text]:
             at = min(max(middle - WINDOW // 2, 0), len(codes) - WINDOW)
             for k, v in (("rows", row), ("codes", codes[at : at + WINDOW].tolist()), ("labels", labels[at : at + WINDOW].tolist()), ("level", file_level(codes, digits))):
                 found[k].append(v)
@@ -222,18 +222,23 @@ def _trusted(codes: np.ndarray, labels: np.ndarray, plain_windows: int) -> np.nd
     return finds | plain & (np.cumsum(plain) <= plain_windows)
 
 
-def train_tagger(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, plain_windows: int = PLAIN_WINDOWS) -> SecretTagger:
+def train_tagger(
+    docs: DataFrame, sample_rows: int = SAMPLE_ROWS, plain_windows: int = PLAIN_WINDOWS, windows_per_text: int = WINDOWS_PER_TEXT
+) -> SecretTagger:
     """Learn from windows of at most ``sample_rows`` documents.
 
-    At most ``plain_windows`` of them are without finds.  Documents come in the order
-    of a hash of their id, so that both are spread over all ids.
+    A text gives at most ``windows_per_text`` windows, around its first finds; one of
+    fewer than ``WINDOW`` tokens gives none.  These bounds are for learning alone: every
+    text is searched whole.  At most ``plain_windows`` windows are without finds.
+    Documents come in the order of a hash of their id, so that both are spread over
+    all ids.
     """
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id")).withColumn("place", F.xxhash64("doc_id"))
     chosen = ids.orderBy("place", "doc_id").limit(sample_rows).distinct()
 
     def setup():
         codes = token_codes()
-        return lambda texts: _windows(texts, codes)
+        return lambda texts: _windows(texts, codes, windows_per_text)
 
     sample = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
     rows = map_texts(sample, None, "codes array<int>, labels array<int>, level int", setup).toPandas()
