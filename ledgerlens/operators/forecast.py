@@ -411,6 +411,40 @@ def forecast_backtest(clean: DataFrame, horizon: int = HORIZON) -> DataFrame:
     )
 
 
+def trend_label_backtest(clean: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Per product, how often its trend label of a past month came true.
+
+    At every month from the third on that has ``horizon`` months of sales from there
+    on, each product sold before gets two labels: the one that it had then, and the
+    one that its true sales deserve.  Running sums over a product's months give the
+    fits of all its past months at once.
+    """
+    sparse, axis = _products(clean)
+    products = on_axis(sparse, axis).groupBy("product").agg(F.min("month_num").alias("first_month"))
+    panel = dense_panel(sparse, axis, products, ["product"])
+    months = Window.partitionBy("product").orderBy("month_num")
+    before = months.rowsBetween(Window.unboundedPreceding, -1)
+    rounded = F.round("sales", 2).cast(MONEY2)
+    then = panel.select(
+        "product",
+        "first_month",
+        F.col("month_num").alias("n"),
+        F.sum("sales").over(before).alias("sy"),
+        F.sum(F.col("sales") * F.col("month_num")).over(before).alias("sxy"),
+        F.sum(rounded).over(months.rowsBetween(-RECENT, -1)).cast(MONEY2).alias("recent_sum"),
+        F.least("month_num", F.lit(RECENT)).alias("recent_len"),
+        F.array(*[F.lead(rounded, k).over(months) for k in range(horizon)]).alias("sold"),
+    ).where((F.col("n") >= 2) & (F.col("first_month") < F.col("n")) & F.get("sold", F.lit(horizon - 1)).isNotNull())
+    predicted = classify(then.withColumn("fc", forecast_values(horizon)))
+    both = classify(predicted.select("product", "recent_sum", "recent_len", F.col("trend").alias("predicted"), F.col("sold").alias("fc")))
+    right = F.col("predicted") == F.col("trend")
+    opposite = ~right & (F.col("predicted") != "flat") & (F.col("trend") != "flat")
+    counts = both.groupBy("product").agg(
+        F.count(F.lit(1)).alias("labels"), F.count_if(right).alias("came_true"), F.count_if(opposite).alias("reversed")
+    )
+    return counts.withColumn("accuracy", F.col("came_true") / F.col("labels"))
+
+
 # SQL twins of the forecast jobs, each over the SQL twin of the clean load.
 def _over_clean(body: str) -> str:
     from ledgerlens.operators.clean import CLEAN_SALES_SQL

@@ -249,6 +249,10 @@ def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FC.forecast_backtest(stored_clean_table(spark, tables_dir))
 
 
+def trend_label_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FC.trend_label_backtest(stored_clean_table(spark, tables_dir))
+
+
 def dense_product_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FC.dense_product_panel(stored_clean_table(spark, tables_dir))
 
