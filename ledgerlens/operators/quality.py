@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import stored
 from ledgerlens.functions.values import is_missing
-from ledgerlens.operators.clean import REPEAT_KEY, dated, distinct_lines, typed_lines
+from ledgerlens.operators.clean import REPEAT_KEY, dated, distinct_lines, repeat_digest, typed_lines
 from ledgerlens.operators.headers import with_layout
 from ledgerlens.operators.joins import join_small
 
@@ -56,19 +56,20 @@ def duplicate_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Every dated line of an accepted upload that repeats an earlier one
     (by upload_id, then line_no), with the line it repeats.
 
-    The first line of each group is found with a min aggregate (map-side
+    Lines are compared by a digest of the repeat key, so that their texts are never
+    shuffled.  The first line of each group is found with a min aggregate (map-side
     combined).  Groups of several lines are stored, and lines are matched back to
-    them by the full repeat key: a join of two plain tables, which adaptive
-    execution splits when one group holds a large share of the rows.
+    them: a join of two plain tables, which adaptive execution splits when one group
+    holds a large share of the rows.  Copies of a line are removed at the end, among
+    the repeats alone.
     """
-    typed = dated(typed_lines(distinct_lines(lines), uploads))
-    key = F.struct(*REPEAT_KEY).alias("k")
-    keyed = typed.select("upload_id", "line_no", key)
-    firsts = keyed.groupBy("k").agg(F.min(F.struct("upload_id", "line_no")).alias("kept"), F.count(F.lit(1)).alias("n"))
-    j = keyed.join(stored(firsts.where("n > 1").drop("n"), "repeated_lines"), "k")
-    return j.where(
-        (F.col("upload_id") != F.col("kept.upload_id")) | (F.col("line_no") != F.col("kept.line_no"))
-    ).select(
+    typed = dated(typed_lines(lines, uploads))
+    marked = stored(typed.select("upload_id", "line_no", repeat_digest().alias("digest")), "line_digests")
+    place = F.struct("upload_id", "line_no")
+    groups = marked.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept != last")
+    j = marked.join(stored(groups.drop("last"), "repeated_lines"), "digest")
+    repeats = j.where((F.col("upload_id") != F.col("kept.upload_id")) | (F.col("line_no") != F.col("kept.line_no")))
+    return distinct_lines(repeats).select(
         "upload_id",
         F.col("line_no").cast("int").alias("line_no"),
         F.col("kept.upload_id").alias("kept_upload_id"),
