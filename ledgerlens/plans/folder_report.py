@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import run_folder, stored
-from ledgerlens.operators.clean import dated, typed_lines
+from ledgerlens.operators.clean import loadable_lines
 from ledgerlens.operators.scoped import reports_of_typed
 from ledgerlens.plans.load import load_typed
 from ledgerlens.plans.report import report_tables
@@ -28,7 +28,7 @@ def folder_report(spark: SparkSession, folder: str, out_dir: str | None = None)
     out = out_dir or run_folder(spark, "folder_report")
     uploads, lines = uploads_from_folder(spark, folder)
     uploads = stored(uploads, "folder_files")
-    typed = stored(dated(typed_lines(lines, uploads)), "typed_lines")
+    typed = stored(loadable_lines(lines, uploads), "typed_lines")
     clean = load_typed(uploads, typed, out)
     for name, table in report_tables(clean).items():
         table.write.parquet(f"{out}/report/{name}")
