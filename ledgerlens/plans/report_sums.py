@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import run_folder, stored
-from ledgerlens.operators.clean import REPEAT_KEY, dated, typed_lines, with_calendar
+from ledgerlens.operators.clean import dated, loadable_lines, repeat_digest, with_calendar
 from ledgerlens.operators.metrics import total
 from ledgerlens.operators.validation import validate_typed
 from ledgerlens.plans.load import latest_of_accounts
@@ -64,9 +64,7 @@ def _change(state: str, typed: DataFrame, change: int) -> DataFrame:
         typed = typed.join(loaded, "upload_id", "left_anti" if change > 0 else "left_semi")
     elif change < 0:
         return current_sums(spark, state)
-    # Names and nulls of the key are part of the JSON text, so equal texts are equal keys.
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*REPEAT_KEY), {"ignoreNullFields": "false"}), 256))
-    held = with_calendar(dated(typed)).select("upload_id", digest.alias("digest"), *GROUP, "sales", "profit")
+    held = with_calendar(dated(typed)).select("upload_id", repeat_digest().alias("digest"), *GROUP, "sales", "profit")
     held = stored(held.dropDuplicates(["upload_id", "digest"]), "held_rows")
     months = [row["month"] for row in held.select("month").distinct().collect()]  # calendar months
     if not months:
@@ -93,7 +91,8 @@ def _change(state: str, typed: DataFrame, change: int) -> DataFrame:
     batch = f"batch-{uuid.uuid4().hex}"
     sums.write.parquet(f"{state}/sums/{batch}")
     holdings = held.groupBy("month", "digest").agg((F.count("*") * change).alias("change"))
-    holdings.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch", "month").parquet(f"{state}/holdings")
+    # Each month goes to few tasks, so that the number of files doesn't grow with the tasks.
+    holdings.withColumn("batch", F.lit(batch)).hint("rebalance", "month").write.mode("append").partitionBy("batch", "month").parquet(f"{state}/holdings")
     uploads = held.select("upload_id").distinct().withColumns(
         {"change": F.lit(change), "version": F.lit(version + 1), "batch": F.lit(batch)}
     )
@@ -117,7 +116,7 @@ def maintained_report_sums(spark: SparkSession, tables_dir: str, state_dir: str
     each account."""
     state = state_dir or run_folder(spark, "maintained_report_sums")
     uploads = T.uploads(spark, tables_dir)
-    typed = stored(dated(typed_lines(T.upload_lines(spark, tables_dir), uploads)), "typed_lines")
+    typed = stored(loadable_lines(T.upload_lines(spark, tables_dir), uploads), "typed_lines")
     accepted = validate_typed(uploads, typed).where("status = 'accepted'").select("upload_id")
     accepted = stored(uploads.join(accepted, "upload_id", "left_semi").withColumn("year", F.year("uploaded_at")), "accepted")
     for row in accepted.select("year").distinct().orderBy("year").collect():

@@ -52,3 +52,11 @@ def test_batches_repeats_and_stops_change_nothing(spark, small):
     withdraw_sums(state, of(*ids))
     assert rows(current_sums(spark, state)) == []
     assert rows(load_sums(state, of(ids[2]))) == expected(ids[2])
+
+
+def test_a_month_of_a_change_is_stored_in_one_file(spark, small, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as if every task had much to write
+    maintained_report_sums(session, small, str(tmp_path))
+    folders = list((tmp_path / "holdings").glob("batch=*/month=*"))
+    assert folders and all(len(list(folder.glob("*.parquet"))) == 1 for folder in folders)
