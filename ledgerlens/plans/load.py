@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import run_folder, stored
-from ledgerlens.operators.clean import CLEAN_COLUMNS, REPEAT_KEY, dated, drop_repeats, typed_lines, with_calendar, with_date_order
-from ledgerlens.operators.validation import accepted_uploads, validate_typed
+from ledgerlens.operators.clean import CLEAN_COLUMNS, REPEAT_KEY, drop_repeats, loadable_lines, typed_lines, with_calendar, with_date_order
+from ledgerlens.operators.validation import validate_typed
 from ledgerlens.sources import tables as T
 
 
@@ -19,7 +19,7 @@ class NoCleanRows(RuntimeError):
 
 def load_clean(uploads: DataFrame, lines: DataFrame, out: str, product_name: str | None = None) -> DataFrame:
     """Load every accepted upload into one clean table (see :func:`load_typed`)."""
-    return load_typed(uploads, stored(dated(typed_lines(lines, uploads, product_name)), "typed_lines"), out)
+    return load_typed(uploads, stored(loadable_lines(lines, uploads, product_name), "typed_lines"), out)
 
 
 def load_typed(uploads: DataFrame, typed: DataFrame, out: str) -> DataFrame:
@@ -54,24 +54,30 @@ def clean_load_with_options(
 
 
 def withdraw(load_dir: str, uploads: DataFrame, lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Take uploads out of a stored clean table (see :func:`withdraw_typed`)."""
+    return withdraw_typed(load_dir, uploads, loadable_lines(lines, uploads), chosen)
+
+
+def withdraw_typed(load_dir: str, uploads: DataFrame, typed: DataFrame, chosen: DataFrame) -> DataFrame:
     """Take the uploads whose ``upload_id`` is in ``chosen`` out of a stored clean table.
 
     ``load_dir`` is where :func:`load_clean` stored it.  A row goes if no other
     upload still in the table holds it.  The rest is written as a new version, and
     ``withdrawn`` then records the uploads with the version's folder: a stop in
-    between changes nothing, and uploads withdrawn before are skipped.
+    between changes nothing, and uploads withdrawn before are skipped.  ``typed``
+    are the typed and dated lines of all ``uploads``.
     """
     spark = uploads.sparkSession
     table, version = f"{load_dir}/clean", 0
     record = T.read_if_stored(spark, f"{load_dir}/withdrawn")
     if record is not None:
         version, table = record.agg(F.max(F.struct("version", "table")).alias("last")).select("last.*").first()
-        uploads = uploads.join(record, "upload_id", "left_anti")
+        uploads, typed = (df.join(record, "upload_id", "left_anti") for df in (uploads, typed))
     loaded = spark.read.parquet(table)
     chosen = stored(chosen.join(uploads, "upload_id", "left_semi").select("upload_id").distinct(), "withdrawn")
     if chosen.isEmpty():
         return loaded
-    typed = dated(typed_lines(lines, uploads)).join(chosen.withColumn("goes", F.lit(True)), "upload_id", "left")
+    typed = typed.join(chosen.withColumn("goes", F.lit(True)), "upload_id", "left")
     gone = typed.groupBy(*REPEAT_KEY).agg(F.every(F.coalesce("goes", F.lit(False))).alias("goes")).where("goes")
     table = f"{load_dir}/versions/{uuid.uuid4().hex}"
     loaded.exceptAll(with_calendar(gone).select(*CLEAN_COLUMNS)).write.parquet(table)
@@ -86,11 +92,15 @@ def latest_of_accounts(uploads: DataFrame) -> DataFrame:
 
 
 def withdraw_uploads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load all uploads, then withdraw the latest accepted one of each account."""
+    """Load all uploads, then withdraw the latest accepted one of each account.
+
+    Every line is typed once, for the load and the withdrawal."""
     out = out_dir or run_folder(spark, "withdraw_uploads")
-    clean_sales_load(spark, tables_dir, out)
-    uploads, lines = T.uploads(spark, tables_dir), T.upload_lines(spark, tables_dir)
-    return withdraw(out, uploads, lines, latest_of_accounts(accepted_uploads(uploads, lines)))
+    uploads = T.uploads(spark, tables_dir)
+    typed = stored(loadable_lines(T.upload_lines(spark, tables_dir), uploads), "typed_lines")
+    load_typed(uploads, typed, out)
+    accepted = uploads.join(spark.read.parquet(f"{out}/rejected"), "upload_id", "left_anti")
+    return withdraw_typed(out, uploads, typed, latest_of_accounts(accepted))
 
 
 def record_batches(batches: DataFrame, state: str) -> None:
