@@ -106,7 +106,6 @@ def report_write_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str |
             path = f"{out}/{fmt}/{name}"
             RS.write_table(stored, path, fmt)
             back = RS.read_table(spark, path, fmt, stored.schema)
-            check = RS.same_rows(stored, back, as_json=fmt != "parquet")
-            stats = check.select("equal", F.lit(back.count()).alias("rows")).first()
+            stats = RS.same_rows(stored, back, as_json=fmt != "parquet").first()
             results.append((name, fmt, int(stats["rows"]), bool(stats["equal"])))
     return spark.createDataFrame(results, "table string, format string, rows bigint, equal boolean")

@@ -68,7 +68,13 @@ def as_text(df: DataFrame) -> DataFrame:
 
 def same_rows(a: DataFrame, b: DataFrame, as_json: bool) -> DataFrame:
     """One-row frame with ``equal``: the tables hold the same rows with the
-    same multiplicities, order ignored."""
+    same multiplicities, order ignored; and ``rows``, the number of rows of ``b``.
+
+    Each table is read and shuffled once: rows of both are grouped together."""
     x, y = (as_text(a), as_text(b)) if as_json else (a, b)
-    diff = x.exceptAll(y).unionByName(y.exceptAll(x))
-    return diff.agg((F.count(F.lit(1)) == 0).alias("equal"))
+    sides = x.select(F.struct(*x.columns).alias("row"), F.lit(False).alias("back"))
+    sides = sides.union(y.select(F.struct(*y.columns).alias("row"), F.lit(True).alias("back")))
+    counts = sides.groupBy("row").agg(F.count_if("back").alias("back"), F.count(F.lit(1)).alias("both"))
+    return counts.agg(
+        (F.count_if(F.col("both") != 2 * F.col("back")) == 0).alias("equal"), F.coalesce(F.sum("back"), F.lit(0)).alias("rows")
+    )
