@@ -87,8 +87,10 @@ def decoded_rows(files: DataFrame, decode: Callable[[str, bytes], Iterable[tuple
     return files.select("path", "content").mapInPandas(read, ROWS_SCHEMA)
 
 
-def binary_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    return spark.read.format("binaryFile").load([paths] if isinstance(paths, str) else list(paths))
+def binary_files(spark: SparkSession, paths: list[str] | str, names: str = "*") -> DataFrame:
+    """The files of ``paths`` whose name matches the glob ``names``, with their contents."""
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", names)
+    return reader.load([paths] if isinstance(paths, str) else list(paths))
 
 
 def csv_rows(files: DataFrame, detect_encoding: bool = False, whole_bytes: int = WHOLE_BYTES) -> DataFrame:

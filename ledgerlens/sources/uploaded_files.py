@@ -45,10 +45,13 @@ def _listed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, folder: str, detect_encoding: bool) -> DataFrame:
-    """The rows of every readable file, each decoded once and then stored."""
-    files = binary_files(spark, folder)
-    texts = csv_rows(files.where(_format() == "csv"), detect_encoding)
-    rows = texts.unionByName(decoded_rows(files.where(_format() == "xlsx"), lambda _, data: numbered_lines(data)))
+    """The rows of every readable file, each decoded once and then stored.
+
+    The readers choose files by name: a condition on ``path`` would be checked only after
+    the contents of all files are read."""
+    texts = csv_rows(binary_files(spark, folder, "*.[cC][sS][vV]"), detect_encoding)
+    books = binary_files(spark, folder, "*.[xX][lL][sS][xX]")
+    rows = texts.unionByName(decoded_rows(books, lambda _, data: numbered_lines(data)))
     return stored(rows.withColumn("path", F.regexp_replace("path", "^file:/+", "file:/")), "decoded_files")
 
 

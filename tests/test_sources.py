@@ -9,6 +9,7 @@ from ledgerlens.sources.csv_files import read_csv_uploads
 from ledgerlens.sources.excel_files import decode_xlsx, read_xlsx_uploads
 from ledgerlens.operators.clean import clean_sales
 from ledgerlens.operators.forecast import product_trends
+from ledgerlens.sources import uploaded_files
 from ledgerlens.sources.uploaded_files import read_upload_folder, uploads_from_folder
 
 
@@ -108,3 +109,16 @@ def test_folder_of_files_yields_trends(spark):
 def test_xlsx_keeps_the_time_of_day():
     head = '<row r="1"><c r="A1" t="s"><v>0</v></c></row>'
     assert decode_xlsx(_xlsx(head + '<row r="2"><c r="A2" s="1"><v>45000.25</v></c></row>'))[1] == (2, ["2023-03-15 06:00:00"])
+
+
+def test_only_files_to_decode_are_read(spark, tmp_path, monkeypatch):
+    read = []
+    files = uploaded_files.binary_files
+    monkeypatch.setattr(uploaded_files, "binary_files", lambda *args: read.append(files(*args)) or read[-1])
+    for name in ("1.csv", "2.CSV", "3.txt", "4.xls"):
+        (tmp_path / name).write_text("Sales\n5\n")
+    (tmp_path / "5.XlsX").write_bytes(_xlsx('<row r="1"><c r="A1"><v>5</v></c></row><row r="2"><c r="A2"><v>6</v></c></row>'))
+    rows = uploaded_files.read_upload_folder(spark, str(tmp_path)).where("status = 'read'")
+    assert {(r["upload_id"], *r["cells"]) for r in rows.collect()} == {(1, "5"), (2, "5"), (5, "6")}
+    names = [sorted(path.rsplit("/", 1)[1] for path in found.inputFiles()) for found in read]
+    assert names[:2] == [["1.csv", "2.CSV"], ["5.XlsX"]]
