@@ -19,33 +19,48 @@ from ledgerlens.operators.clean import CLEAN_COLUMNS, clean_sales
 from ledgerlens.sources import report_store as RS
 from ledgerlens.sources import tables as T
 
-# Tables the report stores beside its summary, each built from the clean rows.
-REPORT_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
+Tables = dict[str, Callable[[DataFrame], DataFrame]]
+
+# Tables the report stores beside its summary, by what they are built from: sums by month,
+# sums by month and product (see :func:`summed`), or the clean rows.
+MONTH_TABLES: Tables = {
     "yearly_summary": M.yearly_summary,
-    "top_products": lambda c: M.top_products(c, 10),
-    "bottom_products": lambda c: M.bottom_products(c, 10),
     "monthly_sales": M.monthly_sales,
-    "region_sales": M.region_sales,
-    "category_share": M.category_share,
     "sales_forecast": FC.sales_forecast,
+    "yearly_measures": M.yearly_measures,
+    "actual_and_forecast": FC.actual_and_forecast,
+}
+PRODUCT_TABLES: Tables = {
+    "top_products": lambda c: M.top_products(c, 10),
+    "bottom_products": lambda c: M.bottom_products(c, 10),
     "product_forecasts": lambda c: FC.product_forecasts(c, 10, 5),
     "product_trends": lambda c: FC.product_trends(c, 10, 5),
+}
+ROW_TABLES: Tables = {
+    "region_sales": M.region_sales,
+    "category_share": M.category_share,
     "discount_profit_points": M.discount_profit_points,
-    "yearly_measures": M.yearly_measures,
-    "actual_and_forecast": FC.actual_and_forecast,
 }
 
 
-def report_summary(clean: DataFrame) -> DataFrame:
-    """Totals (2 dp), best year, distinct months and products, row count."""
-    base = clean.agg(
+def summed(rows: DataFrame, *keys: str) -> DataFrame:
+    """Add up ``clean_rows``, ``sales`` and ``profit`` for each of ``keys``; null is a value.
+
+    The sums are exact, so a table built from them equals the one built from the rows."""
+    return rows.groupBy(*keys).agg(F.sum("clean_rows").alias("clean_rows"), *[M.total(m).alias(m) for m in ("sales", "profit")])
+
+
+def report_summary(sums: DataFrame) -> DataFrame:
+    """Totals (2 dp), best year, distinct months and products, row count, from the sums
+    by month and product."""
+    base = sums.agg(
         money_round(M.total("sales")).alias("total_sales"),
         money_round(M.total("profit")).alias("total_profit"),
         F.count_distinct("month").cast("int").alias("months"),
         F.count_distinct("product").cast("long").alias("products"),
-        F.count(F.lit(1)).alias("clean_rows"),
+        F.sum("clean_rows").alias("clean_rows"),
     )
-    best = M.best_year(clean).select("best_year")
+    best = M.best_year(sums).select("best_year")
     return with_one_row(base, best).select(
         "total_sales", "total_profit", "best_year", "months", "products", "clean_rows"
     )
@@ -63,8 +78,13 @@ def stage_clean(spark: SparkSession, tables_dir: str, stage_dir: str) -> DataFra
 
 
 def report_tables(clean: DataFrame) -> dict[str, DataFrame]:
-    tables = {"sales_report": report_summary(clean)}
-    tables.update({name: build(clean) for name, build in REPORT_TABLES.items()})
+    """The summary and all tables.  The clean rows are summed up once, and most tables
+    start from the stored sums."""
+    products = stored(summed(clean.withColumn("clean_rows", F.lit(1)), "year", "month", "product"), "product_sums")
+    months = stored(summed(products, "year", "month"), "month_sums")
+    tables = {"sales_report": report_summary(products)}
+    for source, builders in ((months, MONTH_TABLES), (products, PRODUCT_TABLES), (clean, ROW_TABLES)):
+        tables.update({name: build(source) for name, build in builders.items()})
     return tables
 
 
