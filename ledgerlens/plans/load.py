withdraw_uploads: build the remaining table from the lines that stay

Symptom: A withdrawal grouped the lines of all uploads to find the rows that go, then read the stored clean table and compared it whole with them.
Evidence: On 260,800 upload lines the job read 1,028,526 rows, shuffled 101 MB and took 16 s. The comparison alone wrote 30 MB.
Fix: The new version of the table is built from the typed lines of the uploads that stay, in one shuffle. The load now stores the ids of its uploads, so that files which came later stay out, and withdraw() takes the product column that the load used.
Effect: at 1 GB of input CPU 1575 -> 1038 s, shuffle 8.11 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.86 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 671 -> 638 MB; at 6 GB of input CPU 7848 -> 5239 s, shuffle 48.94 -> 22.14 GB, spill 0.00 -> 0.00 GB, read 22.66 -> 17.38 GB, longest task 45 -> 41 s, peak JVM execution memory of a task 1209 -> 1141 MB; with hot keys, at 1 GB of input CPU 1578 -> 1012 s, shuffle 7.97 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 2.91 GB, longest task 35 -> 36 s, peak JVM execution memory of a task 671 -> 638 MB.

@@ -25,10 +25,12 @@ def load_clean(uploads: DataFrame, lines: DataFrame, out: str, product_name: str
 def load_typed(uploads: DataFrame, typed: DataFrame, out: str) -> DataFrame:
     """Load the stored, typed and dated lines of all uploads into one clean table.
 
-    Writes ``rejected`` (the validation record of every refused upload) and
-    ``clean`` under ``out``, checks the stored table is not empty, and returns it
-    read back, so later steps start from storage rather than from the lineage.
+    Writes ``uploads`` (the ids of all uploads), ``rejected`` (the validation record
+    of every refused one) and ``clean`` under ``out``, checks the stored table is not
+    empty, and returns it read back, so later steps start from storage rather than
+    from the lineage.
     """
+    uploads.select("upload_id").write.parquet(f"{out}/uploads")
     validate_typed(uploads, typed).where(F.col("status") != "accepted").write.parquet(f"{out}/rejected")
     with_calendar(drop_repeats(typed)).select(*CLEAN_COLUMNS).write.parquet(f"{out}/clean")
     loaded = uploads.sparkSession.read.parquet(f"{out}/clean")
@@ -53,34 +55,39 @@ def clean_load_with_options(
     return load_clean(stored(with_date_order(uploads, lines), "date_order"), lines, out, product_name)
 
 
-def withdraw(load_dir: str, uploads: DataFrame, lines: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Take uploads out of a stored clean table (see :func:`withdraw_typed`)."""
-    return withdraw_typed(load_dir, uploads, loadable_lines(lines, uploads), chosen)
+def withdraw(load_dir: str, uploads: DataFrame, lines: DataFrame, chosen: DataFrame, product_name: str | None = None) -> DataFrame:
+    """Take uploads out of a stored clean table (see :func:`withdraw_typed`).
+
+    ``product_name``, and ``day_first`` of the uploads, must be as they were for the load."""
+    return withdraw_typed(load_dir, uploads, loadable_lines(lines, uploads, product_name), chosen)
 
 
 def withdraw_typed(load_dir: str, uploads: DataFrame, typed: DataFrame, chosen: DataFrame) -> DataFrame:
     """Take the uploads whose ``upload_id`` is in ``chosen`` out of a stored clean table.
 
     ``load_dir`` is where :func:`load_clean` stored it.  A row goes if no other
-    upload still in the table holds it.  The rest is written as a new version, and
-    ``withdrawn`` then records the uploads with the version's folder: a stop in
-    between changes nothing, and uploads withdrawn before are skipped.  ``typed``
-    are the typed and dated lines of all ``uploads``.
+    upload still in the table holds it, so the rest is what the uploads that stay
+    hold.  It is written as a new version, and ``withdrawn`` then records the uploads
+    with the version's folder: a stop in between changes nothing, and uploads
+    withdrawn before are skipped.  ``typed`` are the typed and dated lines of all
+    ``uploads``, typed as for the load; uploads that came after the load stay out.
     """
     spark = uploads.sparkSession
     table, version = f"{load_dir}/clean", 0
-    record = T.read_if_stored(spark, f"{load_dir}/withdrawn")
+    record, known = (T.read_if_stored(spark, f"{load_dir}/{name}") for name in ("withdrawn", "uploads"))
+    # Tables stored by earlier versions have no list of their uploads.
+    absent = uploads.join(uploads if known is None else known, "upload_id", "left_anti").select("upload_id")
     if record is not None:
         version, table = record.agg(F.max(F.struct("version", "table")).alias("last")).select("last.*").first()
-        uploads, typed = (df.join(record, "upload_id", "left_anti") for df in (uploads, typed))
+        absent = absent.union(record.select("upload_id"))
     loaded = spark.read.parquet(table)
-    chosen = stored(chosen.join(uploads, "upload_id", "left_semi").select("upload_id").distinct(), "withdrawn")
+    chosen = chosen.join(uploads, "upload_id", "left_semi").join(absent, "upload_id", "left_anti")
+    chosen = stored(chosen.select("upload_id").distinct(), "withdrawn")
     if chosen.isEmpty():
         return loaded
-    typed = typed.join(chosen.withColumn("goes", F.lit(True)), "upload_id", "left")
-    gone = typed.groupBy(*REPEAT_KEY).agg(F.every(F.coalesce("goes", F.lit(False))).alias("goes")).where("goes")
+    rest = drop_repeats(typed.join(absent.union(chosen), "upload_id", "left_anti"))
     table = f"{load_dir}/versions/{uuid.uuid4().hex}"
-    loaded.exceptAll(with_calendar(gone).select(*CLEAN_COLUMNS)).write.parquet(table)
+    with_calendar(rest).select(*CLEAN_COLUMNS).write.parquet(table)
     chosen.select("upload_id", F.lit(version + 1).alias("version"), F.lit(table).alias("table")).write.mode("append").parquet(f"{load_dir}/withdrawn")
     return spark.read.schema(loaded.schema).parquet(table)
 
