@@ -55,6 +55,15 @@ def _summed(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*GROUP).agg(F.sum("clean_rows").alias("clean_rows"), *money)
 
 
+def _held(typed: DataFrame) -> DataFrame:
+    """The distinct rows of each upload, with what the sums need.
+
+    The digest fixes all other columns but the upload.  They are keys too, since Spark sorts
+    all lines to remove repeats if texts aren't keys."""
+    rows = with_calendar(dated(typed)).select("upload_id", repeat_digest().alias("digest"), *GROUP, "sales", "profit")
+    return rows.distinct()
+
+
 def _change(state: str, typed: DataFrame, change: int) -> DataFrame:
     spark = typed.sparkSession
     commits = T.read_if_stored(spark, f"{state}/commits")
@@ -63,12 +72,12 @@ def _change(state: str, typed: DataFrame, change: int) -> DataFrame:
         loaded = commits.groupBy("upload_id").agg(F.sum("change").alias("loaded")).where("loaded > 0")
         typed = typed.join(loaded, "upload_id", "left_anti" if change > 0 else "left_semi")
     elif change < 0:
-        return current_sums(spark, state)
-    held = with_calendar(dated(typed)).select("upload_id", repeat_digest().alias("digest"), *GROUP, "sales", "profit")
-    held = stored(held.dropDuplicates(["upload_id", "digest"]), "held_rows")
-    months = [row["month"] for row in held.select("month").distinct().collect()]  # calendar months
+        return _sums_of(spark, state, last)
+    held = stored(_held(typed), "held_rows")
+    covered = stored(held.select("upload_id", "month").distinct(), "covered_months")
+    months = [row["month"] for row in covered.select("month").distinct().collect()]  # calendar months
     if not months:
-        return current_sums(spark, state)
+        return _sums_of(spark, state, last)
 
     values = [F.any_value(c).alias(c) for c in [*GROUP[1:], "sales", "profit"]]
     rows = held.groupBy("month", "digest").agg((F.count("*") * change).alias("change"), *values)
@@ -93,11 +102,11 @@ def _change(state: str, typed: DataFrame, change: int) -> DataFrame:
     holdings = held.groupBy("month", "digest").agg((F.count("*") * change).alias("change"))
     # Each month goes to few tasks, so that the number of files doesn't grow with the tasks.
     holdings.withColumn("batch", F.lit(batch)).hint("rebalance", "month").write.mode("append").partitionBy("batch", "month").parquet(f"{state}/holdings")
-    uploads = held.select("upload_id").distinct().withColumns(
+    uploads = covered.select("upload_id").distinct().withColumns(
         {"change": F.lit(change), "version": F.lit(version + 1), "batch": F.lit(batch)}
     )
     uploads.coalesce(1).write.mode("append").parquet(f"{state}/commits")  # one file: all or nothing
-    return current_sums(spark, state)
+    return _sums_of(spark, state, batch)
 
 
 def load_sums(state: str, typed: DataFrame) -> DataFrame:

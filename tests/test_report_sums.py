@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.clean import dated, drop_repeats, typed_lines, with_calendar
+from ledgerlens.plans import report_sums
 from ledgerlens.plans.load import withdraw_uploads
 from ledgerlens.plans.report_sums import GROUP, current_sums, load_sums, maintained_report_sums, withdraw_sums
 from ledgerlens.sources import tables as T
@@ -60,3 +61,13 @@ def test_a_month_of_a_change_is_stored_in_one_file(spark, small, tmp_path):
     maintained_report_sums(session, small, str(tmp_path))
     folders = list((tmp_path / "holdings").glob("batch=*/month=*"))
     assert folders and all(len(list(folder.glob("*.parquet"))) == 1 for folder in folders)
+
+
+def test_a_change_looks_up_the_last_one_once_and_sorts_no_lines(spark, small, tmp_path, monkeypatch):
+    typed = dated(typed_lines(T.upload_lines(spark, small), T.uploads(spark, small)))
+    assert "SortAggregate" not in report_sums._held(typed)._jdf.queryExecution().executedPlan().toString()
+    lookups = []
+    monkeypatch.setattr(report_sums, "_last_batch", lambda commits, found=report_sums._last_batch: lookups.append(1) or found(commits))
+    sums = load_sums(str(tmp_path), typed)
+    assert len(lookups) == 1
+    assert rows(sums) == recomputed(with_calendar(drop_repeats(typed)))
